@@ -15,3 +15,13 @@ def is_finite_vector(vector: ColumnOrName, dimensions: int) -> Column:
 def vector_length(vector: ColumnOrName) -> Column:
     """The Euclidean length."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, element: total + element.cast("double") * element))
+
+
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array's elements, added in their order."""
+    return F.aggregate(values, F.lit(0.0), lambda total, element: total + element)
+
+
+def array_mean(values: ColumnOrName) -> Column:
+    """The mean of an array's elements; null if it has none."""
+    return F.try_divide(array_sum(values), F.size(values))

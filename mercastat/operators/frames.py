@@ -33,6 +33,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def complete_groups(summary: DataFrame, key: str, groups: Sequence[str], counts: Sequence[str] = ("n",)) -> DataFrame:
+    """Give each of the expected groups a row, with zero ``counts`` and nulls where the data had none of it."""
+    expected = small_table(summary.sparkSession, [(group,) for group in groups], f"{key} string")
+    return expected.join(summary, key, "left").fillna(0, list(counts))
+
+
 def single_row(df: DataFrame) -> Row:
     """Fetch the one row of an ungrouped aggregate."""
     return df.collect()[0]
@@ -46,6 +52,11 @@ def collect_bounded(df: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     return rows
 
 
+def number(value: float | None) -> Column:
+    """A fitted value as a constant column of doubles. NaN becomes null."""
+    return F.lit(None if value is None or np.isnan(value) else float(value)).cast("double")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few fitted values into a DataFrame. NaN becomes null."""
     struct = StructType.fromDDL(schema)

@@ -11,6 +11,7 @@ from mercastat.functions.estimates import sample_variance
 from mercastat.functions.exact_tails import studentized_range_critical, studentized_range_p_value
 from mercastat.operators.frames import summarize
 from mercastat.operators.ordering import running_totals
+from mercastat.operators.quantiles import quantile_at
 
 
 def group_moments(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -50,25 +51,27 @@ def welch_test(df: DataFrame, column: str, in_a: Column, by: Sequence[str] = ())
 
 
 def mann_whitney(df: DataFrame, column: str, in_a: Column, by: Sequence[str] = ()) -> DataFrame:
-    """The rank-sum test with tie and continuity correction: ``n_a``, ``n_b``, A's ``u_stat``, ``z_stat``, ``p_value``.
+    """The rank-sum test with tie and continuity correction. ``in_a`` is true for A, false for B, null for neither.
 
-    ``in_a`` is true for group A, false for B and null for neither.
+    Gives ``n`` and ``median`` with suffixes ``_a`` and ``_b``, then A's ``u_stat``, ``z_stat`` and ``p_value``.
     """
     values = df.select(*by, F.col(column).alias("value"), in_a.alias("in_a")).dropna(subset=["value", "in_a"])
     counts = summarize(values, [*by, "value"], a=F.count_if("in_a"), b=F.count_if(~F.col("in_a")))
     tied = (F.col("a") + F.col("b")).cast("double")
     sums = summarize(
-        running_totals(counts, ["value"], ["b"], by),
+        running_totals(counts, ["value"], ["a", "b"], by),
         by,
         n_a=sum_or_zero("a"),
         n_b=sum_or_zero("b"),
+        median_a=quantile_at(0.5, "a"),
+        median_b=quantile_at(0.5, "b"),
         wins=F.sum(F.col("a") * (F.col("b_cum") - F.col("b") / 2)),
         tied_cubes=F.sum(tied**3),
     )
     pairs, n = F.col("n_a").cast("double") * F.col("n_b"), (F.col("n_a") + F.col("n_b")).cast("double")
     deviation = F.sqrt(pairs / 12 * F.try_divide(n**3 - F.col("tied_cubes"), n * (n - 1)))
     z_stat = F.try_divide(F.abs(F.col("wins") - pairs / 2) - 0.5, deviation)
-    tests = sums.select(*by, "n_a", "n_b", F.coalesce("wins", F.lit(0.0)).alias("u_stat"), z_stat.alias("z_stat"))
+    tests = sums.withColumns({"u_stat": F.coalesce("wins", F.lit(0.0)), "z_stat": z_stat}).drop("wins", "tied_cubes")
     return tests.withColumn("p_value", F.when(F.col("z_stat") < 0, 1.0).otherwise(normal_p_value("z_stat")))
 
 

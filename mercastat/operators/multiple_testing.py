@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from mercastat.functions.arithmetic import clip
 from mercastat.operators.ordering import minimum_over_ranges, split_into_ranges, sum_over_ranges
 
+# The customary level of significance.
+ALPHA = 0.05
+
 
 def with_adjusted_p_values(tests: DataFrame, key: str, p_value: str = "p_value", by: Sequence[str] = ()) -> DataFrame:
     """Add ``bonferroni_p`` and the Benjamini-Hochberg ``fdr_p`` to a table with one test per ``key``.

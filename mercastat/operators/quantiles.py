@@ -16,15 +16,15 @@ from mercastat.operators.ordering import cumulative_counts
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
 
-def value_at(position: Column) -> Column:
+def value_at(position: Column, count: str = "n") -> Column:
     """Aggregate over cumulative counts: the value at a position of the sorted data, counted from 0."""
-    return F.min(F.when(F.col("n_cum") > position, F.col("value")))
+    return F.min(F.when((F.col(count) > 0) & (F.col(f"{count}_cum") > position), F.col("value")))
 
 
-def quantile_at(probability: float) -> Column:
+def quantile_at(probability: float, count: str = "n") -> Column:
     """Aggregate over cumulative counts: the quantile at position ``probability * (n - 1)``."""
-    position = (F.col("n_total") - 1) * probability
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    position = (F.col(f"{count}_total") - 1) * probability
+    below, above = value_at(F.floor(position), count), value_at(F.ceil(position), count)
     return below + (above - below) * F.max(position % 1)
 
 

@@ -9,16 +9,16 @@ FRAUD_THRESHOLD = 0.5
 BASELINE_END = "2017-02-01"
 
 
-def judged_transactions(transactions: DataFrame) -> DataFrame:
+def labeled_transactions(transactions: DataFrame) -> DataFrame:
     """Each transaction that has both a model score and a verdict, once."""
-    judged = transactions.where("model_score IS NOT NULL AND is_fraud IN (0, 1)")
-    return judged.select("txn_id", "txn_time", "model_score", "is_fraud").dropDuplicates(["txn_id"])
+    labeled = transactions.where("model_score IS NOT NULL AND is_fraud IN (0, 1)")
+    return labeled.select("txn_id", "txn_time", "model_score", "is_fraud").dropDuplicates(["txn_id"])
 
 
 def daily_accuracy(transactions: DataFrame) -> DataFrame:
-    """Per ``day``: the number ``n`` of judged transactions and the ``accuracy`` of the model on them."""
+    """Per ``day``: the number ``n`` of labeled transactions and the ``accuracy`` of the model on them."""
     is_right = (F.col("model_score") >= FRAUD_THRESHOLD) == (F.col("is_fraud") == 1)
-    days = judged_transactions(transactions).groupBy(F.to_date("txn_time").alias("day"))
+    days = labeled_transactions(transactions).groupBy(F.to_date("txn_time").alias("day"))
     return days.agg(F.count("*").alias("n"), F.avg(is_right.cast("int")).alias("accuracy"))
 
 

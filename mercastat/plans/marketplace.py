@@ -9,6 +9,12 @@ from mercastat.functions.arithmetic import money_sum, sum_or_zero
 from mercastat.functions.dates import days_between
 from mercastat.sources.tables import read_table
 
+LINE_KEY = ["order_id", "order_item_id"]
+PERSON = "customer_unique_id"
+
+# The first and last day of the months that the data covers in full.
+STEADY_DAYS = ("2017-01-01", "2018-08-31")
+
 
 @dataclass(frozen=True)
 class Marketplace:

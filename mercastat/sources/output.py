@@ -1,7 +1,7 @@
 """The folder into which a job publishes its tables."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -42,9 +42,13 @@ class JobOutput:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Publish ``df`` under ``name``, in place of what an earlier run published."""
+        self.publish(name, df.write.partitionBy(*partition_by).parquet)
+
+    def publish(self, name: str, save: Callable[[str], None]) -> None:
+        """Publish anything that ``save`` can write to a new path, such as a fitted model."""
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         staged = f"_staging/{version}"
-        df.write.partitionBy(*partition_by).parquet(self.path(staged))
+        save(self.path(staged))
         if self.exists(name):
             self._move(name, f"_replaced/{name}/{version}")
         self._move(staged, name)
