@@ -5,6 +5,7 @@ distributed cumulative counts instead, so no group is too large.
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ def value_at(position: Column, count: str = "n") -> Column:
 
 def quantile_at(probability: float, count: str = "n") -> Column:
     """Aggregate over cumulative counts: the quantile at position ``probability * (n - 1)``."""
-    position = (F.col(f"{count}_total") - 1) * probability
+    # As a fraction, a probability like 1/3 hits a whole position exactly.
+    share = Fraction(probability).limit_denominator(1_000_000)
+    position = (F.col(f"{count}_total") - 1) * share.numerator / share.denominator
     below, above = value_at(F.floor(position), count), value_at(F.ceil(position), count)
     return below + (above - below) * F.max(position % 1)
 

@@ -50,7 +50,8 @@ def fill_calendar(
     )
     periods = f"sequence(_from, coalesce(_next, date(_last + INTERVAL {ahead} {unit})), INTERVAL 1 {unit})"
     rows = stretches.withColumn(period, F.explode(F.expr(periods))).where(~own.eqNullSafe(F.col("_next")))
-    filled = [F.when(own == F.col("_own"), F.col(name)).when(own <= F.col("_last"), 0).alias(name) for name in values]
+    gap = F.when(own <= F.col("_last"), 0)
+    filled = [F.coalesce(F.when(own == F.col("_own"), F.col(name)), gap).alias(name) for name in values]
     return rows.select(*by, period, *filled)
 
 
