@@ -1,9 +1,11 @@
 """Sums, bounds and grids."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def linear_combination(columns: Iterable[ColumnOrName], weights: Iterable[float]
     return add_all([F.lit(float(constant)), *terms])
 
 
+def constant_array(values: Sequence | np.ndarray, element: str = "double") -> Column:
+    """A literal array of any length or nesting, handed to the JVM in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values, default=lambda array: array.tolist())), f"array<{element}>")
+
+
 def each_integer(first: Column | int, last: Column | int) -> Column:
     """Generator: one output row for each integer from ``first`` to ``last``, none if ``last`` is smaller."""
     first, last = F.lit(first), F.lit(last)

@@ -8,11 +8,12 @@ from mercastat.functions.vectors import is_finite_vector
 from mercastat.jobs import job
 from mercastat.operators.components import with_table_components, with_vector_components
 from mercastat.operators.frames import summarize
+from mercastat.operators.images import embed_images, read_network
 from mercastat.operators.neighbors import most_similar
 from mercastat.operators.quantiles import with_quantile_class
 from mercastat.plans.marketplace import Marketplace
 from mercastat.session import materialize
-from mercastat.sources.tables import read_table
+from mercastat.sources.tables import PHOTO_SCHEMA, read_table
 
 DIMENSIONS = 64
 
@@ -34,6 +35,17 @@ def product_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("product_id", "pc_1", "pc_2", "explained_share", "price_class")
 
 
+@job
+def product_image_embeddings(spark: SparkSession, photo_dir: str) -> DataFrame:
+    """Turn every product photo into a feature vector with an image network.
+
+    ``photo_dir`` holds the decoded ``product_photos.parquet`` and, as ``network.onnx``, a pretrained network without
+    its classification head.
+    """
+    photos = spark.read.schema(PHOTO_SCHEMA).parquet(f"{photo_dir}/product_photos.parquet")
+    return embed_images(photos, read_network(spark, f"{photo_dir}/network.onnx"))
+
+
 @job
 def embedding_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the image vectors to two dimensions, to see whether their labels form separate clouds."""

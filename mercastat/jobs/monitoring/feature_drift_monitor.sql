@@ -16,6 +16,7 @@ WITH inputs AS (
            ks_stat * sqrt(n_baseline * n_current / (n_baseline + n_current)) AS scaled
     FROM steps GROUP BY feature, month_start, n_baseline, n_current
 )
-SELECT * EXCLUDE (scaled), 2 * list_sum([(-1) ^ (k - 1) * exp(-2 * (k * scaled) ^ 2) FOR k IN range(1, 999)]) AS p_value,
+SELECT * EXCLUDE (scaled),
+       2 * list_sum([(-1) ^ (k - 1) * exp(-2 * (k * scaled) ^ 2) FOR k IN range(1, 999)]) AS p_value,
        p_value < 0.05 AS is_drift
 FROM gaps

@@ -1,5 +1,5 @@
 WITH inputs AS (
-    SELECT DISTINCT txn_id, v1, CASE WHEN txn_time >= '2017-02-01' THEN date_trunc('week', txn_time)::DATE + 6 END AS seen
+    SELECT DISTINCT txn_id, v1, if(txn_time >= '2017-02-01', date_trunc('week', txn_time)::DATE + 6, NULL) AS seen
     FROM card_transactions WHERE v1 IS NOT NULL
 ), steps AS (
     SELECT week_end, count(*) FILTER (seen IS NULL) OVER so_far AS base, count(seen) OVER so_far AS later,
@@ -12,6 +12,7 @@ WITH inputs AS (
            ks_stat * sqrt(n_baseline * n_current / (n_baseline + n_current)) AS scaled
     FROM steps GROUP BY week_end, n_baseline, n_current
 )
-SELECT * EXCLUDE (scaled), 2 * list_sum([(-1) ^ (k - 1) * exp(-2 * (k * scaled) ^ 2) FOR k IN range(1, 999)]) AS p_value,
+SELECT * EXCLUDE (scaled),
+       2 * list_sum([(-1) ^ (k - 1) * exp(-2 * (k * scaled) ^ 2) FOR k IN range(1, 999)]) AS p_value,
        p_value < 0.05 AS is_drift
 FROM gaps

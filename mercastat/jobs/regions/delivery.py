@@ -73,7 +73,8 @@ def shipping_distance_analysis(spark: SparkSession, data_dir: str, output: JobOu
 
 def _order_distances(shop: Marketplace) -> DataFrame:
     """Delivered orders with the distance between the centers of the seller's and the customer's postal prefix."""
-    centers = shop.table("geolocation").groupBy("geolocation_zip_code_prefix").avg("geolocation_lat", "geolocation_lng")
+    prefixes = shop.table("geolocation").groupBy("geolocation_zip_code_prefix")
+    centers = materialize(prefixes.avg("geolocation_lat", "geolocation_lng"))
     orders = shop.customer_orders().dropna(subset="delivered_at").join(shop.line_totals(), "order_id")
     orders = orders.join(shop.table("sellers"), "seller_id")
     for side in ("seller", "customer"):

@@ -50,5 +50,6 @@ def item_count_glm(spark: SparkSession, data_dir: str, output: JobOutput | None
     if output:
         output.write("fitted_counts", orders.withColumns({name: fit.predict() for name, fit in fits.items()}))
         output.write("frequencies", frequency_table(orders, "item_count"))
-    terms = reduce(DataFrame.union, (fit.summary(spark).withColumn("family", F.lit(name)) for name, fit in fits.items()))
+    tables = [fit.summary(spark).withColumn("family", F.lit(name)) for name, fit in fits.items()]
+    terms = reduce(DataFrame.union, tables)
     return attach(terms.select("family", "term", "coefficient", "aic"), dispersion(orders, "item_count"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import sum_or_zero, weighted_mean
+from mercastat.functions.vectors import array_sum
 from mercastat.operators.frames import attach, collect_bounded, summarize
 from mercastat.operators.ordering import running_totals
 from mercastat.operators.quantiles import quantile_at
@@ -77,7 +78,7 @@ def _replicates(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
         .applyInPandas(resample_block, "block int, resample int, mean double, median double")
     )
     # Adding the blocks' shares in a fixed order makes reruns agree to the last bit.
-    mean = F.aggregate(F.sort_array(F.collect_list("mean")), F.lit(0.0), lambda so_far, share: so_far + share)
+    mean = array_sum(F.sort_array(F.collect_list("mean")))
     combined = summarize(shares, ["resample"], mean=mean, median=F.sum("median"))
     return combined.unpivot("resample", STATISTICS, "statistic", "value")
 

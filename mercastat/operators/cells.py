@@ -122,4 +122,5 @@ class CentroidCells:
         return self._nearest(points, self.centroids, 1)[:, 0]
 
     def nearby(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(len(points)), self.probes), self._nearest(points, self.centroids, self.probes).ravel()
+        cells = self._nearest(points, self.centroids, self.probes)
+        return np.repeat(np.arange(len(points)), self.probes), cells.ravel()

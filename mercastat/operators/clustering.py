@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import add_all, linear_combination, weighted_mean
+from mercastat.functions.arithmetic import add_all, weighted_mean
 from mercastat.operators.cells import squared_distances
-from mercastat.operators.frames import as_matrix, summarize
+from mercastat.operators.frames import as_matrix, summarize, with_parameters
 from mercastat.operators.transforms import standardizers
 from mercastat.session import materialize
 
@@ -37,18 +37,29 @@ def with_clusters(df: DataFrame, features: Sequence[str], k: int, restarts: int
     order = np.lexsort(as_matrix(cells["mean"]).T)
     points, weights, rng = as_matrix(cells["mean"])[order], cells["n"].to_numpy()[order], np.random.default_rng(seed)
     _, centers = min((_restart(rng, points, weights, k) for _ in range(restarts)), key=lambda result: result[0])
+    nearest = _nearest_center(axes, len(centers))
+
+    def assigned() -> DataFrame:
+        return with_parameters(rows, "_centers", centers).select(*rows.columns, nearest.alias("cluster"))
+
     for _ in range(_MAX_PASSES):
         before = centers.copy()
-        for cluster, *mean in rows.groupBy(_nearest_center(axes, centers)).avg(*axes).collect():
+        for cluster, *mean in assigned().groupBy("cluster").avg(*axes).collect():
             centers[cluster] = mean
         if np.abs(centers - before).max() < _SETTLED:
             break
-    return rows.withColumn("cluster", _nearest_center(axes, centers))
+    return assigned()
+
+
+def _nearest_center(axes: Sequence[str], k: int) -> Column:
+    """The number of the nearest of the centers that lie one after another in the array ``_centers``."""
 
+    def squared_distance(center: int) -> str:
+        gaps = (f"(`{name}` - _centers[{center * len(axes) + axis}])" for axis, name in enumerate(axes))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-def _nearest_center(axes: Sequence[str], centers: np.ndarray) -> Column:
-    costs = [linear_combination(axes, -2 * center, center @ center).alias("cost") for center in centers]
-    return F.array_min(F.array(*(F.struct(cost, F.lit(n).alias("n")) for n, cost in enumerate(costs))))["n"]
+    distances = f"array({', '.join(map(squared_distance, range(k)))})"
+    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
 
 def _pool(rows: DataFrame, axes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +80,8 @@ def _restart(rng: np.random.Generator, points: np.ndarray, weights: np.ndarray,
     while len(centers) < min(k, len(points)):
         nearest = np.maximum(squared_distances(centers, points).min(axis=0), 1e-300)
         trials = points[rng.choice(len(points), 3, p=weights * nearest / (weights @ nearest))]
-        centers = np.vstack([centers, trials[(np.minimum(squared_distances(trials, points), nearest) @ weights).argmin()]])
+        costs = np.minimum(squared_distances(trials, points), nearest) @ weights
+        centers = np.vstack([centers, trials[costs.argmin()]])
     for _ in range(_MAX_PASSES):
         distances = squared_distances(centers, points)
         members = (distances.argmin(axis=0) == np.arange(len(centers))[:, None]) * weights.astype(float)

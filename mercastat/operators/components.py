@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import linear_combination
-from mercastat.operators.frames import named, single_row, small_table
+from mercastat.operators.frames import named, number, single_row, small_table
 from mercastat.operators.moments import grouped_moments, with_indicators
 
 
@@ -30,7 +30,7 @@ def with_table_components(df: DataFrame, numeric: Sequence[str], category: str,
     offsets = np.vstack([np.zeros(k), loadings[width:]]) - moments.mean @ loadings
     schema = ", ".join([f"{category} string", *(f"{name} double" for name in names)])
     per_level = small_table(df.sparkSession, [(level, *offset) for level, offset in zip(levels, offsets)], schema)
-    coordinates = {name: F.col(name) + linear_combination(numeric, axis) for name, axis in zip(names, loadings[:width].T)}
+    coordinates = {pc: F.col(pc) + linear_combination(numeric, axis[:width]) for pc, axis in zip(names, loadings.T)}
     share = F.try_divide(F.lit(variances[:k].sum()), F.lit(variances.sum())).alias("explained_share")
     return df.join(F.broadcast(per_level), category).select(*df.columns, *named(coordinates), share)
 
@@ -42,7 +42,7 @@ def with_vector_components(df: DataFrame, vector: str, k: int = 2) -> DataFrame:
     summary = Summarizer.metrics("mean", "min", "max").summary(F.col("_vector"))
     mean, lowest, highest = (None, None, None) if rows.isEmpty() else single_row(rows.agg(summary))[0]
     if lowest == highest:
-        return df.withColumns(dict.fromkeys(names, F.lit(0.0))).withColumn("explained_share", F.lit(None).cast("double"))
+        return df.withColumns(dict.fromkeys(names, F.lit(0.0))).withColumn("explained_share", number(None))
 
     model = PCA(k=k, inputCol="_vector", outputCol="_projected").fit(rows)
     axes = model.pc.toArray()

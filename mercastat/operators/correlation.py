@@ -37,7 +37,7 @@ def partial_correlations(df: DataFrame, columns: Sequence[str], given: str) -> D
     """The ``partial`` correlation of each pair once a line on ``given`` is taken out of both, and ``partial_p``."""
 
     def partial(a: str, b: str) -> Column:
-        link_a, link_b = (F.coalesce(pearson(name, given), F.lit(0.0)) for name in (a, b))
+        link_a, link_b = pearson(a, given), pearson(b, given)
         rest_a, rest_b = 1 - link_a**2, 1 - link_b**2
         return F.try_divide(pearson(a, b) - link_a * link_b, F.sqrt(_beyond_noise(rest_a) * _beyond_noise(rest_b)))
 

@@ -25,7 +25,10 @@ def _person_months(purchases: DataFrame, person: str, time: str, **aggregates: C
 
 
 def cohort_value(purchases: DataFrame, person: str, time: str, amount: str) -> DataFrame:
-    """Per cohort and month: ``active_people``, ``cohort_size``, ``retention_percent``, ``revenue``, ``cumulative_ltv``."""
+    """Per cohort and month: ``active_people``, ``revenue``, and both relative to the ``cohort_size``.
+
+    The relative figures are ``retention_percent`` and, summed up to that month, ``cumulative_ltv``.
+    """
     months = _person_months(purchases, person, time, amount=money_sum(amount))
     so_far = Window.partitionBy("cohort_month").orderBy("month_index")
     size = F.first("active_people").over(so_far)
@@ -66,7 +69,7 @@ def cohort_matrix(cells: DataFrame, value: str) -> DataFrame:
 
 
 def recency_frequency_monetary(purchases: DataFrame, person: str, time: str, amount: str) -> DataFrame:
-    """Per person: ``recency`` in days before the day after the latest purchase of all, ``frequency`` and ``monetary``."""
+    """Per person: ``recency`` (days to the day after the latest purchase of all), ``frequency`` and ``monetary``."""
     people = summarize(
         purchases.dropna(subset=time),
         [person],

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import ColumnOrName, as_column, each_integer, sum_or_zero
+from mercastat.functions.arithmetic import ColumnOrName, as_column, constant_array, each_integer, sum_or_zero
 from mercastat.operators.frames import named, summarize
 from mercastat.operators.ordering import running_totals
 
@@ -80,11 +80,12 @@ def cost_curve(
     ``costs`` prices the outcomes ``tp``, ``fp``, ``fn`` and ``tn``. Rows are counted once, by the last threshold they
     reach, so the work does not grow with the number of thresholds.
     """
-    limits = F.from_json(F.lit(str([float(threshold) for threshold in thresholds])), "array<double>")
+    limits = constant_array(thresholds)
     last_reached = F.size(F.filter(limits, lambda limit: F.col(score) >= limit)) - 1
     counts = score_counts(df.dropna(subset=score).withColumn("step", last_reached), label, "step")
     steps = df.sparkSession.range(0, 1, 1, 1).select(each_integer(0, len(thresholds) - 1), F.lit(0), F.lit(0))
-    per_step = summarize(counts.union(steps), [F.col("score").alias("step")], p=F.sum("positives"), n=F.sum("negatives"))
+    every_step = counts.union(steps).withColumnRenamed("score", "step")
+    per_step = summarize(every_step, ["step"], p=F.sum("positives"), n=F.sum("negatives"))
 
     everything = Window.partitionBy()
     flagged = everything.orderBy(F.desc("step"))

@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercastat.functions.arithmetic import clip
+from mercastat.functions.estimates import population_deviation
 from mercastat.operators.binning import Binning
-from mercastat.operators.frames import as_matrix, single_row, small_table, summarize
+from mercastat.operators.frames import as_lists, as_matrix, small_table, summarize
 from mercastat.operators.quantiles import column_quantiles
 from mercastat.operators.sampling import shuffled
 from mercastat.operators.trees import MAX_SHARED_CELLS, SEED, TreeModel, train_forest
@@ -49,10 +51,10 @@ class ResponseTable:
         values = self.values
 
         @F.arrow_udf("double")
-        def look_up(cells: pa.Array) -> pa.Array:
+        def predict(cells: pa.Array) -> pa.Array:
             return pa.array(values[tuple(as_matrix(cells).T)], from_pandas=True)
 
-        return self.binning.apply(df).select(*df.columns, look_up(F.array(*self.binning.columns)).alias(name))
+        return self.binning.apply(df).select(*df.columns, predict(F.array(*self.binning.columns)).alias(name))
 
     def cell_shares(self, background: DataFrame) -> np.ndarray:
         """The share of the background rows in each cell."""
@@ -110,8 +112,7 @@ def with_shapley_values(table: ResponseTable, df: DataFrame, background: DataFra
     def contributions(cells: pa.Array) -> pa.Array:
         index = tuple(as_matrix(cells).T)
         values = np.column_stack([np.broadcast_to(means, shape)[index] for means in worth.values()]) @ weights
-        offsets = np.arange(0, values.size + 1, width, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=True))
+        return as_lists(pa.array(values.ravel(), from_pandas=True), np.full(len(values), width))
 
     explained = table.binning.apply(df).withColumn("_shapley", contributions(F.array(*table.binning.columns)))
     return explained.select(
@@ -156,21 +157,26 @@ def surrogate_rules(forest: TreeModel, df: DataFrame, depth: int = 3) -> DataFra
     def inside(low: Sequence[int], high: Sequence[int]) -> str:
         return " AND ".join(f"`{name}` BETWEEN {a} AND {b - 1}" for name, a, b in zip(binning.columns, low, high))
 
-    sizes = [F.expr(f"count_if({inside(low, high)})") for low, high, _ in leaves]
-    n_total, mean, variance, *counts = single_row(
-        binning.apply(scored).agg(F.count("*"), F.avg("_forest"), F.var_pop("_forest"), *sizes)
-    )
-    between = sum(n * (prediction - mean) ** 2 for n, (_, _, prediction) in zip(counts, leaves))
-    fidelity = min(1.0, between / n_total / variance) if variance and variance > 1e-20 * mean**2 else None
+    def bound(axis: int, cut: int) -> str:
+        """Halfway between the nearest values on both sides of a cut; null if one side has none."""
+        name, is_below = binning.features[axis], f"`{binning.columns[axis]}` < {cut}"
+        return f"(max(if({is_below}, `{name}`, NULL)) + min(if({is_below}, NULL, `{name}`))) / 2"
 
-    bounds = [[None, *edges, None] for edges in binning.edges.values()]
-    rows = [
-        (leaf, n_total, *(edges[end] for edges, *ends in zip(bounds, low, high) for end in ends), n, value, fidelity)
-        for leaf, (n, (low, high, value)) in enumerate(zip(counts, leaves), start=1)
-    ]
-    limits = ", ".join(f"{name}_low double, {name}_high double" for name in binning.features)
-    schema = f"leaf int, n_total bigint, {limits}, n bigint, prediction double, fidelity double"
-    return small_table(df.sparkSession, rows, schema)
+    def rule(leaf: int, low: Sequence[int], high: Sequence[int], prediction: float) -> Column:
+        bounds = [
+            f"{bound(axis, cuts[axis])} AS `{name}_{side}`"
+            for axis, name in enumerate(binning.features)
+            for side, cuts in (("low", low), ("high", high))
+        ]
+        fields = [f"{leaf} AS leaf", "count(*) AS n_total", *bounds, f"count_if({inside(low, high)}) AS n"]
+        return F.struct(*map(F.expr, fields), F.lit(prediction).alias("prediction"))
+
+    whole_space = [((0,) * len(binning.shape), binning.shape, 0.0)]
+    rules = F.array(*(rule(leaf, *box) for leaf, box in enumerate(leaves or whole_space, start=1)))
+    totals = summarize(binning.apply(scored), rules=rules, mean=F.avg("_forest"), sd=population_deviation("_forest"))
+    explained = F.expr("aggregate(rules, 0D, (total, r) -> total + r.n / r.n_total * pow(r.prediction - mean, 2))")
+    fidelity = clip(F.try_divide(explained, F.col("sd") ** 2), 0.0, 1.0)
+    return totals.where("mean IS NOT NULL").select(F.inline("rules"), fidelity.alias("fidelity"))
 
 
 def readable_rules(rules: DataFrame, units: Mapping[str, str]) -> DataFrame:
@@ -181,4 +187,5 @@ def readable_rules(rules: DataFrame, units: Mapping[str, str]) -> DataFrame:
         for side, relation in (("low", ">"), ("high", "<="))
     ]
     condition = F.coalesce(F.nullif(F.concat_ws(" and ", *conditions), F.lit("")), F.lit("always"))
-    return rules.select("leaf", F.format_string("%s: predict %.2f (%d rows)", condition, "prediction", "n").alias("rule"))
+    rule = F.format_string("%s: predict %.2f (%d rows)", condition, "prediction", "n")
+    return rules.select("leaf", rule.alias("rule"))

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mercastat.functions.arithmetic import constant_array
+from mercastat.session import materialize
+
 MAX_SUMMARY_ROWS = 100_000
 
 
@@ -23,6 +26,15 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFra
     return df.join(summary.withColumnsRenamed(aliases), same_group, "left").drop(*aliases.values())
 
 
+def look_up(df: DataFrame, aggregate: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, many of which may share a key, to an aggregate of any size that has one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An aggregate on the join key
+    does not, unless it is materialized first.
+    """
+    return df.join(materialize(aggregate), list(on), how)
+
+
 def summarize(df: DataFrame, by: Sequence[str | Column] = (), /, **aggregates: Column) -> DataFrame:
     """``groupBy(*by).agg(...)`` with each aggregate named by its keyword."""
     return df.groupBy(*by).agg(*named(aggregates))
@@ -39,6 +51,14 @@ def complete_groups(summary: DataFrame, key: str, groups: Sequence[str], counts:
     return expected.join(summary, key, "left").fillna(0, list(counts))
 
 
+def with_parameters(df: DataFrame, name: str, values: np.ndarray) -> DataFrame:
+    """Give every row the same array of numbers, for one pass of an iterative fit.
+
+    Literals would be compiled into the generated code anew for every pass. These are data, so all passes share it.
+    """
+    return df.withColumn(name, F.explode(constant_array([np.ravel(values)], "array<double>")))
+
+
 def single_row(df: DataFrame) -> Row:
     """Fetch the one row of an ungrouped aggregate."""
     return df.collect()[0]
@@ -72,6 +92,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def as_lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    """Cut values into consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)
+
+
 def largest_groups(df: DataFrame, key: str, count: int) -> DataFrame:
     """The ``count`` most frequent values of ``key`` with their frequency ``n``. Ties go to the lower value."""
     return summarize(df.dropna(subset=key), [key], n=F.count("*")).orderBy(F.desc("n"), key).limit(count)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import grid_point, linear_combination, sum_or_zero
 from mercastat.functions.distributions import log_gamma, normal_critical
-from mercastat.operators.frames import single_row, small_table
+from mercastat.operators.frames import single_row, small_table, with_parameters
 from mercastat.operators.moments import Moments, table_moments
 from mercastat.operators.newton import Evaluation, maximize
 from mercastat.operators.regression import INTERCEPT
@@ -109,24 +109,17 @@ def fit_glm(df: DataFrame, response: str, features: Sequence[str], family: Famil
     ridge = np.diag(np.r_[0.0, penalty / moments.scale[1:] ** 2])
 
     standardized = [((F.col(x) - m) / s).alias(x) for x, m, s in zip(names, moments.mean[1:], moments.scale[1:])]
-    design, terms = rows.select("y", *standardized), ["1", *names]
-    sums = [
-        F.expr(f"sum({family.log_likelihood})"),
-        F.array(*(F.expr(f"sum(({family.score}) * {a})") for a in terms)),
-        F.array(*(F.expr(f"sum(({family.weight}) * ({min(a, b)} * {max(a, b)}))") for a in terms for b in terms)),
-    ]
+    likelihood = _likelihood(rows.select("y", *standardized), names, family)
 
     def evaluate(point: np.ndarray) -> Evaluation:
-        with_predictor = design.withColumn("eta", linear_combination(names, point[1:], point[0]))
-        value, gradient, information = single_row(with_predictor.agg(*sums))
-        pull = ridge @ point
-        return Evaluation(value - point @ pull / 2, gradient - pull, np.reshape(information, ridge.shape) + ridge)
+        plain, pull = likelihood(point), ridge @ point
+        return Evaluation(plain.value - point @ pull / 2, plain.gradient - pull, plain.information + ridge)
 
     with np.errstate(divide="ignore"):
         start = np.r_[family.link(moments.mean[0]), np.zeros(len(features))]
     optimum = maximize(evaluate, start) if np.isfinite(start[0]) else None
     if optimum is None:
-        undefined = np.full(len(terms), np.nan)
+        undefined = np.full(len(start), np.nan)
         return GlmFit(family, features, moments, undefined, undefined, np.nan)
 
     point, at_optimum = optimum
@@ -135,6 +128,25 @@ def fit_glm(df: DataFrame, response: str, features: Sequence[str], family: Famil
     return GlmFit(family, features, moments, to_own_units @ point, np.sqrt(np.diag(covariance)), log_likelihood)
 
 
+def _likelihood(design: DataFrame, names: Sequence[str], family: Family) -> Callable[[np.ndarray], Evaluation]:
+    """The log-likelihood as a function of the coefficients; each call is one aggregation."""
+    terms = ["1", *names]
+    predictor = F.expr(" + ".join(f"beta[{index}] * {term}" for index, term in enumerate(terms)))
+    per_row = [*names, f"{family.log_likelihood} AS value", f"{family.score} AS score", f"{family.weight} AS weight"]
+    sums = [
+        F.sum("value"),
+        F.array(*(F.expr(f"sum(score * {a})") for a in terms)),
+        F.array(*(F.expr(f"sum(weight * ({min(a, b)} * {max(a, b)}))") for a in terms for b in terms)),
+    ]
+
+    def evaluate(point: np.ndarray) -> Evaluation:
+        rows = with_parameters(design, "beta", point).withColumn("eta", predictor).selectExpr(*per_row)
+        value, gradient, information = single_row(rows.agg(*sums))
+        return Evaluation(value, np.array(gradient), np.reshape(information, (len(terms), len(terms))))
+
+    return evaluate
+
+
 def _log_constant(rows: DataFrame, family: Family) -> float:
     if family.log_constant is None:
         return 0.0

@@ -1,0 +1,60 @@
+"""Feature vectors from images, by batch inference with an ONNX network. Executors need ``onnxruntime``."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The network is sent to every executor.
+MAX_NETWORK_BYTES = 1 << 30
+
+_IMAGES_AT_ONCE = 32
+_DEFAULT_SIDE = 224
+
+
+def read_network(spark: SparkSession, path: str) -> bytes:
+    """Load an ONNX file from any file system that Spark can read."""
+    file = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_NETWORK_BYTES).first()
+    if file is None:
+        raise ValueError(f"{path} is empty or larger than {MAX_NETWORK_BYTES} bytes")
+    return bytes(file.content)
+
+
+def embed_images(images: DataFrame, network: bytes, mean: float = 127.5, scale: float = 127.5) -> DataFrame:
+    """Replace ``height``, ``width`` and the RGB bytes ``pixels`` by an ``embedding``. Images are never shuffled.
+
+    Each image is resized to the network's input, which has the channels first, and normalized by ``mean`` and
+    ``scale``. Feature maps are averaged over their positions. A missing or damaged image gets null.
+    """
+    shared = images.sparkSession.sparkContext.broadcast(network)
+
+    @F.pandas_udf("array<float>")
+    def embed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        model = onnxruntime.InferenceSession(shared.value, options)
+        (slot,) = model.get_inputs()
+        size = [side if isinstance(side, int) else _DEFAULT_SIDE for side in slot.shape[2:]]
+        for batch in batches:
+            intact, vectors = batch.dropna(), {}
+            for start in range(0, len(intact), _IMAGES_AT_ONCE):
+                chunk = intact.iloc[start : start + _IMAGES_AT_ONCE]
+                tensor = np.stack([_resized(*image, size) for image in chunk.itertuples(index=False)])
+                maps = model.run(None, {slot.name: (tensor.astype(np.float32) - mean) / scale})[0]
+                vectors.update(zip(chunk.index, maps.reshape(*maps.shape[:2], -1).mean(axis=2)))
+            yield pd.Series([vectors.get(row) for row in batch.index], dtype=object)
+
+    is_intact = F.expr("height > 0 AND width > 0 AND length(pixels) = 3L * height * width")
+    embedded = images.withColumn("embedding", embed(F.when(is_intact, F.struct("height", "width", "pixels"))))
+    return embedded.drop("height", "width", "pixels")
+
+
+def _resized(height: int, width: int, pixels: bytes, size: list[int]) -> np.ndarray:
+    """The image with its channels first, sampled at the nearest pixels."""
+    image = np.frombuffer(pixels, np.uint8).reshape(int(height), int(width), 3)
+    rows, columns = ((2 * np.arange(new) + 1) * old // (2 * new) for old, new in zip(image.shape, size))
+    return image[rows[:, None], columns].transpose(2, 0, 1)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import add_all, linear_combination
+from mercastat.functions.vectors import array_mean
 from mercastat.operators.frames import collect_bounded, largest_groups, single_row, small_table, summarize
 from mercastat.operators.moments import Moments, grouped_moments
 from mercastat.operators.neighbors import nearest_neighbors
@@ -56,8 +57,7 @@ def fill_by_neighbors(df: DataFrame, key: str, columns: Sequence[str], k: int =
 
     def neighbor_mean(index: int) -> Column:
         offered = F.array_compact(F.transform("_candidates", lambda candidate: candidate["donor"]["values"][index]))
-        total = F.aggregate(F.slice(offered, 1, k), F.lit(0.0), lambda so_far, value: so_far + value)
-        return F.try_divide(total, F.least(F.size(offered), F.lit(k)))
+        return array_mean(F.slice(offered, 1, k))
 
     means = single_row(df.agg(*map(F.avg, columns)))
     filled = {name: F.coalesce(name, neighbor_mean(index), F.lit(means[index])) for index, name in enumerate(columns)}

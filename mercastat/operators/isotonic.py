@@ -1,10 +1,10 @@
 """Exact isotonic regression of a binary outcome on a score.
 
 Neighboring scores whose rates fail to rise end up in one step, whatever lies around them. Each range of scores can
-therefore be pooled by its own task, and only the few steps that survive are pooled once more across ranges.
+therefore be pooled as it streams through its task, and only the few surviving steps are pooled again across ranges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,17 +14,25 @@ from pyspark.sql import functions as F
 
 from mercastat.operators.evaluation import score_counts
 from mercastat.operators.frames import collect_bounded
-from mercastat.operators.ordering import RANGE, split_into_ranges
 
 
 def isotonic_steps(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per ``step`` from 1: ``score_low``, ``score_high``, ``n``, ``positives`` and the rising ``calibrated``."""
+    """Per ``step`` from 1: ``score_low``, ``score_high``, ``n``, ``positives`` and the rising ``calibrated``."""
     blocks = score_counts(df, label, score, by).selectExpr(
         *by, "score AS score_low", "score AS score_high", "positives + negatives AS n", "positives"
     )
-    ranged = split_into_ranges(blocks, [*by, "score_low"])
-    within_ranges = ranged.groupBy(RANGE, *by).applyInPandas(_pool_violators, ranged.schema)
-    steps = within_ranges.groupBy(*by).applyInPandas(_pool_violators, ranged.schema)
+
+    def pool_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = []
+        for batch in batches:
+            rows = pd.concat([*unfinished, batch])
+            groups = [group for _, group in rows.groupby(list(by), dropna=False, sort=False)] if by else [rows]
+            yield from map(_pool_violators, groups[:-1])
+            unfinished = [_pool_violators(groups[-1])]
+        yield from unfinished
+
+    ranges = blocks.repartitionByRange(*by, "score_low").sortWithinPartitions(*by, "score_low")
+    steps = ranges.mapInPandas(pool_range, blocks.schema).groupBy(*by).applyInPandas(_pool_violators, blocks.schema)
     number = F.row_number().over(Window.partitionBy(*by).orderBy("score_low")).alias("step")
     calibrated = (F.col("positives") / F.col("n")).alias("calibrated")
     return steps.select(*by, number, "score_low", "score_high", "n", "positives", calibrated)

@@ -7,15 +7,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from mercastat.functions.arithmetic import each_integer
-from mercastat.functions.randomness import random_index, uniform
+from mercastat.functions.randomness import random_key, uniform
 from mercastat.functions.vectors import vector_length
 from mercastat.operators.cells import BoxCells, Cells, CentroidCells, squared_distances
-from mercastat.operators.frames import as_matrix, summarize
+from mercastat.operators.frames import as_lists, as_matrix, look_up, summarize
 from mercastat.operators.ordering import running_totals
 from mercastat.session import materialize
 
+_SITE = ["_site_high", "_site_low"]
+
 # A cell is learned from at least this many sample points.
 _SAMPLE_PER_CELL = 32
 _MAX_SAMPLE_NUMBERS = 8_000_000
@@ -39,26 +42,29 @@ def nearest_neighbors(
     rows share costs no more than any other. A first search in the query's own cell gives a radius. A second one visits
     the other cells that ``divide`` finds near enough. With the default division the result is exact.
     """
-    same_point = Window.partitionBy("space", "point").orderBy("donor")
-    donors = donors.select("space", "point", "donor", F.row_number().over(same_point).alias("copy"))
-    donors = materialize(donors.where(F.col("copy") <= k).drop("copy"))
-    sites = materialize(queries.select("space", "point").distinct().withColumn("site", F.monotonically_increasing_id()))
-
-    divisions = {
-        space: divide(sample, max(k, _SAMPLE_PER_CELL)) for space, sample in _sample_spaces(donors, cell_rows).items()
-    }
+    same_site = Window.partitionBy(*_SITE).orderBy("donor")
+    donors = _with_site(donors).withColumn("copy", F.row_number().over(same_site))
+    donors = materialize(donors.where(F.col("copy") <= k).select("space", "point", "donor"))
+    samples = _sample_spaces(donors, cell_rows)
+    divisions = {space: divide(sample, max(k, _SAMPLE_PER_CELL)) for space, sample in samples.items()}
     home_cell, other_cells = _cell_functions(divisions)
-    donors = materialize(donors.withColumn("cell", home_cell("space", "point")))
-    at_home = sites.withColumns({"cell": home_cell("space", "point"), "radius": F.lit(math.inf)})
-    first = materialize(_search_cells(at_home, donors, k))
+    donors = donors.select(home_cell("space", "point").alias("cell"), "point", "donor")
+
+    sites = _with_site(queries.select("space", "point")).dropDuplicates(_SITE)
+    sites = materialize(sites.withColumn("cell", home_cell("space", "point")))
+    at_home = materialize(_search_cells(sites.withColumn("radius", F.lit(math.inf)), donors, k))
+    radii = at_home.select(*_SITE, F.array_max("found.squared_distance").alias("radius"))
+    routes = materialize(sites.join(radii, _SITE).withColumn("cell", other_cells("space", "point", "radius")))
+    away = _search_cells(routes.withColumn("cell", F.explode("cell")), donors, k)
+
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
+    answers = summarize(at_home.union(away), _SITE, neighbors=best)
+    return look_up(_with_site(queries), answers, _SITE, "left").drop(*_SITE)
+
 
-    radii = summarize(first, ["site"], radius=F.max("squared_distance"))
-    visiting = sites.join(radii, "site").withColumn("cell", F.explode(other_cells("space", "point", "radius")))
-    closest = Window.partitionBy("site").orderBy("squared_distance", "donor")
-    ranked = first.union(_search_cells(visiting, donors, k)).withColumn("rank", F.row_number().over(closest))
-    neighbors = F.sort_array(F.collect_list(F.struct("squared_distance", "donor")))
-    answers = sites.join(summarize(ranked.where(F.col("rank") <= k), ["site"], neighbors=neighbors), "site")
-    return queries.join(answers.drop("site"), ["space", "point"], "left")
+def _with_site(df: DataFrame) -> DataFrame:
+    """Name each distinct point by a 128-bit fingerprint, which sorts and joins far faster than an array of doubles."""
+    return df.withColumns({half: random_key(half, "space", "point") for half in _SITE})
 
 
 def _sample_spaces(donors: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
@@ -72,62 +78,71 @@ def _sample_spaces(donors: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
 
 
 def _cell_functions(divisions: dict[int, Cells]) -> tuple[Callable[..., Column], Callable[..., Column]]:
-    """UDFs for a point's own cell and for its other nearby cells. A space too small to be sampled is one cell."""
+    """UDFs for a point's own cell and for its other nearby cells, numbered uniquely across spaces.
 
-    @F.arrow_udf("int")
+    A space too small to show up in the sample is one cell.
+    """
+
+    @F.arrow_udf("bigint")
     def home_cell(space: pa.Array, point: pa.Array) -> pa.Array:
-        spaces, points, cells = space.to_numpy(), as_matrix(point), np.zeros(len(space), dtype=np.int32)
+        spaces, points = space.to_numpy().astype(np.int64), as_matrix(point)
+        cells = spaces << 32
         for number in divisions.keys() & set(np.unique(spaces)):
-            cells[spaces == number] = divisions[number].home(points[spaces == number])
+            cells[spaces == number] += divisions[number].home(points[spaces == number])
         return pa.array(cells)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def other_cells(space: pa.Array, point: pa.Array, radius: pa.Array) -> pa.Array:
-        spaces, points, visits = space.to_numpy(), as_matrix(point), [np.zeros((2, 0), dtype=int)]
+        spaces, points, visits = space.to_numpy(), as_matrix(point), [np.zeros((2, 0), dtype=np.int64)]
         for number in divisions.keys() & set(np.unique(spaces)):
             members = np.flatnonzero(spaces == number)
             rows, cells = divisions[number].nearby(points[members], radius.to_numpy()[members])
             is_away = cells != divisions[number].home(points[members])[rows]
-            visits.append(np.stack([members[rows], cells])[:, is_away])
+            visits.append(np.stack([members[rows], (int(number) << 32) + cells])[:, is_away])
         rows, cells = np.concatenate(visits, axis=1)
-        offsets = np.r_[0, np.bincount(rows, minlength=len(spaces)).cumsum()].astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, cells[rows.argsort()].astype(np.int32))
+        return as_lists(pa.array(cells[rows.argsort()]), np.bincount(rows, minlength=len(spaces)))
 
     return home_cell, other_cells
 
 
 def _search_cells(visits: DataFrame, donors: DataFrame, k: int) -> DataFrame:
-    """The best donors within the radius for each visit of a site to a cell. Much visited cells are shared out."""
-    cell, visits = ["space", "cell"], materialize(visits)
-    load = summarize(visits, cell, shards=F.ceil(F.count("*") / _SITES_PER_TASK))
-    askers = visits.join(load, cell).withColumn("shard", random_index(F.col("shards"), "shard", "site"))
-    offers = donors.join(load, cell).withColumn("shard", each_integer(0, F.col("shards") - 1))
-    askers = askers.selectExpr("space AS s", "cell AS c", "shard AS h", "site", "point AS position", "radius")
+    """For each visit of a site to a cell that has donors within the radius, the best of them as the array ``found``.
+
+    The visitors of a much visited cell are shared out over several tasks, each of which gets the cell's donors.
+    """
+    load = summarize(visits, ["cell"], shards=F.ceil(F.count("*") / _SITES_PER_TASK))
+    askers = visits.join(load, "cell").withColumn("shard", F.pmod(_SITE[0], "shards"))
+    offers = donors.join(load, "cell").withColumn("shard", each_integer(0, F.col("shards") - 1))
+    askers = askers.selectExpr("cell AS visited", "shard AS share", *_SITE, "point AS position", "radius")
 
     def search(sites: pa.Table, candidates: pa.Table) -> pa.Table:
         rows, matches, distances = np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
         if len(sites) and len(candidates):
             points, radii = as_matrix(sites["position"]), sites["radius"].to_numpy()
             rows, matches, distances = _closest(points, radii, as_matrix(candidates["point"]), k)
-        found = [sites["site"].take(rows), pa.array(distances), candidates["donor"].take(matches)]
-        return pa.table(found, names=["site", "squared_distance", "donor"])
+        served, sizes = np.unique(rows, return_counts=True)
+        matched = candidates["donor"].take(matches).combine_chunks()
+        found = pa.StructArray.from_arrays([pa.array(distances), matched], ["squared_distance", "donor"])
+        return sites.select(_SITE).take(served).append_column("found", as_lists(found, sizes))
 
-    schema = donors.selectExpr("0L AS site", "0D AS squared_distance", "donor").schema
-    return askers.groupBy("s", "c", "h").cogroup(offers.groupBy(*cell, "shard")).applyInArrow(search, schema)
+    neighbor = StructType().add("squared_distance", "double").add("donor", donors.schema["donor"].dataType)
+    schema = StructType([*visits.select(*_SITE).schema, StructField("found", ArrayType(neighbor))])
+    return askers.groupBy("visited", "share").cogroup(offers.groupBy("cell", "shard")).applyInArrow(search, schema)
 
 
 def _closest(points: np.ndarray, radii: np.ndarray, others: np.ndarray, k: int) -> list[np.ndarray]:
-    """Point numbers, matching numbers of ``others``, and exact squared distances of each point's best ``k`` and ties."""
+    """Point numbers, numbers of ``others`` and exact squared distances of each point's best ``k`` and their ties."""
     center = others.mean(axis=0)
     centered, found = others - center, []
-    chunk, last = max(1, _CHUNK_DISTANCES // len(others)), min(k, len(others)) - 1
-    extent = (centered**2).sum(axis=1).max()
+    chunk, extent = max(1, _CHUNK_DISTANCES // len(others)), (centered**2).sum(axis=1).max()
     for start in range(0, len(points), chunk):
-        block = points[start : start + chunk] - center
+        block, limit = points[start : start + chunk] - center, radii[start : start + chunk].copy()
         rough = squared_distances(block, centered)
-        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], radii[start : start + chunk])
+        crowded = np.flatnonzero(np.count_nonzero(rough <= limit[:, None], axis=1) > k)
+        if len(crowded):
+            limit[crowded] = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
         rounding = 1e-13 * ((block**2).sum(axis=1) + extent)
-        rows, matches = np.nonzero(rough <= (limit + rounding)[:, None])
+        rows, matches = np.divmod(np.flatnonzero(rough <= (limit + rounding)[:, None]), len(others))
         found.append((start + rows, matches, ((points[start + rows] - others[matches]) ** 2).sum(axis=1)))
     return [np.concatenate(parts) for parts in zip(*found)]
 
@@ -143,7 +158,7 @@ def nearest_others(df: DataFrame, key: str, point: Column, k: int, carry: Sequen
     return found.select(*df.columns, F.slice(others, 1, k).alias("neighbors"))
 
 
-def most_similar(df: DataFrame, key: str, vector: str, k: int, **search) -> DataFrame:
+def most_similar(df: DataFrame, key: str, vector: str, k: int, cell_rows: int = 1024) -> DataFrame:
     """For each non-zero vector, ``k`` rows of ``rank``, ``neighbor_id`` and the exact cosine ``similarity``.
 
     The search is approximate; see :class:`CentroidCells`.
@@ -151,7 +166,7 @@ def most_similar(df: DataFrame, key: str, vector: str, k: int, **search) -> Data
     measured = df.select(key, vector, vector_length(vector).alias("length")).where("length > 0")
     unit = F.zip_with(vector, F.array_repeat("length", F.size(vector)), lambda element, length: element / length)
     directions = materialize(measured.select(key, unit.alias("unit")))
-    found = nearest_others(directions, key, F.col("unit"), k, divide=CentroidCells, **search)
+    found = nearest_others(directions, key, F.col("unit"), k, divide=CentroidCells, cell_rows=cell_rows)
 
     # Rounding makes equal directions tie exactly, so that the lower id comes first.
     def as_match(neighbor: Column) -> Column:
@@ -179,5 +194,5 @@ def nearest_value_join(left: DataFrame, right: DataFrame, on: str, key: str) ->
     def preference(offer: Column) -> Column:
         return F.struct(F.abs(offer[on] - F.col("seeker")[on]), offer[key], offer.alias("offer"))
 
-    matched = placed.where("slot = 0").selectExpr("seeker", "slot_cum AS gap").join(around, "gap")
+    matched = look_up(placed.where("slot = 0").selectExpr("seeker", "slot_cum AS gap"), around, ["gap"])
     return matched.select("seeker.*", F.array_min(F.transform("offers", preference))["offer"].alias("match"))

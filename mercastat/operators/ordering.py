@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import ColumnOrName
+from mercastat.functions.arithmetic import ColumnOrName, constant_array
 from mercastat.operators.frames import summarize
 from mercastat.session import materialize
 
@@ -94,7 +94,7 @@ def with_positions(df: DataFrame, order: Sequence[ColumnOrName], name: str = "po
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[partition]
+    start = constant_array(starts, "bigint")[partition]
     return numbered.withColumn(name, start + F.col(name) % (1 << _ROW_BITS)), starts[-1]
 
 

@@ -98,7 +98,8 @@ def _grow_tree(sample: pd.DataFrame, depth: int) -> pd.DataFrame:
         axis[node] = varying[int(draws[node, 0] * len(varying))]
         values = rows[:, axis[node]]
         cut[node] = values.min() + draws[node, 1] * (values.max() - values.min())
-        pending += [(2 * node, level + 1, rows[values <= cut[node]]), (2 * node + 1, level + 1, rows[values > cut[node]])]
+        is_high = values > cut[node]
+        pending += [(2 * node, level + 1, rows[~is_high]), (2 * node + 1, level + 1, rows[is_high])]
     return pd.DataFrame([[tree, axis, cut, length / max(_expected_depth(len(points)), 1.0)]])
 
 

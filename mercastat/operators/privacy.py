@@ -13,7 +13,12 @@ from mercastat.session import materialize
 
 
 def private_means(
-    df: DataFrame, column: str, by: Sequence[str], bounds: tuple[float, float], epsilon: float, secret: str | None = None
+    df: DataFrame,
+    column: str,
+    by: Sequence[str],
+    bounds: tuple[float, float],
+    epsilon: float,
+    secret: str | None = None,
 ) -> DataFrame:
     """Per group: ``n``, ``true_mean`` of the clipped values, ``sensitivity``, ``noise_scale`` and ``private_mean``.
 

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercastat.functions.arithmetic import constant_array
 from mercastat.functions.distributions import normal_critical
 from mercastat.operators.frames import small_table, summarize
 from mercastat.operators.regression import LinearFit
@@ -42,7 +43,7 @@ def quantile_lines(
     open_lines = [(float(quantile), 0.0, float(start.moments.correlation[0, 1]), 1.0) for quantile in quantiles]
     finished = []
     for number in range(_MAX_PASSES):
-        verdicts = _judge_lines(rows.dropna(), open_lines, resolution=1.5 ** max(0, number - 3)).collect()
+        verdicts = _assess_lines(rows.dropna(), open_lines, resolution=1.5 ** max(0, number - 3)).collect()
         open_lines = []
         for line in verdicts:
             if line.loss - line.bound > tolerance * line.bound + 1e-13:
@@ -56,9 +57,9 @@ def quantile_lines(
     raise RuntimeError(f"no convergence for the quantiles {[line[0] for line in open_lines]}")
 
 
-def _judge_lines(rows: DataFrame, lines: list[tuple], resolution: float) -> DataFrame:
+def _assess_lines(rows: DataFrame, lines: list[tuple], resolution: float) -> DataFrame:
     """For each line: its loss, a bound below all losses, and the line that attains the bound on the cells."""
-    candidates = F.from_json(F.lit(str([list(line) for line in lines])), "array<array<double>>")
+    candidates = constant_array(lines, "array<double>")
     residual = f"(y - line[1] - line[2] * x) / (line[3] * {_FINEST_RESIDUAL}D)"
     cell = [
         F.expr(f"floor(asinh(x) * {_FEATURE_CELLS_PER_DEVIATION * resolution}D)").alias("column"),
@@ -67,7 +68,7 @@ def _judge_lines(rows: DataFrame, lines: list[tuple], resolution: float) -> Data
     paired = rows.select("*", F.posexplode(candidates).alias("index", "line"))
     cells = summarize(paired, ["index", *cell], n=F.count("*"), x=F.avg("x"), y=F.avg("y"))
 
-    def judge(group: pd.DataFrame) -> pd.DataFrame:
+    def assess(group: pd.DataFrame) -> pd.DataFrame:
         quantile, intercept, slope, _ = lines[group["index"].iloc[0]]
         design, y = np.column_stack([np.ones(len(group)), group["x"]]), group["y"].to_numpy()
         share = (group["n"] / group["n"].sum()).to_numpy()
@@ -79,7 +80,7 @@ def _judge_lines(rows: DataFrame, lines: list[tuple], resolution: float) -> Data
 
     names = ["quantile", "intercept", "slope", "loss", "bound", "next_intercept", "next_slope", "slope_error"]
     by_line = cells.select("index", "n", "x", "y").groupBy("index")
-    return by_line.applyInPandas(judge, ", ".join(f"{name} double" for name in names))
+    return by_line.applyInPandas(assess, ", ".join(f"{name} double" for name in names))
 
 
 def _minimize_loss(design: np.ndarray, y: np.ndarray, quantile: float) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Plain, ridge and lasso regression with cross-validated penalties, from a single pass over the rows.
 
 Squared errors depend on the rows only through their moments. One aggregation per fold and category therefore serves
-every model, penalty and validation round.
+every model, penalty and validation fold.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,7 @@ from mercastat.operators.moments import Moments, grouped_moments, with_indicator
 
 DEFAULT_ALPHAS = tuple(np.logspace(-3, 3, 20))
 
-_MAX_SWEEPS = 2000
+_MAX_STEPS = 20_000
 
 _SCHEMA = (
     "model string, feature string, n bigint, center double, scale double, coefficient double, intercept double, "
@@ -92,14 +92,16 @@ def _ridge(train: Moments, alphas: np.ndarray) -> np.ndarray:
 
 
 def _lasso(train: Moments, alphas: np.ndarray) -> np.ndarray:
-    """Coordinate descent, for all penalties side by side."""
+    """Accelerated proximal gradient descent with restarts, for all penalties side by side."""
     gram, covariance = _normal_equations(train)
-    slopes = np.zeros((len(gram), len(alphas)))
-    for _ in range(_MAX_SWEEPS):
-        before = slopes.copy()
-        for index in range(len(gram)):
-            free = covariance[index] - gram[index] @ slopes + slopes[index]
-            slopes[index] = free - np.minimum(np.maximum(free, -alphas), alphas)
-        if np.abs(slopes - before).max() <= 1e-8 * train.scale[0]:
+    step = 1 / max(np.linalg.eigvalsh(gram).max(), 1.0)
+    slopes = ahead = np.zeros((len(gram), len(alphas)))
+    streak = np.zeros(len(alphas))
+    for _ in range(_MAX_STEPS):
+        free = ahead + step * (covariance[:, None] - gram @ ahead)
+        before, slopes = slopes, free - np.clip(free, -step * alphas, step * alphas)
+        if np.abs(slopes - ahead).max() <= 1e-11 * train.scale[0]:
             break
+        streak = np.where(((ahead - slopes) * (slopes - before)).sum(axis=0) > 0, 0, streak + 1)
+        ahead = slopes + streak / (streak + 3) * (slopes - before)
     return slopes

@@ -91,7 +91,7 @@ def with_growth(
 
 
 def with_decomposition(series: DataFrame, period: str, value: str, cycle: int, by: Sequence[str] = ()) -> DataFrame:
-    """The classical additive split into a moving-average ``trend``, a fixed ``seasonal`` pattern and a ``remainder``."""
+    """The classical additive split: a moving-average ``trend``, a fixed ``seasonal`` pattern and a ``remainder``."""
     in_order, whole = series_windows(period, by)
     reach = cycle // 2
     trend = add_all(

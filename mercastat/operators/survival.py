@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import linear_combination
 from mercastat.functions.distributions import normal_critical
-from mercastat.operators.frames import collect_bounded, small_table, summarize
+from mercastat.operators.frames import collect_bounded, small_table, summarize, with_parameters
 from mercastat.operators.glm import with_ratio_interval
 from mercastat.operators.moments import table_moments
 from mercastat.operators.newton import Evaluation, maximize
@@ -89,6 +89,7 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str])
     moments = table_moments(rows, ["event", *names])
     means, scales, n_events = moments.mean[1:], moments.scale[1:], round(moments.n * moments.mean[0])
     design = rows.withColumns({name: (F.col(name) - mean) / scale for name, mean, scale in zip(names, means, scales)})
+    hazard = F.exp(F.expr(" + ".join(f"beta[{index}] * {name}" for index, name in enumerate(names))))
     products = [f"hazard * ({min(a, b)} * {max(a, b)})" for a in ["1", *names] for b in ["1", *names]]
     sums = [
         F.sum("event"),
@@ -98,7 +99,7 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str])
     ]
 
     def evaluate(point: np.ndarray) -> Evaluation:
-        weighted = design.withColumn("hazard", F.exp(linear_combination(names, point)))
+        weighted = with_parameters(design, "beta", point).withColumn("hazard", hazard)
         return _efron_likelihood(sorted(collect_bounded(weighted.groupBy("duration").agg(*sums)), reverse=True), point)
 
     is_identified = n_events > 0 and (moments.deviation[1:] > 0).all()

@@ -6,9 +6,9 @@ from fractions import Fraction
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, RegexTokenizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mercastat.operators.frames import small_table, summarize
@@ -18,9 +18,10 @@ from mercastat.session import materialize
 _TERM = r"[\p{L}\p{N}_]{2,}"
 
 
-def terms_of(text: str) -> Column:
-    """The lower-cased terms of a text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+def with_terms(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the lower-cased terms of a text, in order. A null text has none."""
+    tokenizer = RegexTokenizer(inputCol=text, outputCol=name, pattern=_TERM, gaps=False)
+    return tokenizer.transform(df.fillna("", text))
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Vocabulary:
         n_texts = df.count()
         # After sorting, a term that differs from the one before it is the first of its kind in the document.
         marked = F.expr("transform(terms, (term, i) -> struct(term, NOT term <=> get(terms, i - 1) AS is_first))")
-        occurrences = df.select(F.sort_array(terms_of(text)).alias("terms")).select(F.inline(marked))
+        documents = with_terms(df, text, "terms").select(F.sort_array("terms").alias("terms"))
+        occurrences = documents.select(F.inline(marked))
         counts = summarize(occurrences, ["term"], n_documents=F.count_if("is_first"), n_occurrences=F.count("*"))
         kept = counts.where(F.col("n_documents").between(min_documents, math.floor(Fraction(str(max_share)) * n_texts)))
         return cls(n_texts, kept.orderBy(F.desc("n_occurrences"), "term").limit(size).collect())
@@ -66,7 +68,7 @@ class Vocabulary:
             ElementwiseProduct(scalingVec=Vectors.dense(self.idf or [1.0]), inputCol="_counts", outputCol="_scaled"),
             Normalizer(inputCol="_scaled", outputCol="weights"),
         ]
-        vectors = df.withColumn("_terms", terms_of(text))
+        vectors = with_terms(df, text, "_terms")
         for stage in stages:
             vectors = stage.transform(vectors)
         return vectors.drop(text, "_terms", "_counts", "_scaled")
@@ -97,5 +99,6 @@ def topics(df: DataFrame, text: str, vocabulary: Vocabulary, k: int, passes: int
         )
         weights = lda.fit(materialize(vocabulary.vectors(df.select(text), text))).topicsMatrix().toArray()
         terms = vocabulary.terms
-        rows = [(topic + 1, terms[term], share) for (term, topic), share in np.ndenumerate(weights / weights.sum(axis=0))]
+        shares = weights / weights.sum(axis=0)
+        rows = [(topic + 1, terms[term], share) for (term, topic), share in np.ndenumerate(shares)]
     return small_table(df.sparkSession, rows, "topic int, term string, probability double")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import weighted_mean
+from mercastat.functions.arithmetic import constant_array, weighted_mean
 from mercastat.functions.estimates import population_deviation
 from mercastat.operators.frames import single_row, summarize
 from mercastat.operators.quantiles import quantile_values
@@ -58,7 +58,7 @@ def fit_box_cox(df: DataFrame, column: str) -> float | None:
     middle, reach = 0.0, 16 / span
     for _ in range(_MAX_POWER_PASSES):
         powers = middle + reach * _POWER_GRID
-        tried = counts.withColumn("power", F.explode(F.from_json(F.lit(str(powers.tolist())), "array<double>")))
+        tried = counts.withColumn("power", F.explode(constant_array(powers)))
         variances = dict(tried.groupBy("power").agg(variance).collect())
         curve = np.nan_to_num([variances[power] for power in powers], nan=np.inf)
         best, step = int(curve.argmin()), powers[1] - powers[0]

@@ -80,7 +80,8 @@ def _best_splits(
             for of_cells, of_nodes in zip(cell_counts, node_counts)
         )
         right_rows = node_rows[owner] - left_rows
-        gains = (left_hits * node_rows[owner] - node_hits[owner] * left_rows) ** 2 / np.maximum(left_rows * right_rows, 1)
+        imbalance = left_hits * node_rows[owner] - node_hits[owner] * left_rows
+        gains = imbalance**2 / np.maximum(left_rows * right_rows, 1)
         gains[np.minimum(left_rows, right_rows) < min_leaf] = -1
         gain = np.maximum.reduceat(gains, start)
         winners = np.flatnonzero(gains == gain[owner])

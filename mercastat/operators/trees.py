@@ -117,7 +117,12 @@ def train_boosted_trees(df: DataFrame, label: str, binning: Binning, trees: int,
     by_class = F.expr("stack(2, 0D, weight * (1 - label), 1D, weight * label) AS (label, weight)")
     records = cells.select(*binning.columns, by_class).where("weight > 0")
     booster = GBTClassifier(
-        featuresCol=_VECTOR, weightCol="weight", maxIter=trees, maxDepth=depth, maxBins=max(2, *binning.shape), seed=SEED
+        featuresCol=_VECTOR,
+        weightCol="weight",
+        maxIter=trees,
+        maxDepth=depth,
+        maxBins=max(2, *binning.shape),
+        seed=SEED,
     )
     # Boosting runs hundreds of short passes in a row, for which fewer and larger tasks are faster.
     return TreeModel(binning, booster.fit(_as_training_input(records, binning, n_cells // 8)))

@@ -25,8 +25,8 @@ def watch_drift(values: DataFrame, period: str, baseline: DataFrame, output: Job
         output.write(BASELINE, summarize(baseline, ["value"], n=F.count("*")))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counts = materialize(summarize(batch, [period, "value"], n=F.count("*")).hint("rebalance", period))
-        output.write(f"{_COUNTS}/batch={batch_id}", counts, partition_by=[period])
+        counts = materialize(summarize(batch, [period, "value"], n=F.count("*")))
+        output.write(f"{_COUNTS}/batch={batch_id}", counts.repartitionByRange(period, "value"), partition_by=[period])
         stored = output.read(_COUNTS, f"value double, n bigint, batch bigint, {period} date")
         untouched = None
         if output.exists(CURRENT):

@@ -97,35 +97,25 @@ HOSTILE = {
     """,
 }
 
-UNIFORM = {
+_UNIFORM_ROWS = {
     "shop_orders": """
-        FROM shop_orders WHERE false UNION ALL SELECT 'o' || i, 'c' || i, 'delivered',
-        TIMESTAMP '2017-06-01 10:00:00', TIMESTAMP '2017-06-05 10:00:00', TIMESTAMP '2017-06-09' FROM range(40) t(i)
+        'o' || i, 'c' || i, 'delivered', TIMESTAMP '2017-06-01 10:00:00', TIMESTAMP '2017-06-05 10:00:00',
+        TIMESTAMP '2017-06-09' FROM range(40) t(i)
     """,
-    "shop_customers": "FROM shop_customers WHERE false UNION ALL SELECT 'c' || i, 'p' || i, '01000', 'SP' FROM range(40) t(i)",
-    "order_items": "FROM order_items WHERE false UNION ALL SELECT 'o' || i, 1, 'p', 's', NULL, 19.9, 7.1 FROM range(40) t(i)",
-    "order_payments": """
-        FROM order_payments WHERE false UNION ALL SELECT 'o' || i, 1, 'credit_card', 1, 27.1 FROM range(40) t(i)
-    """,
-    "order_reviews": "FROM order_reviews WHERE false UNION ALL SELECT 'r' || i, 'o' || i, 1, 'bad' FROM range(40) t(i)",
-    "sellers": "FROM sellers WHERE false UNION ALL SELECT 's', '01000', 'SP'",
-    "products": """
-        FROM products WHERE false UNION ALL SELECT 'p', 'toys', 100, 1, 300.0, 10.0, 10.0, 10.0
-        UNION ALL SELECT 'unsold', NULL, NULL, NULL, NULL, NULL, NULL, NULL
-    """,
-    "category_translation": "FROM category_translation WHERE false UNION ALL SELECT 'toys', 'toys'",
-    "geolocation": "FROM geolocation WHERE false UNION ALL SELECT '01000', -23.5, -46.6",
-    "card_transactions": """
-        FROM card_transactions WHERE false
-        UNION ALL SELECT i, TIMESTAMP '2017-06-01', 0.1, 0.1, 9.9, 0.3, 0 FROM range(40) t(i)
-    """,
-    "baskets": """
-        FROM baskets WHERE false
-        UNION ALL SELECT i, TIMESTAMP '2018-02-01', 'trial', 'A', true, ['mug'] FROM range(40) t(i)
-    """,
-    "order_export": "FROM order_export WHERE false UNION ALL SELECT 1, NULL",
-    "embeddings": "FROM embeddings WHERE false UNION ALL SELECT i, [0.1 FOR _ IN range(64)]::FLOAT[], 1 FROM range(3) t(i)",
+    "shop_customers": "'c' || i, 'p' || i, '01000', 'SP' FROM range(40) t(i)",
+    "order_items": "'o' || i, 1, 'p', 's', NULL, 19.9, 7.1 FROM range(40) t(i)",
+    "order_payments": "'o' || i, 1, 'credit_card', 1, 27.1 FROM range(40) t(i)",
+    "order_reviews": "'r' || i, 'o' || i, 1, 'bad' FROM range(40) t(i)",
+    "sellers": "'s', '01000', 'SP'",
+    "products": "'p', 'toys', 100, 1, 300, 10, 10, 10 UNION ALL BY NAME SELECT 'unsold' AS product_id",
+    "category_translation": "'toys', 'toys'",
+    "geolocation": "'01000', -23.5, -46.6",
+    "card_transactions": "i, TIMESTAMP '2017-06-01', 0.1, 0.1, 9.9, 0.3, 0 FROM range(40) t(i)",
+    "baskets": "i, TIMESTAMP '2018-02-01', 'trial', 'A', true, ['mug'] FROM range(40) t(i)",
+    "order_export": "1, NULL",
+    "embeddings": "i, [0.1 FOR _ IN range(64)]::FLOAT[], 1 FROM range(3) t(i)",
 }
+UNIFORM = {name: f"FROM {name} WHERE false UNION ALL SELECT {rows}" for name, rows in _UNIFORM_ROWS.items()}
 
 
 class Dataset:

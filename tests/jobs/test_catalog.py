@@ -51,14 +51,16 @@ def test_embedding_neighbors(spark, data):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T - 3 * np.eye(len(ids))
     own, other = np.searchsorted(ids, result.vec_id), np.searchsorted(ids, result.neighbor_id)
-    assert result.vec_id.tolist() == np.repeat(ids, 5).tolist() and not result.duplicated(["vec_id", "neighbor_id"]).any()
+    assert result.vec_id.tolist() == np.repeat(ids, 5).tolist()
+    assert not result.duplicated(["vec_id", "neighbor_id"]).any()
     close(result.similarity, cosines[own, other])
     assert (result.similarity >= np.sort(cosines)[own, -5] - 1e-9).mean() >= 0.95
     assert result.sort_values(["vec_id", "similarity", "neighbor_id"], ascending=[True, False, True]).equals(result)
 
 
 def test_association_rules_against_apriori(spark, data):
-    baskets, holders = data.sql("SELECT DISTINCT basket_id, coalesce(articles, []) AS articles FROM baskets"), defaultdict(set)
+    baskets = data.sql("SELECT DISTINCT basket_id, coalesce(articles, []) AS articles FROM baskets")
+    holders = defaultdict(set)
     for basket in baskets.itertuples():
         for article in set(basket.articles) - {None}:
             holders[article].add(basket.basket_id)
@@ -74,7 +76,8 @@ def test_association_rules_against_apriori(spark, data):
         for left in (subset for size in range(1, len(items)) for subset in combinations(items, size)):
             right = tuple(item for item in items if item not in left)
             if 5 * both * n >= 6 * frequent[left] * frequent[right]:
-                expected[left, right] = [both, both / n, both / frequent[left], both * n / frequent[left] / frequent[right]]
+                confidence = both / frequent[left]
+                expected[left, right] = [both, both / n, confidence, confidence * n / frequent[right]]
     rules = {(tuple(row[0]), tuple(row[1])): row[2:] for row in basket_association_rules(spark, data.dir).collect()}
     assert rules.keys() == expected.keys() and any(len(right) > 1 for _, right in rules)
     close([rules[key] for key in expected], list(expected.values()))

@@ -44,7 +44,8 @@ def test_sample_sizes_just_reach_the_power(spark, data):
     close(result[["n_orders", "baseline_mean", "baseline_sd"]], [[len(values), values.mean(), values.std()]] * 51)
     close(result.effect_size, np.r_[5, np.linspace(2, 15, 50)] / values.std())
     for row in result.itertuples():
-        assert t_test_power(row.effect_size, row.required_n - 2) < 0.8 < t_test_power(row.effect_size, row.required_n + 1)
+        fewer, more = (t_test_power(row.effect_size, row.required_n + change) for change in (-2, 1))
+        assert fewer < 0.8 < more
 
 
 def test_assignment_balance(spark, data, tmp_path):
@@ -102,7 +103,8 @@ def test_photo_uplift(spark, data):
     assert result.is_treated.equals(lines.product_photos_qty >= 3)
     assert result.uplift.groupby([lines.product_weight_g, lines.volume]).nunique().max() == 1
     close(result.uplift, result.price_if_treated - result.price_if_control)
-    for group, predicted in ((result.is_treated, result.price_if_treated), (~result.is_treated, result.price_if_control)):
+    predicted = result.price_if_treated.where(result.is_treated, result.price_if_control)
+    for group in (result.is_treated, ~result.is_treated):
         design, price = with_constant(lines[group][["product_weight_g", "volume"]]), lines.price[group]
         plane = design @ least_squares(design, price)
         assert ((price - predicted[group]) ** 2).sum() <= 1.05 * ((price - plane) ** 2).sum()
@@ -145,7 +147,8 @@ def test_placebo_effects(spark, data):
     index = panel[levels.index] / levels
     assert sorted(result.customer_state) == sorted(levels.index)
     for row in result.itertuples():
-        donors, own = [state for state in levels.index if state not in ("SP", row.customer_state)][:5], index[row.customer_state]
+        own = index[row.customer_state]
+        donors = [state for state in levels.index if state not in ("SP", row.customer_state)][:5]
         weights = best_mixture(own[:12], index[donors][:12])
         twin = index[donors] @ weights
         before, after = (math.sqrt(((own - twin)[months] ** 2).mean()) for months in (slice(12), slice(12, 20)))

@@ -20,7 +20,8 @@ def test_imputation(spark, data):
     assert len(result) == gaps.sum()
     for row, column in np.argwhere(gaps):
         donors = x[~gaps[:, column] & (~gaps & ~gaps[row]).any(axis=1)]
-        nearest = donors[np.argsort(np.nanmean((donors - x[row]) ** 2, axis=1), kind="stable")[:5]] if len(donors) else x
+        distances = np.nanmean((donors - x[row]) ** 2, axis=1)
+        nearest = donors[np.argsort(distances, kind="stable")[:5]] if len(donors) else x
         expected = [np.nanmedian(x[:, column]), np.nanmean(nearest[:, column]), chained[row, column]]
         close(result.loc[products.product_id[row], MEASURES[column]], expected)
 
@@ -31,7 +32,8 @@ def test_price_transforms(spark, data):
     (power,), (p25, median, p75) = result.boxcox_lambda.unique(), price.quantile([0.25, 0.5, 0.75])
 
     def likelihood(power):
-        return (power - 1) * np.log(price).sum() - len(price) / 2 * np.log(np.var(np.expm1(power * np.log(price)) / power))
+        transformed = np.expm1(power * np.log(price)) / power
+        return (power - 1) * np.log(price).sum() - len(price) / 2 * np.log(np.var(transformed))
 
     assert likelihood(power) > max(likelihood(power - 1e-5), likelihood(power + 1e-5))
     close(result.log_price, np.log1p(price))

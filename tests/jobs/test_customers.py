@@ -74,11 +74,13 @@ def test_personas(spark, data):
     for _, members in result.groupby("cluster"):
         spend, score, days = members[["spend", "score", "days"]].mean()
         rules = [score > 4.5 and spend > 250, score < 3 and days > 20, score > 4 and spend <= 150, True]
-        assert set(members.persona) == {["happy_vip", "angry_waiting", "satisfied_standard", "neutral"][rules.index(True)]}
+        personas = ["happy_vip", "angry_waiting", "satisfied_standard", "neutral"]
+        assert set(members.persona) == {personas[rules.index(True)]}
 
     widths = []
     for point, own in zip(points, labels):
-        mean = np.bincount(labels, np.linalg.norm(points - point, axis=1)) / (np.bincount(labels) - (np.arange(4) == own))
+        others = np.bincount(labels) - (np.arange(4) == own)
+        mean = np.bincount(labels, np.linalg.norm(points - point, axis=1)) / others
         nearest = np.delete(mean, own).min()
         widths.append((nearest - mean[own]) / max(nearest, mean[own]))
     close(result.silhouette, np.mean(widths), atol=0.004)

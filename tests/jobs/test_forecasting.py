@@ -49,7 +49,7 @@ def panel(data, key, tables):
 
 def test_weekly_arima(spark, data):
     result = fetch(weekly_orders_arima(spark, data.dir), "week_end")
-    times = data.sql("SELECT order_purchase_timestamp AS t FROM shop_orders WHERE t BETWEEN '2017-01-01' AND '2018-08-01'")
+    times = data.sql("SELECT order_purchase_timestamp AS t FROM shop_orders").query("'2017-01-01' <= t <= '2018-08-01'")
     y, fit = times.resample("W", on="t").size(), result.iloc[0]
     errors, ahead = one_step_errors(y, fit.ar, fit.ma), continued(y, fit.ar, fit.ma, 8)
     assert result.week_end.tolist() == list(pd.date_range(y.index[0], periods=len(y) + 8, freq="W").date)

@@ -16,14 +16,16 @@ from tests.support import assert_same_rows, fetch
 # Made-up CSV lines, most of them broken on purpose.
 GOOD_LINES = {
     "a,b, Shipped ,2017-10-15 00:30:00,,": ("a", "b", " Shipped ", datetime(2017, 10, 15, 0, 30), None, None),
-    '"a,1","say ""hi""","","2016-02-29 23:59:59",,': ("a,1", 'say "hi"', None, datetime(2016, 2, 29, 23, 59, 59), None, None),
+    '"a,1","say ""hi""","","2016-02-29 00:00:00",,': ("a,1", 'say "hi"', None, datetime(2016, 2, 29), None, None),
+    "a,,,,,2016-02-29 23:59:59": ("a", None, None, None, None, datetime(2016, 2, 29, 23, 59, 59)),
     "a,b,c,2017-02-29 10:00:00,2017-01-01 24:00:00,2017-01-01": ("a", "b", "c", None, None, None),
     "a,b,c,0000-01-01 00:00:00, 2017-01-01 10:00:00,2017-01-01T10:00:00": ("a", "b", "c", None, None, None),
     'order_id2,"x\ny",\\,2017-1-1 1:00:00,,2017-01-01 10:00:00\n': ("order_id2", "x\ny", "\\", None, None, None),
     '"""",,,,,': ('"', None, None, None, None, None),
     'a,"' + 'x"",' * 5000 + '",,,,': ("a", 'x",' * 5000, None, None, None, None),
 }
-MALFORMED_LINES = ["a,b,c,,", "a,b,c,,,,", ",b,c,,,", '"",b,c,,,', 'a,"b,c,,,', 'a,b"x,c,,,', 'a,"b"x,c,,,', "a;b;c;;;", " "]
+BROKEN_QUOTES = ['a,"b,c,,,', 'a,b"x,c,,,', 'a,"b"x,c,,,']
+MALFORMED_LINES = ["a,b,c,,", "a,b,c,,,,", ",b,c,,,", '"",b,c,,,', "a;b;c;;;", " ", *BROKEN_QUOTES]
 SKIPPED_LINES = [None, "", "order_id,customer_id,order_status,a,b,c", '"order_id",x', "order_id"]
 
 

@@ -59,8 +59,9 @@ def test_classifier_evaluation(spark, data):
     precision, recall = late[score > 0.5].mean(), (score[late] > 0.5).mean()
     average_precision = np.mean([late[score >= own].mean() for own in score[late]])
     f1 = 2 * precision * recall / (precision + recall)
-    close(result.iloc[0, 4:], [((score > 0.5) == late).mean(), precision, recall, f1, auc(late, score), average_precision])
-    assert auc(late, score) >= best_single_auc(late, orders[result.is_test][["promise_days", "price", "freight"]]) - 0.08
+    accuracy, inputs = ((score > 0.5) == late).mean(), orders[result.is_test][["promise_days", "price", "freight"]]
+    close(result.iloc[0, 4:], [accuracy, precision, recall, f1, auc(late, score), average_precision])
+    assert auc(late, score) >= best_single_auc(late, inputs) - 0.08
 
 
 def test_cost_threshold(spark, data):
@@ -69,7 +70,8 @@ def test_cost_threshold(spark, data):
     cost = (5 * curve.tp + 5 * curve.fp + 50 * curve.fn) / (late + punctual)
     close(curve[["n_orders", "n_late"]], [[len(orders), orders.is_late.sum()]] * 100)
     close([late, punctual], np.outer([orders.is_late.sum(), (~orders.is_late).sum()], [0.3] * 100), atol=1)
-    close(curve[["threshold", "cost", "saving_per_100k"]].T, [np.linspace(0.01, 0.99, 100), cost, 1e5 * (cost[50] - cost)])
+    close(curve.threshold, np.linspace(0.01, 0.99, 100))
+    close([curve.cost, curve.saving_per_100k], [cost, 1e5 * (cost[50] - cost)])
     assert curve.tp.is_monotonic_decreasing and curve.fp.is_monotonic_decreasing
     assert curve.step[curve.is_best].tolist() == [cost.idxmin()]
     area = -np.trapezoid([1, *(curve.tp / late), 0], [1, *(curve.fp / punctual), 0])
@@ -90,7 +92,8 @@ def test_feature_model_is_saved_whole(spark, data, tmp_path):
 
 def test_parameter_search(spark, data):
     trials, orders = fetch(lateness.late_model_parameter_search(spark, data.dir), "trial"), data.sql(SHIPPED)
-    assert trials.trial.tolist() == list(range(1, 31)) and len(trials[list(lateness.SEARCH_SPACE)].drop_duplicates()) >= 15
+    assert trials.trial.tolist() == list(range(1, 31))
+    assert len(trials[list(lateness.SEARCH_SPACE)].drop_duplicates()) >= 15
     close(trials[["n_orders", "n_late"]], [[len(orders), orders.is_late.sum()]] * 30)
     close(trials.best_so_far, trials.cv_auc.cummax())
     assert trials.index[trials.is_best].tolist() == [trials.cv_auc.idxmax()]
@@ -146,7 +149,8 @@ def test_synthetic_escalations_lie_between_near_neighbors(spark, data):
     fifth = np.sort(np.linalg.norm(real.to_numpy()[:, None] - real.to_numpy(), axis=2))[:, 5]
     assert result.example.tolist() == list(range(1, len(orders) - 2 * len(real) + 1))
     assert (result.source_order_id != result.neighbor_order_id).all()
-    assert (np.linalg.norm(source - neighbor, axis=1) <= fifth[real.index.get_indexer(result.source_order_id)] + 1e-9).all()
+    reach = fifth[real.index.get_indexer(result.source_order_id)]
+    assert (np.linalg.norm(source - neighbor, axis=1) <= reach + 1e-9).all()
     close(result[columns], source + result.mix.to_numpy()[:, None] * (neighbor - source))
     close(result.mix.quantile([0.1, 0.5, 0.9]), [0.1, 0.5, 0.9], atol=0.04)
     assert result.source_order_id.nunique() > 0.95 * len(real)
@@ -164,7 +168,8 @@ def test_imbalance_remedies(spark, data):
 
 
 def test_shapley_values_add_up(spark, sample):
-    result, orders = fetch(explanations.installment_shapley_values(spark, sample.dir), "order_id"), sample.sql(PAID_BY_CARD)
+    result = fetch(explanations.installment_shapley_values(spark, sample.dir), "order_id")
+    orders = sample.sql(PAID_BY_CARD)
     assert result.order_id.equals(orders.order_id) and result.is_installment.equals(orders.label)
     assert_stratified(result.is_installment, result.is_test, 0.2)
     test, train = result[result.is_test], result[~result.is_test]

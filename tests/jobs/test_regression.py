@@ -60,7 +60,8 @@ def test_price_regression_and_influence(spark, data):
 
 def test_ridge_and_lasso_come_close_to_the_best_linear_fit(spark, data):
     result = fetch(price_ridge_lasso(spark, data.dir))
-    lines = pd.get_dummies(data.sql(LINES).drop(columns="photos").dropna(), prefix_sep="=", drop_first=True, dtype=float)
+    complete = data.sql(LINES).drop(columns="photos").dropna()
+    lines = pd.get_dummies(complete, prefix_sep="=", drop_first=True, dtype=float)
     features = lines.drop(columns="price")
     best = lines.price - with_constant(features) @ least_squares(with_constant(features), lines.price)
     assert set(result.model) == {"ols", "ridge", "lasso"} and (result.n == len(lines)).all()
@@ -124,7 +125,7 @@ def test_count_models_solve_their_score_equations(spark, data):
 
 def test_clustered_errors(spark, data):
     orders = data.sql(f"""
-        FROM {ORDERS} JOIN {SCORES} USING (order_id) JOIN shop_customers USING (customer_id) WHERE days > 0 AND days <= 60
+        FROM {ORDERS} NATURAL JOIN {SCORES} NATURAL JOIN shop_customers WHERE days > 0 AND days <= 60
     """)
     design, n, states = with_constant(orders.days), len(orders), orders.customer_state.nunique()
     beta, bread = least_squares(design, orders.review_score), np.linalg.inv(design.T @ design)

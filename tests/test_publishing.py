@@ -1,0 +1,78 @@
+"""Running jobs to an output folder, from Python and from the command line."""
+
+import inspect
+import re
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from mercastat import cli, session
+from mercastat.jobs import RESULT, all_jobs, run_job
+from mercastat.operators.frames import collect_bounded
+from mercastat.sources.output import JobOutput
+
+TABLE_JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in inspect.signature(job).parameters}
+REPORTING_JOBS = [name for name, job in TABLE_JOBS.items() if re.search(r"Also\s+publishes", job.__doc__)]
+
+# The sample has too few orders for any holiday to move demand by fifty.
+MAY_BE_EMPTY = {"strong_holidays"}
+
+
+def assert_finite(table: pa.Table) -> None:
+    for column in table.columns:
+        assert not pa.types.is_floating(column.type) or pc.all(pc.is_finite(column), min_count=0).as_py()
+
+
+@pytest.mark.parametrize("name", REPORTING_JOBS)
+def test_job_publishes_the_tables_it_promises(spark, sample, tmp_path, name):
+    output = run_job(TABLE_JOBS[name], spark, sample.dir, str(tmp_path))
+    promised = re.findall(r"``([a-z_0-9]+)``", re.split(r"Also\s+publishes", TABLE_JOBS[name].__doc__)[1])
+    published = {path.name for path in Path(output.folder).glob("[a-z]*")}
+    assert published >= {RESULT, *promised}
+    for table_name in published - {"model"}:
+        table = pq.read_table(output.path(table_name))
+        assert len(table) > 0 or table_name in MAY_BE_EMPTY, table_name
+        assert_finite(table)
+
+
+@pytest.mark.parametrize("name", TABLE_JOBS)
+def test_job_gives_nulls_rather_than_errors_where_nothing_varies(spark, empty, uniform, name):
+    results = [TABLE_JOBS[name](spark, data.dir) for data in (empty, uniform)]
+    assert results[0].dtypes == results[1].dtypes
+    for result in results:
+        assert_finite(result.toArrow())
+
+
+def test_a_new_run_replaces_the_table_and_a_failed_one_does_not(spark, tmp_path):
+    output = JobOutput(spark, str(tmp_path))
+    (tmp_path / "notes.txt").write_text("not ours")
+    output.write("numbers", spark.range(5))
+    output.write("numbers", output.read("numbers").where("id < 2"))
+    with pytest.raises(Exception, match="simulated failure"):
+        output.write("numbers", spark.range(3).where(F.raise_error("simulated failure").isNull()))
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 2
+    assert spark.read.parquet(*map(str, (tmp_path / "_replaced" / "numbers").iterdir())).count() == 5
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_command_line_runs_a_job(spark, sample, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    cli.main(["monthly_revenue_growth", "--data", sample.dir, "--output", str(tmp_path), "--show", "3"])
+    assert "rolling_mean" in capsys.readouterr().out
+    assert len(pq.read_table(tmp_path / "monthly_revenue_growth" / RESULT)) == 20
+    assert all(name in cli.build_parser().format_help() for name in all_jobs())
+
+
+def test_checkpoints_go_to_the_configured_folder_and_never_to_a_cluster_machine(spark):
+    assert spark.conf.get(session.CHECKPOINT_SETTING) in session.shared_folder(spark)
+    with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
+        session._temporary_folder("yarn")
+
+
+def test_an_oversized_summary_is_refused_rather_than_cut(spark):
+    with pytest.raises(ValueError, match="more than 3 rows"):
+        collect_bounded(spark.range(4), 3)
