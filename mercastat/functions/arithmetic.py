@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Computed numbers that differ by less than this share are equal but for rounding.
+ROUNDING = 1e-13
+
 
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column or the name of one."""

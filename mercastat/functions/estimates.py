@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import ColumnOrName, as_column
+from mercastat.functions.arithmetic import ROUNDING, ColumnOrName, as_column
 
 
 def has_spread(column: ColumnOrName) -> Column:
@@ -32,6 +32,13 @@ def trend_line(y: ColumnOrName, x: ColumnOrName) -> Column:
     return F.when(has_spread(x), line)
 
 
+def quartile_fences(p25: ColumnOrName, p75: ColumnOrName, reach: float = 1.5) -> tuple[Column, Column]:
+    """Tukey's fences, with enough slack that rounding cannot put a price that lies right on one outside."""
+    p25, p75 = as_column(p25), as_column(p75)
+    margin = reach * (p75 - p25) + ROUNDING * (F.abs(p25) + F.abs(p75))
+    return p25 - margin, p75 + margin
+
+
 def two_proportion_z(hits_a: ColumnOrName, n_a: ColumnOrName, hits_b: ColumnOrName, n_b: ColumnOrName) -> Column:
     """The z statistic of rate A minus rate B, with pooled variance and no continuity correction."""
     hits_a, n_a, hits_b, n_b = (as_column(count).cast("double") for count in (hits_a, n_a, hits_b, n_b))

@@ -8,11 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercastat.functions.arithmetic import ROUNDING
 from mercastat.operators.frames import collect_bounded
 
-# A deviation this small relative to the mean is rounding noise around a constant.
-_NOISE = 1e-13
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -37,7 +35,7 @@ class Moments:
     def deviation(self) -> np.ndarray:
         """The population deviation of each column, exactly 0 for a constant one."""
         deviation = np.sqrt(np.maximum(np.diag(self.scatter), 0) / max(self.n, 1))
-        return np.where(deviation > _NOISE * np.abs(self.mean), deviation, 0.0)
+        return np.where(deviation > ROUNDING * np.abs(self.mean), deviation, 0.0)
 
     @property
     def scale(self) -> np.ndarray:

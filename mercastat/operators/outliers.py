@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import each_integer
+from mercastat.functions.estimates import quartile_fences
 from mercastat.functions.randomness import random_index, random_key
-from mercastat.operators.frames import as_matrix
+from mercastat.operators.frames import as_matrix, number
 from mercastat.operators.quantiles import quantile_values
 from mercastat.operators.transforms import standardizers
 from mercastat.session import materialize
@@ -25,13 +26,13 @@ def with_outlier_flags(
 ) -> DataFrame:
     """Add ``iqr_outlier`` (quartile fences), ``z_outlier`` (mean and deviation) and ``robust_outlier`` (medians)."""
     value = F.col(column)
-    p25, median, p75 = (F.lit(q).cast("double") for q in quantile_values(df, column, [0.25, 0.5, 0.75]))
+    p25, median, p75 = map(number, quantile_values(df, column, [0.25, 0.5, 0.75]))
     distance = F.abs(value - median)
     (typical_distance,) = quantile_values(df.select(distance.alias("distance")), "distance", [0.5])
     flags = {
-        "iqr_outlier": ~value.between(p25 - fence * (p75 - p25), p75 + fence * (p75 - p25)),
+        "iqr_outlier": ~value.between(*quartile_fences(p25, p75, fence)),
         "z_outlier": F.abs(standardizers(df, [column])[column]) > z_limit,
-        "robust_outlier": _NORMAL_MAD * distance > robust_limit * F.lit(typical_distance),
+        "robust_outlier": _NORMAL_MAD * distance > robust_limit * number(typical_distance),
     }
     return df.withColumns(flags)
 
