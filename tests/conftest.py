@@ -49,9 +49,3 @@ def empty(sample, tmp_path_factory):
 def uniform(sample, tmp_path_factory):
     """A few rows in which every measure is constant and every label has one class."""
     return sample.derive(tmp_path_factory.mktemp("uniform"), UNIFORM)
-
-
-@pytest.fixture(scope="session", params=["sample", "hostile"])
-def data(request):
-    """Run a test on both full-sized folders."""
-    return request.getfixturevalue(request.param)

@@ -10,6 +10,7 @@ from mercastat.jobs.catalog.complaints import complaint_terms, complaint_topics
 from mercastat.jobs.catalog.cross_selling import basket_association_rules
 from mercastat.jobs.catalog.similarity import embedding_neighbors, embedding_projection, product_pca
 from mercastat.sources.output import JobOutput
+from tests.jobs.runs import checks
 from tests.support import PRODUCTS, close, fetch, standardized
 
 USABLE = "FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64 ORDER BY vec_id"
@@ -22,8 +23,9 @@ def assert_principal_components(result, centered):
     close(result.explained_share, (strengths[:2] ** 2).sum() / (strengths**2).sum())
 
 
-def test_product_components(spark, data):
-    result = fetch(product_pca(spark, data.dir), "product_id")
+@checks(product_pca)
+def test_product_components(run, data):
+    result = run.rows("product_id")
     products = data.sql(f"""
         SELECT product_id, round(avg(price), 6) AS mean_price, round(avg(freight_value), 6) AS freight,
                product_weight_g, volume, product_category_name
@@ -37,15 +39,17 @@ def test_product_components(spark, data):
     assert_principal_components(result, standardized(pd.get_dummies(products, drop_first=True)))
 
 
-def test_embedding_projection(spark, data):
-    result, rows = fetch(embedding_projection(spark, data.dir), "vec_id"), data.sql(USABLE)
+@checks(embedding_projection)
+def test_embedding_projection(run, data):
+    result, rows = run.rows("vec_id"), data.sql(USABLE)
     vectors = np.stack(rows.embedding).astype(float)
     assert result[["vec_id", "label"]].equals(rows[["vec_id", "label"]])
     assert_principal_components(result, vectors - vectors.mean(axis=0))
 
 
-def test_embedding_neighbors(spark, data):
-    result, rows = fetch(embedding_neighbors(spark, data.dir), "vec_id", "rank"), data.sql(USABLE)
+@checks(embedding_neighbors)
+def test_embedding_neighbors(run, data):
+    result, rows = run.rows("vec_id", "rank"), data.sql(USABLE)
     rows = rows[rows.embedding.map(np.any)]
     vectors, ids = np.stack(rows.embedding).astype(float), rows.vec_id.to_numpy()
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -58,7 +62,8 @@ def test_embedding_neighbors(spark, data):
     assert result.sort_values(["vec_id", "similarity", "neighbor_id"], ascending=[True, False, True]).equals(result)
 
 
-def test_association_rules_against_apriori(spark, data):
+@checks(basket_association_rules)
+def test_association_rules_against_apriori(run, data):
     baskets = data.sql("SELECT DISTINCT basket_id, coalesce(articles, []) AS articles FROM baskets")
     holders = defaultdict(set)
     for basket in baskets.itertuples():
@@ -78,17 +83,18 @@ def test_association_rules_against_apriori(spark, data):
             if 5 * both * n >= 6 * frequent[left] * frequent[right]:
                 confidence = both / frequent[left]
                 expected[left, right] = [both, both / n, confidence, confidence * n / frequent[right]]
-    rules = {(tuple(row[0]), tuple(row[1])): row[2:] for row in basket_association_rules(spark, data.dir).collect()}
+    rules = {(tuple(row[0]), tuple(row[1])): row[2:] for row in run.rows().itertuples(index=False)}
     assert rules.keys() == expected.keys() and any(len(right) > 1 for _, right in rules)
     close([rules[key] for key in expected], list(expected.values()))
 
 
-def test_topics_beat_a_single_word_distribution(spark, data, tmp_path):
+@checks(complaint_topics)
+def test_topics_beat_a_single_word_distribution(spark, run, data, tmp_path):
     output = JobOutput(spark, str(tmp_path))
     complaint_terms(spark, data.dir, output)
     entries = fetch(output.read("document_weights"))
     weights = entries.pivot_table("weight", ["review_id", "order_id"], "term", "sum", fill_value=0)
-    result = fetch(complaint_topics(spark, data.dir), "topic", "rank")
+    result = run.rows("topic", "rank")
     topics = result.pivot(index="term", columns="topic", values="probability")
     assert topics.index.tolist() == weights.columns.tolist() and (topics > 0).all(axis=None)
     close(topics.sum(), [1, 1, 1])

@@ -5,11 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from mercastat.jobs.causal.campaign import DONOR_STATES, state_placebo_effects, state_synthetic_control
 from mercastat.jobs.causal.experiments import experiment_assignment_balance, order_value_sample_size
 from mercastat.jobs.causal.observational import freight_propensity_matching, heavy_order_doubly_robust, photo_uplift
 from mercastat.sources.output import JobOutput
+from tests.jobs.runs import checks
 from tests.support import (
     KNOWN_PARCELS,
     ORDERS,
@@ -38,8 +40,9 @@ def t_test_power(effect_size, n):
     return np.average([math.erfc(miss) / 2 for miss in misses], weights=weights)
 
 
-def test_sample_sizes_just_reach_the_power(spark, data):
-    result = fetch(order_value_sample_size(spark, data.dir), "scenario")
+@checks(order_value_sample_size)
+def test_sample_sizes_just_reach_the_power(run, data):
+    result = run.rows("scenario")
     values = data.sql(f"FROM {VALUES} WHERE amount < 1000").amount
     close(result[["n_orders", "baseline_mean", "baseline_sd"]], [[len(values), values.mean(), values.std()]] * 51)
     close(result.effect_size, np.r_[5, np.linspace(2, 15, 50)] / values.std())
@@ -48,6 +51,7 @@ def test_sample_sizes_just_reach_the_power(spark, data):
         assert fewer < 0.8 < more
 
 
+@pytest.mark.parametrize("data", ["sample", "hostile"], indirect=True)
 def test_assignment_balance(spark, data, tmp_path):
     output = JobOutput(spark, str(tmp_path))
     result = fetch(experiment_assignment_balance(spark, data.dir, output)).set_index(["design", "covariate"])
@@ -64,8 +68,9 @@ def test_assignment_balance(spark, data, tmp_path):
         close(row, [len(eligible), x.mean(), len(a), a.mean(), b.mean(), a.var(), b.var(), smd, smd > 0.1, p_value])
 
 
-def test_propensity_matching(spark, data):
-    result = fetch(freight_propensity_matching(spark, data.dir), "order_id")
+@checks(freight_propensity_matching)
+def test_propensity_matching(run, data):
+    result = run.rows("order_id")
     orders = data.sql(f"""
         FROM {ORDERS} NATURAL JOIN {KNOWN_PARCELS} NATURAL JOIN {SCORES} WHERE days > 0 AND days < 60 ORDER BY order_id
     """)
@@ -80,7 +85,8 @@ def test_propensity_matching(spark, data):
     close(result.matched_effect, treated.review_score.mean() - twins.review_score.mean())
 
 
-def test_doubly_robust_effect(spark, data):
+@checks(heavy_order_doubly_robust)
+def test_doubly_robust_effect(run, data):
     orders = data.sql(f"FROM {KNOWN_PARCELS} NATURAL JOIN {SCORES} WHERE price < 1000 AND freight < 150")
     y, t, design = orders.review_score, (orders.weight > 5000) * 1, with_constant(orders[["freight", "price"]])
     e = np.clip(sigmoid(design @ logistic(design, t, penalty=1)[0]), 0.05, 0.95)
@@ -88,11 +94,12 @@ def test_doubly_robust_effect(spark, data):
     m0, m1 = design @ beta[:3], design @ beta[:3] + beta[3]
     weighted, robust = t * y / e - (1 - t) * y / (1 - e), m1 - m0 + t * (y - m1) / e - (1 - t) * (y - m0) / (1 - e)
     expected = [len(y), t.sum(), y[t == 1].mean() - y[t == 0].mean(), weighted.mean(), beta[3], robust.mean()]
-    close(fetch(heavy_order_doubly_robust(spark, data.dir)).iloc[0], expected)
+    close(run.rows().iloc[0], expected)
 
 
-def test_photo_uplift(spark, data):
-    result = fetch(photo_uplift(spark, data.dir), "order_id", "order_item_id")
+@checks(photo_uplift)
+def test_photo_uplift(run, data):
+    result = run.rows("order_id", "order_item_id")
     lines = data.sql(f"""
         FROM order_items NATURAL JOIN {PRODUCTS}
         WHERE price < 1000 AND product_weight_g < 30000 AND product_photos_qty > 0 AND volume IS NOT NULL
@@ -131,8 +138,9 @@ def best_mixture(target, donors):
     return min((weights for weights in candidates if weights.min() >= 0), key=lambda w: np.linalg.norm(gaps @ w))
 
 
-def test_synthetic_control(spark, data):
-    result, panel = fetch(state_synthetic_control(spark, data.dir), "month_start"), revenue_panel(data)
+@checks(state_synthetic_control)
+def test_synthetic_control(run, data):
+    result, panel = run.rows("month_start"), revenue_panel(data)
     actual = 0.3 * panel.SP
     weights = best_mixture(actual[:12], panel[DONOR_STATES][:12])
     synthetic = panel[DONOR_STATES] @ weights
@@ -141,8 +149,9 @@ def test_synthetic_control(spark, data):
     close(result.iloc[:, 5:], [weights] * 20)
 
 
-def test_placebo_effects(spark, data):
-    result, panel = fetch(state_placebo_effects(spark, data.dir)), revenue_panel(data)
+@checks(state_placebo_effects)
+def test_placebo_effects(run, data):
+    result, panel = run.rows(), revenue_panel(data)
     levels = panel[:12].mean().loc[lambda level: level > 0].sort_values(ascending=False, kind="stable")
     index = panel[levels.index] / levels
     assert sorted(result.customer_state) == sorted(levels.index)

@@ -4,11 +4,13 @@ import numpy as np
 
 from mercastat.jobs.cleaning.anomalies import order_anomalies, price_outlier_flags
 from mercastat.jobs.cleaning.preprocessing import MEASURES, price_transforms, product_imputation
+from tests.jobs.runs import checks
 from tests.support import PARCELS, assert_same_rows, close, fetch, least_squares, standardized, with_constant
 
 
-def test_imputation(spark, data):
-    result = fetch(product_imputation(spark, data.dir)).set_index(["product_id", "measure"])
+@checks(product_imputation)
+def test_imputation(run, data):
+    result = run.rows().set_index(["product_id", "measure"])
     products = data.sql("FROM products ORDER BY product_id")
     x = products[MEASURES].to_numpy()
     gaps = np.isnan(x)
@@ -26,8 +28,9 @@ def test_imputation(spark, data):
         close(result.loc[products.product_id[row], MEASURES[column]], expected)
 
 
-def test_price_transforms(spark, data):
-    result = fetch(price_transforms(spark, data.dir), "order_id", "order_item_id")
+@checks(price_transforms)
+def test_price_transforms(run, data):
+    result = run.rows("order_id", "order_item_id")
     price = data.sql("FROM order_items WHERE price > 0 ORDER BY order_id, order_item_id").price
     (power,), (p25, median, p75) = result.boxcox_lambda.unique(), price.quantile([0.25, 0.5, 0.75])
 
@@ -51,8 +54,9 @@ def assert_isolates_the_remote(features, score, flag, share, farther_than):
     return np.searchsorted(np.sort(distance), distance[flag]).mean() / len(distance)
 
 
-def test_price_outliers(spark, data):
-    result = fetch(price_outlier_flags(spark, data.dir), "order_id", "order_item_id")
+@checks(price_outlier_flags)
+def test_price_outliers(run, data):
+    result = run.rows("order_id", "order_item_id")
     price = data.sql("FROM order_items WHERE price + freight_value IS NOT NULL ORDER BY order_id, order_item_id").price
     (p25, p75), deviation = price.quantile([0.25, 0.75]), (price - price.median()).abs()
     assert result.iqr_outlier.equals(~price.between(p25 - 1.5 * (p75 - p25), p75 + 1.5 * (p75 - p25)))
@@ -62,13 +66,15 @@ def test_price_outliers(spark, data):
     assert assert_isolates_the_remote(features, result.isolation_score, result.isolation_outlier, 0.05, 0.8) > 0.8
 
 
-def test_typical_anomaly_is_remote_where_no_single_order_sets_the_scale(spark, sample):
-    result = fetch(order_anomalies(spark, sample.dir))
+@checks(order_anomalies, on=["sample"])
+def test_typical_anomaly_is_remote_where_no_single_order_sets_the_scale(run):
+    result = run.rows()
     assert assert_isolates_the_remote(result.iloc[:, 1:6], result.anomaly_score, result.is_anomaly, 0.01, 0.95) > 0.95
 
 
-def test_order_anomalies(spark, data, tmp_path):
-    result = fetch(order_anomalies(spark, data.dir), "order_id")
+@checks(order_anomalies)
+def test_order_anomalies(spark, run, data, tmp_path):
+    result = run.rows("order_id")
     expected = data.sql(f"""
         SELECT order_id, price, freight, weight AS weight_g, item_count, max(payment_installments) AS installments
         FROM {PARCELS} JOIN order_payments USING (order_id) WHERE payment_installments IS NOT NULL GROUP BY ALL

@@ -6,11 +6,13 @@ import pandas as pd
 from mercastat.jobs.customers.cohorts import approx_cohort_activity
 from mercastat.jobs.customers.repurchase import repurchase_cox
 from mercastat.jobs.customers.segments import SEGMENTS, customer_personas, rfm_segments
-from tests.support import ORDERS, SCORES, VALUES, Z95, assert_same_rows, close, fetch, standardized
+from tests.jobs.runs import checks
+from tests.support import ORDERS, SCORES, VALUES, Z95, assert_same_rows, close, standardized
 
 
-def test_cohort_estimates(spark, data):
-    result = fetch(approx_cohort_activity(spark, data.dir), "cohort_month", "month_index")
+@checks(approx_cohort_activity)
+def test_cohort_estimates(run, data):
+    result = run.rows("cohort_month", "month_index")
     exact = data.sql("""
         WITH orders AS (
             SELECT customer_unique_id AS person, date_trunc('month', order_purchase_timestamp)::DATE AS bought,
@@ -46,8 +48,9 @@ def assert_good_clustering(points, labels):
     assert (distances(means(labels)).argmin(axis=1) == labels).mean() >= 0.995
 
 
-def test_rfm_segments(spark, data):
-    result = fetch(rfm_segments(spark, data.dir))
+@checks(rfm_segments)
+def test_rfm_segments(run, data):
+    result = run.rows()
     people = data.sql(f"""
         SELECT customer_unique_id, (max(max(day)) OVER () + 1 - max(day))::INTEGER AS recency, count(*) AS frequency,
                round(sum(amount), 2) AS monetary
@@ -61,8 +64,9 @@ def test_rfm_segments(spark, data):
     assert_good_clustering(standardized(features), result.segment)
 
 
-def test_personas(spark, data):
-    result = fetch(customer_personas(spark, data.dir))
+@checks(customer_personas)
+def test_personas(run, data):
+    result = run.rows()
     people = data.sql(f"""
         SELECT customer_unique_id, round(sum(amount), 2) AS spend, avg(review_score) AS score, avg(days) AS days
         FROM {ORDERS} NATURAL JOIN shop_customers NATURAL JOIN {VALUES} NATURAL JOIN {SCORES} GROUP BY ALL
@@ -86,8 +90,9 @@ def test_personas(spark, data):
     close(result.silhouette, np.mean(widths), atol=0.004)
 
 
-def test_cox_maximizes_efrons_likelihood(spark, data):
-    row = fetch(repurchase_cox(spark, data.dir)).iloc[0]
+@checks(repurchase_cox)
+def test_cox_maximizes_efrons_likelihood(run, data):
+    row = run.rows().iloc[0]
     people = data.sql(f"""
         WITH histories AS (
             SELECT list(order_purchase_timestamp::DATE ORDER BY order_purchase_timestamp) AS dates,

@@ -12,11 +12,13 @@ from mercastat.jobs.exploration.distributions import (
     delivery_distribution_fit,
     payment_histogram_density,
 )
-from tests.support import ORDERS, close, fetch, least_squares, t_tail, with_constant
+from tests.jobs.runs import checks
+from tests.support import ORDERS, close, least_squares, t_tail, with_constant
 
 
-def test_histogram_and_density(spark, data):
-    result = fetch(payment_histogram_density(spark, data.dir), "bin")
+@checks(payment_histogram_density)
+def test_histogram_and_density(run, data):
+    result = run.rows("bin")
     x = data.sql("SELECT payment_value FROM order_payments WHERE payment_value < 1000").payment_value.to_numpy()
     cents = np.rint(100 * x).astype(int)
     counts = np.bincount(np.minimum((cents - cents.min()) * 50 // np.ptp(cents), 49), minlength=50)
@@ -28,8 +30,9 @@ def test_histogram_and_density(spark, data):
     close(result.smoothed, smoothed, atol=0.001 * smoothed.max())
 
 
-def test_distribution_fits(spark, data):
-    laws = fetch(delivery_distribution_fit(spark, data.dir)).set_index("distribution")
+@checks(delivery_distribution_fit)
+def test_distribution_fits(run, data):
+    laws = run.rows().set_index("distribution")
     days = data.sql(f"SELECT days FROM {ORDERS} WHERE days > 0 AND days <= 60").days.to_numpy()
     for name, x, back in (("normal", days, float), ("lognormal", np.log(days), math.exp)):
         law = NormalDist(x.mean(), x.std())
@@ -50,8 +53,9 @@ def test_distribution_fits(spark, data):
         close(np.exp(log_density(grid, gamma.param_1, gamma.param_2)).mean() * quantile, p)
 
 
-def test_approximate_quantiles_stay_within_their_rank_error(spark, data):
-    result = fetch(approx_seller_price_quantiles(spark, data.dir)).set_index("seller_id")
+@checks(approx_seller_price_quantiles)
+def test_approximate_quantiles_stay_within_their_rank_error(run, data):
+    result = run.rows().set_index("seller_id")
     lines = data.sql("FROM order_items WHERE price IS NOT NULL")
     assert len(result) == lines.seller_id.nunique() + 1 and result.index[result.is_total].tolist() == ["ALL"]
     for seller, rows in [("ALL", lines), *lines.groupby("seller_id")]:
@@ -61,8 +65,9 @@ def test_approximate_quantiles_stay_within_their_rank_error(spark, data):
             assert np.abs(np.flatnonzero(prices == row[name]) + 1 - p * len(prices)).min() <= 0.001 * len(prices) + 1
 
 
-def test_item_correlations_against_all_pairs(spark, data):
-    result = fetch(item_correlations(spark, data.dir)).set_index(["metric_a", "metric_b"])
+@checks(item_correlations)
+def test_item_correlations_against_all_pairs(run, data):
+    result = run.rows().set_index(["metric_a", "metric_b"])
     lines = data.sql("FROM order_items JOIN products USING (product_id)")[ITEM_METRICS].dropna()
     ranks = {name: values.rank(method="dense").to_numpy(np.int16) for name, values in lines.items()}
     signs = {name: np.sign(rank[:, None] - rank).astype(np.int8) for name, rank in ranks.items()}

@@ -6,7 +6,8 @@ import pandas as pd
 from mercastat.jobs.forecasting.daily import HOLIDAYS, daily_orders_holiday_forecast, daily_orders_stl
 from mercastat.jobs.forecasting.revenue import daily_revenue_event_forecast
 from mercastat.jobs.forecasting.weekly import category_forecast_backtest, state_stationarity_tests, weekly_orders_arima
-from tests.support import Z95, close, fetch, least_squares
+from tests.jobs.runs import checks
+from tests.support import Z95, close, least_squares
 
 AR_GRID, MA_GRID = (axis.ravel() for axis in np.mgrid[-1:1:81j, -1:1:81j])
 WEEK = "(order_purchase_timestamp::DATE - DATE '2017-01-02') // 7"
@@ -47,8 +48,9 @@ def panel(data, key, tables):
     return counts.dropna().pivot(index="week", columns="key", values="n").reindex(range(82)).fillna(0)
 
 
-def test_weekly_arima(spark, data):
-    result = fetch(weekly_orders_arima(spark, data.dir), "week_end")
+@checks(weekly_orders_arima)
+def test_weekly_arima(run, data):
+    result = run.rows("week_end")
     times = data.sql("SELECT order_purchase_timestamp AS t FROM shop_orders").query("'2017-01-01' <= t <= '2018-08-01'")
     y, fit = times.resample("W", on="t").size(), result.iloc[0]
     errors, ahead = one_step_errors(y, fit.ar, fit.ma), continued(y, fit.ar, fit.ma, 8)
@@ -60,8 +62,9 @@ def test_weekly_arima(spark, data):
     assert fit.sigma2 <= least_error(y) * 1.0001
 
 
-def test_event_forecast(spark, data):
-    result = fetch(daily_revenue_event_forecast(spark, data.dir), "day")
+@checks(daily_revenue_event_forecast)
+def test_event_forecast(run, data):
+    result = run.rows("day")
     paid = data.sql("SELECT order_purchase_timestamp AS t, payment_value FROM shop_orders NATURAL JOIN order_payments")
     revenue = paid.resample("D", on="t").payment_value.sum().reindex(pd.date_range("2017-01-01", "2018-08-31"))
     event, fit = (revenue.index >= "2017-11-20") & (revenue.index <= "2017-11-26"), result.iloc[0]
@@ -75,8 +78,9 @@ def test_event_forecast(spark, data):
         assert fit.sigma2 <= least_error((revenue - effect * event).iloc[:-45]) * 1.0001
 
 
-def test_category_backtest(spark, data):
-    result = fetch(category_forecast_backtest(spark, data.dir), "week_end")
+@checks(category_forecast_backtest)
+def test_category_backtest(run, data):
+    result = run.rows("week_end")
     counts = panel(data, "product_category_name", "order_items NATURAL JOIN shop_orders NATURAL JOIN products")
     assert len(result) == 8 * counts.shape[1]
     for category, rows in result.groupby("product_category_name"):
@@ -97,8 +101,9 @@ def dickey_fuller_fit(y, lags, first):
     return squares, beta[1] / np.sqrt(squares / (len(design) - lags - 2) * np.linalg.inv(design.T @ design)[1, 1])
 
 
-def test_unit_roots(spark, data):
-    result = fetch(state_stationarity_tests(spark, data.dir)).set_index(["customer_state", "series"])
+@checks(state_stationarity_tests)
+def test_unit_roots(run, data):
+    result = run.rows().set_index(["customer_state", "series"])
     counts = panel(data, "customer_state", "shop_orders NATURAL JOIN shop_customers")
     assert len(result) == 2 * counts.shape[1]
     for state, level in counts.items():
@@ -120,9 +125,10 @@ def local_line(y, weights, span, at):
     return level + (w * x) @ y[nearest] / (w @ x**2) * (at - np.average(nearest, weights=w))
 
 
-def test_stl_against_pointwise_loess(spark, sample):
-    result = fetch(daily_orders_stl(spark, sample.dir), "day")
-    y = sample.sql(DAILY).set_index("day").n.reindex(result.day, fill_value=0).to_numpy(float)
+@checks(daily_orders_stl, on=["sample"])
+def test_stl_against_pointwise_loess(run, data):
+    result = run.rows("day")
+    y = data.sql(DAILY).set_index("day").n.reindex(result.day, fill_value=0).to_numpy(float)
     trend, weights, n = np.zeros(len(y)), np.ones(len(y)), len(y)
     for step in range(32):
         rest = y - trend
@@ -137,8 +143,9 @@ def test_stl_against_pointwise_loess(spark, sample):
     assert max(np.abs(result.trend - trend).mean(), np.abs(result.seasonal - seasonal).mean()) < 0.002 * y.mean()
 
 
-def test_holiday_forecast(spark, data):
-    result = fetch(daily_orders_holiday_forecast(spark, data.dir), "day")
+@checks(daily_orders_holiday_forecast)
+def test_holiday_forecast(run, data):
+    result = run.rows("day")
     counts, past, days = data.sql(DAILY), result.iloc[:-30], pd.to_datetime(result.day)
     assert past.day.tolist() == counts.day.tolist() and (days.iloc[-1] - days.iloc[-31]).days == 30
     close(result.n_orders, [*counts.n, *[np.nan] * 30])

@@ -14,11 +14,13 @@ from mercastat.jobs.inference.means import (
     payment_confidence_intervals,
 )
 from mercastat.jobs.inference.rates import payment_satisfaction_independence
+from tests.jobs.runs import checks
 from tests.support import PARCELS, SCORES, VALUES, Z95, close, fetch, t_tail
 
 
-def test_bootstrap_against_plain_resampling(spark, data, tmp_path):
-    result = fetch(order_value_bootstrap(spark, data.dir), "statistic")
+@checks(order_value_bootstrap)
+def test_bootstrap_against_plain_resampling(spark, run, data, tmp_path):
+    result = run.rows("statistic")
     values, rng = data.sql(f"FROM {VALUES} ORDER BY amount").amount.to_numpy(), np.random.default_rng(1)
     for row, statistic in zip(result.itertuples(), (np.mean, np.median)):
         resampled = [statistic(rng.choice(values, len(values))) for _ in range(10_000)]
@@ -30,8 +32,9 @@ def test_bootstrap_against_plain_resampling(spark, data, tmp_path):
     assert again[["ci_low", "ci_high"]].equals(result[["ci_low", "ci_high"]])
 
 
-def test_confidence_intervals(spark, data):
-    result = fetch(payment_confidence_intervals(spark, data.dir)).set_index("metric")
+@checks(payment_confidence_intervals)
+def test_confidence_intervals(run, data):
+    result = run.rows().set_index("metric")
     payments = data.sql("FROM order_payments")
     for kind in ("credit_card", "boleto"):
         values, row = payments.payment_value[payments.payment_type == kind].dropna(), result.loc[f"{kind}_mean"]
@@ -42,17 +45,19 @@ def test_confidence_intervals(spark, data):
     close(result.loc["installment_share"], [len(hits), hits.mean(), hits.mean() - margin, hits.mean() + margin])
 
 
-def test_welch(spark, data):
+@checks(installment_welch_test)
+def test_welch(run, data):
     payments = data.sql("FROM order_payments WHERE payment_value IS NOT NULL")
     a, b = (payments.query(f"payment_installments {rule}").payment_value for rule in ("> 1", "== 1"))
     t = (a.mean() - b.mean()) / math.hypot(a.sem(), b.sem())
     dof = math.hypot(a.sem(), b.sem()) ** 4 / (a.sem() ** 4 / (len(a) - 1) + b.sem() ** 4 / (len(b) - 1))
     expected = [len(a), len(b), a.mean(), b.mean(), t, dof, t_tail(t, dof), t_tail(t, dof) < 0.05]
-    close(fetch(installment_welch_test(spark, data.dir)).iloc[0], expected, atol=1e-290)
+    close(run.rows().iloc[0], expected, atol=1e-290)
 
 
-def test_anova_and_tukey(spark, data):
-    result = fetch(payment_anova_tukey(spark, data.dir))
+@checks(payment_anova_tukey)
+def test_anova_and_tukey(run, data):
+    result = run.rows()
     payments = data.sql(f"FROM order_payments WHERE payment_value <= 1000 AND payment_type IN {tuple(PAYMENT_TYPES)}")
     groups, dof = payments.groupby("payment_type").payment_value, len(payments) - 4
     within = ((payments.payment_value - groups.transform("mean")) ** 2).sum() / dof
@@ -72,8 +77,9 @@ def test_anova_and_tukey(spark, data):
         assert row.reject == (row.adjusted_p < 0.05)
 
 
-def test_chi_square_and_fisher(spark, data):
-    result = fetch(payment_satisfaction_independence(spark, data.dir), "payment_type", "satisfied")
+@checks(payment_satisfaction_independence)
+def test_chi_square_and_fisher(run, data):
+    result = run.rows("payment_type", "satisfied")
     orders = data.sql(f"""
         SELECT DISTINCT ON (order_id) * FROM order_payments JOIN {SCORES} USING (order_id) ORDER BY payment_sequential
     """)
@@ -89,8 +95,9 @@ def test_chi_square_and_fisher(spark, data):
     close(result[["chi2", "chi2_p", "odds_ratio", "fisher_p"]], [shared] * 4, atol=0)
 
 
-def test_many_category_tests(spark, data):
-    result = fetch(category_review_multiple_tests(spark, data.dir), "category")
+@checks(category_review_multiple_tests)
+def test_many_category_tests(run, data):
+    result = run.rows("category")
     scores = data.sql(f"""
         SELECT product_category_name_english AS category, review_score FROM {PARCELS} JOIN {SCORES} USING (order_id)
         JOIN products USING (product_id) JOIN category_translation USING (product_category_name)

@@ -11,6 +11,7 @@ from mercastat.jobs.ingest.inspection import order_line_sample
 from mercastat.jobs.ingest.loading import EXPORT_SCHEMA, load_order_export, load_shop_csv
 from mercastat.sources.delimited import parse_csv_lines, read_csv, write_csv
 from mercastat.sources.tables import SHOP_SCHEMAS, read_table
+from tests.jobs.runs import checks
 from tests.support import assert_same_rows, fetch
 
 # Made-up CSV lines, most of them broken on purpose.
@@ -75,8 +76,9 @@ def test_csv_with_other_columns_is_refused(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/in.csv", "id string, n int").collect()
 
 
-def test_line_sample_is_exact_repeatable_and_representative(spark, data, tmp_path):
-    drawn = fetch(order_line_sample(spark, data.dir))
+@checks(order_line_sample)
+def test_line_sample_is_exact_repeatable_and_representative(spark, run, data, tmp_path):
+    drawn = run.rows()
     lines = data.sql("FROM order_items").dropna(subset=["price", "freight_value"])
     assert len(drawn.drop_duplicates().merge(lines)) == 3000
     for column in ("price", "freight_value"):

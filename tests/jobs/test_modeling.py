@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 
 from mercastat.jobs.modeling import explanations, features, lateness, ratings
 from mercastat.plans.marketplace import Marketplace
 from mercastat.sources.output import JobOutput
+from tests.jobs.runs import checks
 from tests.support import (
     ORDERS,
     PARCELS,
@@ -37,8 +39,9 @@ PARCEL_LINES = f"""
 """
 
 
-def test_splits(spark, data, tmp_path):
-    result = fetch(lateness.late_order_splits(spark, data.dir), "order_id")
+@checks(lateness.late_order_splits)
+def test_splits(spark, run, data, tmp_path):
+    result = run.rows("order_id")
     orders = data.sql(f"FROM {ORDERS} WHERE days + delay_days IS NOT NULL ORDER BY order_purchase_timestamp, order_id")
     by_time, n = orders[["order_id", "is_late"]].merge(result), len(orders)
     assert len(by_time) == len(result) == n
@@ -50,8 +53,9 @@ def test_splits(spark, data, tmp_path):
     assert fetch(lateness.late_order_splits(spark, reordered.dir), "order_id").equals(result)
 
 
-def test_classifier_evaluation(spark, data):
-    result = fetch(lateness.late_classifier_evaluation(spark, data.dir), "order_id")
+@checks(lateness.late_classifier_evaluation)
+def test_classifier_evaluation(run, data):
+    result = run.rows("order_id")
     orders = data.sql(f"{SHIPPED} WHERE days + delay_days IS NOT NULL ORDER BY order_id")
     assert result[["order_id", "is_late"]].equals(orders[["order_id", "is_late"]])
     assert_stratified(result.is_late, result.is_test, 0.3)
@@ -64,8 +68,9 @@ def test_classifier_evaluation(spark, data):
     assert auc(late, score) >= best_single_auc(late, inputs) - 0.08
 
 
-def test_cost_threshold(spark, data):
-    curve, orders = fetch(lateness.late_cost_threshold(spark, data.dir), "step"), data.sql(SHIPPED)
+@checks(lateness.late_cost_threshold)
+def test_cost_threshold(run, data):
+    curve, orders = run.rows("step"), data.sql(SHIPPED)
     late, punctual = curve.tp + curve.fn, curve.fp + curve.tn
     cost = (5 * curve.tp + 5 * curve.fp + 50 * curve.fn) / (late + punctual)
     close(curve[["n_orders", "n_late"]], [[len(orders), orders.is_late.sum()]] * 100)
@@ -78,6 +83,7 @@ def test_cost_threshold(spark, data):
     assert area >= best_single_auc(orders.is_late, orders[["price", "freight", "weight"]]) - 0.08
 
 
+@pytest.mark.parametrize("data", ["sample", "hostile"], indirect=True)
 def test_feature_model_is_saved_whole(spark, data, tmp_path):
     output = JobOutput(spark, str(tmp_path))
     result = fetch(features.late_feature_model(spark, data.dir, output), "rank")
@@ -90,8 +96,9 @@ def test_feature_model_is_saved_whole(spark, data, tmp_path):
     assert result.test_auc[0] >= best_single_auc(scored.is_late, scored[features.NUMERIC]) - 0.08
 
 
-def test_parameter_search(spark, data):
-    trials, orders = fetch(lateness.late_model_parameter_search(spark, data.dir), "trial"), data.sql(SHIPPED)
+@checks(lateness.late_model_parameter_search)
+def test_parameter_search(run, data):
+    trials, orders = run.rows("trial"), data.sql(SHIPPED)
     assert trials.trial.tolist() == list(range(1, 31))
     assert len(trials[list(lateness.SEARCH_SPACE)].drop_duplicates()) >= 15
     close(trials[["n_orders", "n_late"]], [[len(orders), orders.is_late.sum()]] * 30)
@@ -100,8 +107,9 @@ def test_parameter_search(spark, data):
     assert trials.cv_auc.max() >= best_single_auc(orders.is_late, orders[["price", "freight", "weight"]]) - 0.05
 
 
-def test_calibration(spark, data):
-    result = fetch(lateness.late_probability_calibration(spark, data.dir), "order_id")
+@checks(lateness.late_probability_calibration)
+def test_calibration(run, data):
+    result = run.rows("order_id")
     orders = data.sql(f"""
         SELECT order_id, is_late, arg_min(seller_state != customer_state, order_item_id) AS is_cross_state
         FROM {ORDERS} NATURAL JOIN shop_customers NATURAL JOIN order_items NATURAL JOIN sellers NATURAL JOIN products
@@ -117,8 +125,9 @@ def test_calibration(spark, data):
     assert result.calibrated_brier[0] <= test.is_late.var(ddof=0) + 0.002
 
 
-def test_nested_validation(spark, data):
-    result = fetch(ratings.five_star_nested_cv(spark, data.dir), "fold").set_index("method")
+@checks(ratings.five_star_nested_cv)
+def test_nested_validation(run, data):
+    result = run.rows("fold").set_index("method")
     five_star = data.sql(f"{RATED} WHERE days > 0 AND days < 60").review_score == 5
     settings = result[["trees", "max_depth", "min_split"]]
     assert result.fold.loc["nested"].tolist() == [1, 2, 3, 4, 5] and np.ptp(result.n_test) <= 1
@@ -129,9 +138,10 @@ def test_nested_validation(spark, data):
     assert accuracy.tuned >= accuracy.standard and accuracy.nested >= max(five_star.mean(), 1 - five_star.mean()) - 0.02
 
 
-def test_stacking(spark, sample):
-    result = fetch(ratings.five_star_stacking(spark, sample.dir), "order_id")
-    orders = sample.sql(f"{RATED} WHERE days > 0 AND days < 60 AND price < 1000 ORDER BY order_id")
+@checks(ratings.five_star_stacking, on=["sample"])
+def test_stacking(run, data):
+    result = run.rows("order_id")
+    orders = data.sql(f"{RATED} WHERE days > 0 AND days < 60 AND price < 1000 ORDER BY order_id")
     assert result.order_id.equals(orders.order_id) and result.is_five_star.equals(orders.review_score == 5)
     assert_stratified(result.is_five_star, result.is_test, 0.3)
     log_odds, design = np.log(result.stack_score / (1 - result.stack_score)), with_constant(result.iloc[:, 3:5])
@@ -141,8 +151,9 @@ def test_stacking(spark, sample):
     assert all(auc(test.is_five_star, score) >= bar for _, score in test.iloc[:, 3:].items())
 
 
-def test_synthetic_escalations_lie_between_near_neighbors(spark, data):
-    result, columns = fetch(ratings.escalation_rebalancing(spark, data.dir), "example"), ratings.ESCALATION_FEATURES
+@checks(ratings.escalation_rebalancing)
+def test_synthetic_escalations_lie_between_near_neighbors(run, data):
+    result, columns = run.rows("example"), ratings.ESCALATION_FEATURES
     orders = data.sql(f"{RATED} WHERE delay_days IS NOT NULL")
     real = orders[orders.review_score == 1].set_index("order_id")[columns]
     source, neighbor = real.loc[result.source_order_id].to_numpy(), real.loc[result.neighbor_order_id].to_numpy()
@@ -156,8 +167,9 @@ def test_synthetic_escalations_lie_between_near_neighbors(spark, data):
     assert result.source_order_id.nunique() > 0.95 * len(real)
 
 
-def test_imbalance_remedies(spark, data):
-    result = fetch(ratings.escalation_imbalance_comparison(spark, data.dir)).set_index("strategy")
+@checks(ratings.escalation_imbalance_comparison)
+def test_imbalance_remedies(run, data):
+    result = run.rows().set_index("strategy")
     rare = data.sql(f"{RATED} WHERE delay_days IS NOT NULL").review_score == 1
     positives, negatives = rare.sum() - (result.tp + result.fn).iloc[0], (~rare).sum() - (result.fp + result.tn).iloc[0]
     close([positives, negatives], [0.7 * rare.sum(), 0.7 * (~rare).sum()], atol=1)
@@ -167,9 +179,10 @@ def test_imbalance_remedies(spark, data):
     assert (result.recall >= result.recall.baseline).all()
 
 
-def test_shapley_values_add_up(spark, sample):
-    result = fetch(explanations.installment_shapley_values(spark, sample.dir), "order_id")
-    orders = sample.sql(PAID_BY_CARD)
+@checks(explanations.installment_shapley_values, on=["sample"])
+def test_shapley_values_add_up(run, data):
+    result = run.rows("order_id")
+    orders = data.sql(PAID_BY_CARD)
     assert result.order_id.equals(orders.order_id) and result.is_installment.equals(orders.label)
     assert_stratified(result.is_installment, result.is_test, 0.2)
     test, train = result[result.is_test], result[~result.is_test]
@@ -191,8 +204,9 @@ def test_model_explanation_gives_a_constant_feature_nothing(spark, sample, tmp_p
     assert result.mean_abs_shapley.idxmax() in ("payment", "price") and result.permutation_importance.max() > 0
 
 
-def test_surrogate_rules_partition_the_lines(spark, data):
-    rules, lines = fetch(explanations.freight_surrogate_tree(spark, data.dir), "leaf"), data.sql(PARCEL_LINES)
+@checks(explanations.freight_surrogate_tree)
+def test_surrogate_rules_partition_the_lines(run, data):
+    rules, lines = run.rows("leaf"), data.sql(PARCEL_LINES)
     assert rules.leaf.tolist() == list(range(1, len(rules) + 1)) and 4 <= len(rules) <= 8
     assert rules.n_lines.sum() == rules.n_total[0] == len(lines) and 0.6 < rules.fidelity[0] <= 1
     for _, rule in rules.iterrows():
@@ -203,8 +217,9 @@ def test_surrogate_rules_partition_the_lines(spark, data):
         assert len(members) < 200 or abs(rule.prediction / members.freight_value.mean() - 1) <= 0.15
 
 
-def test_partial_dependence_follows_the_data(spark, data):
-    grid = fetch(explanations.freight_partial_dependence(spark, data.dir), "weight_step", "volume_step")
+@checks(explanations.freight_partial_dependence)
+def test_partial_dependence_follows_the_data(run, data):
+    grid = run.rows("weight_step", "volume_step")
     lines = data.sql(PARCEL_LINES)
     weights, volumes = (np.linspace(*lines[name].quantile([0.05, 0.95]), 30) for name in ("weight", "volume"))
     close(grid[["n_lines", "weight_kg", "volume_liters"]], [[len(lines), w, v] for w in weights for v in volumes])

@@ -7,6 +7,7 @@ from mercastat.jobs.monitoring import streams
 from mercastat.jobs.monitoring.charts import accuracy_ewma_chart
 from mercastat.jobs.monitoring.scores import score_isotonic_map
 from mercastat.sources.output import JobOutput
+from tests.jobs.runs import checks
 from tests.support import assert_same_rows, close, fetch
 
 STREAMS = {
@@ -27,7 +28,8 @@ class FailingOutput(JobOutput):
             raise RuntimeError("simulated crash")
 
 
-def test_isotonic_map_against_pooling_one_by_one(spark, data):
+@checks(score_isotonic_map)
+def test_isotonic_map_against_pooling_one_by_one(run, data):
     scores = data.sql("""
         SELECT model_score, count(*), count(*) FILTER (is_fraud = 1) FROM (SELECT DISTINCT * FROM card_transactions)
         WHERE model_score IS NOT NULL AND is_fraud IN (0, 1) GROUP BY ALL ORDER BY ALL
@@ -40,7 +42,7 @@ def test_isotonic_map_against_pooling_one_by_one(spark, data):
             n, frauds = n + earlier_n, frauds + earlier_frauds
         steps.append((low, score, n, frauds))
     expected = [(number, *step, step[3] / step[2]) for number, step in enumerate(steps, start=1)]
-    close(fetch(score_isotonic_map(spark, data.dir), "step"), expected)
+    close(run.rows("step"), expected)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)

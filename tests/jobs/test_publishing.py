@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercastat import cli, session
-from mercastat.jobs import RESULT, all_jobs, run_job
+from mercastat.jobs import RESULT, all_jobs
 from mercastat.operators.frames import collect_bounded
 from mercastat.sources.output import JobOutput
+from tests.jobs.runs import checks
 
-TABLE_JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in inspect.signature(job).parameters}
-REPORTING_JOBS = [name for name, job in TABLE_JOBS.items() if re.search(r"Also\s+publishes", job.__doc__)]
+PROMISE = re.compile(r"Also\s+publishes(.*)", re.DOTALL)
+TABLE_JOBS = [job for job in all_jobs().values() if "data_dir" in inspect.signature(job).parameters]
 
 # The sample has too few orders for any holiday to move demand by fifty.
 MAY_BE_EMPTY = {"strong_holidays"}
@@ -27,24 +28,21 @@ def assert_finite(table: pa.Table) -> None:
         assert not pa.types.is_floating(column.type) or pc.all(pc.is_finite(column), min_count=0).as_py()
 
 
-@pytest.mark.parametrize("name", REPORTING_JOBS)
-def test_job_publishes_the_tables_it_promises(spark, sample, tmp_path, name):
-    output = run_job(TABLE_JOBS[name], spark, sample.dir, str(tmp_path))
-    promised = re.findall(r"``([a-z_0-9]+)``", re.split(r"Also\s+publishes", TABLE_JOBS[name].__doc__)[1])
-    published = {path.name for path in Path(output.folder).glob("[a-z]*")}
+@checks(*(job for job in TABLE_JOBS if PROMISE.search(job.__doc__)), on=["sample"])
+def test_job_publishes_the_tables_it_promises(run, job):
+    promised = re.findall(r"``([a-z_0-9]+)``", PROMISE.search(job.__doc__).group(1))
+    published = {path.name for path in Path(run.output.folder).glob("[a-z]*")}
     assert published >= {RESULT, *promised}
-    for table_name in published - {"model"}:
-        table = pq.read_table(output.path(table_name))
-        assert len(table) > 0 or table_name in MAY_BE_EMPTY, table_name
+    for name in published - {"model"}:
+        table = pq.read_table(run.output.path(name))
+        assert len(table) > 0 or name in MAY_BE_EMPTY, name
         assert_finite(table)
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_job_gives_nulls_rather_than_errors_where_nothing_varies(spark, empty, uniform, name):
-    results = [TABLE_JOBS[name](spark, data.dir) for data in (empty, uniform)]
-    assert results[0].dtypes == results[1].dtypes
-    for result in results:
-        assert_finite(result.toArrow())
+@checks(*TABLE_JOBS, on=["empty", "uniform"])
+def test_job_gives_nulls_rather_than_errors_where_nothing_varies(run):
+    assert not any(pa.types.is_null(field.type) for field in run.table.schema)
+    assert_finite(run.table)
 
 
 def test_a_new_run_replaces_the_table_and_a_failed_one_does_not(spark, tmp_path):

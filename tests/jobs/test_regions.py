@@ -1,11 +1,13 @@
 """Private state means."""
 
 from mercastat.jobs.regions.states import private_state_spend
+from tests.jobs.runs import checks
 from tests.support import VALUES, assert_same_rows, fetch
 
 
-def test_private_means_carry_fresh_noise_of_the_right_scale(spark, data):
-    result = fetch(private_state_spend(spark, data.dir), "customer_state")
+@checks(private_state_spend)
+def test_private_means_carry_fresh_noise_of_the_right_scale(spark, run, data):
+    result = run.rows("customer_state")
     expected = data.sql(f"""
         SELECT customer_state, count(*) AS n_orders, avg(least(greatest(amount, 0), 1000)) AS true_mean,
                1000 / n_orders AS sensitivity, sensitivity / 0.5 AS noise_scale

@@ -13,6 +13,7 @@ from mercastat.jobs.regression.prices import (
     spend_quantile_regression,
 )
 from mercastat.jobs.regression.reviews import category_mixed_model, review_delay_clustered_errors, review_driver_effects
+from tests.jobs.runs import checks
 from tests.support import (
     KNOWN_PARCELS,
     ORDERS,
@@ -38,7 +39,8 @@ LINES = f"""
 """
 
 
-def test_price_regression_and_influence(spark, data):
+@checks(price_regression)
+def test_price_regression_and_influence(spark, run, data):
     features = ["weight", "volume", "photos"]
     lines = data.sql(LINES).dropna(subset=features)
     design, n = with_constant(lines[features]), len(lines)
@@ -47,7 +49,7 @@ def test_price_regression_and_influence(spark, data):
     noise = residual @ residual / (n - 4)
     errors = np.sqrt(noise * (np.linalg.pinv(design) ** 2).sum(axis=1))
 
-    terms = fetch(price_regression(spark, data.dir)).set_index("term").loc[["intercept", *features]]
+    terms = run.rows().set_index("term").loc[["intercept", *features]]
     close(terms[["coefficient", "std_error", "t_stat"]].T, [beta, errors, beta / errors])
     close(terms.p_value, [t_tail(t, n - 4) for t in beta / errors], 1e-6, 1e-290)
     close(terms.vif, [np.nan, *np.diag(np.linalg.inv(lines[features].corr()))])
@@ -58,8 +60,9 @@ def test_price_regression_and_influence(spark, data):
     close(rows.iloc[:, 2:].T, [design @ beta, residual, hat, cooks, cooks > 4 / n], atol=1e-8)
 
 
-def test_ridge_and_lasso_come_close_to_the_best_linear_fit(spark, data):
-    result = fetch(price_ridge_lasso(spark, data.dir))
+@checks(price_ridge_lasso)
+def test_ridge_and_lasso_come_close_to_the_best_linear_fit(run, data):
+    result = run.rows()
     complete = data.sql(LINES).drop(columns="photos").dropna()
     lines = pd.get_dummies(complete, prefix_sep="=", drop_first=True, dtype=float)
     features = lines.drop(columns="price")
@@ -72,8 +75,9 @@ def test_ridge_and_lasso_come_close_to_the_best_linear_fit(spark, data):
         assert (residual**2).mean() - best.var(ddof=0) < 0.03 * lines.price.var(ddof=0)
 
 
-def test_quantile_lines_reach_the_least_loss(spark, data):
-    result = fetch(spend_quantile_regression(spark, data.dir), "quantile_percent")
+@checks(spend_quantile_regression)
+def test_quantile_lines_reach_the_least_loss(run, data):
+    result = run.rows("quantile_percent")
     orders = data.sql(f"SELECT amount, freight FROM {VALUES} JOIN {PARCELS} USING (order_id)")
     y, x = orders[(orders < orders.quantile(0.95)).all(axis=1) & (orders.freight > 0)].to_numpy().T
 
@@ -94,7 +98,8 @@ def test_quantile_lines_reach_the_least_loss(spark, data):
         assert row.slope - 3 < row.slope_low < row.slope < row.slope_high < row.slope + 3
 
 
-def test_logistic_odds(spark, data):
+@checks(installment_logit_odds)
+def test_logistic_odds(run, data):
     orders = data.sql(f"""
         SELECT payment, freight, weight / 1000 AS weight_kg, label FROM {KNOWN_PARCELS} JOIN (
             SELECT order_id, round(sum(payment_value), 2) AS payment, bool_or(payment_installments > 1) AS label
@@ -103,12 +108,13 @@ def test_logistic_odds(spark, data):
     """).dropna()
     beta, covariance = logistic(with_constant(orders.iloc[:, :3]), orders.label)
     errors = np.sqrt(np.diag(covariance))
-    result = fetch(installment_logit_odds(spark, data.dir)).set_index("term").loc[["intercept", *orders.columns[:3]]]
+    result = run.rows().set_index("term").loc[["intercept", *orders.columns[:3]]]
     close(result.T, [[len(orders)] * 4, beta, errors, *np.exp([beta, beta - Z95 * errors, beta + Z95 * errors])])
 
 
-def test_count_models_solve_their_score_equations(spark, data):
-    result = fetch(item_count_glm(spark, data.dir)).set_index(["family", "term"])
+@checks(item_count_glm)
+def test_count_models_solve_their_score_equations(run, data):
+    result = run.rows().set_index(["family", "term"])
     orders = data.sql(f"FROM {PARCELS} WHERE price < 1000 AND item_count < 15")
     design, y = with_constant(orders[["price", "freight"]]), orders.item_count
     close(result.iloc[:, 2:], [[len(y), y.mean(), y.var(), y.var() > y.mean()]] * 6)
@@ -123,7 +129,8 @@ def test_count_models_solve_their_score_equations(spark, data):
         close(terms.aic, 6 - 2 * log_likelihood.sum())
 
 
-def test_clustered_errors(spark, data):
+@checks(review_delay_clustered_errors)
+def test_clustered_errors(run, data):
     orders = data.sql(f"""
         FROM {ORDERS} NATURAL JOIN {SCORES} NATURAL JOIN shop_customers WHERE days > 0 AND days <= 60
     """)
@@ -133,14 +140,15 @@ def test_clustered_errors(spark, data):
     scores = pd.DataFrame(design * residual[:, None]).groupby(orders.customer_state).sum().to_numpy()
     naive = math.sqrt(residual @ residual / (n - 2) * bread[1, 1])
     clustered = math.sqrt((bread @ scores.T @ scores @ bread)[1, 1] * states / (states - 1) * (n - 1) / (n - 2))
-    row = fetch(review_delay_clustered_errors(spark, data.dir)).iloc[0]
+    row = run.rows().iloc[0]
     close(row.iloc[:6], [n, states, *beta, naive, clustered])
     close(t_tail(row.naive_margin / naive, n - 2), 0.05)
     close([row.clustered_margin, row.margin_ratio], [Z95 * clustered, Z95 * clustered / row.naive_margin])
 
 
-def test_mixed_model_is_a_fixed_point_of_hendersons_equations(spark, data):
-    result = fetch(category_mixed_model(spark, data.dir), "category")
+@checks(category_mixed_model)
+def test_mixed_model_is_a_fixed_point_of_hendersons_equations(run, data):
+    result = run.rows("category")
     rows = data.sql(f"""
         SELECT product_category_name_english AS category, product_description_lenght / 100 AS x, review_score AS y
         FROM {PARCELS} JOIN {SCORES} USING (order_id) JOIN products USING (product_id)
@@ -159,8 +167,9 @@ def test_mixed_model_is_a_fixed_point_of_hendersons_equations(spark, data):
     close(fit.ols_slope, np.polyfit(rows.x, rows.y, 1)[0])
 
 
-def test_causes_of_review_scores(spark, data):
-    result = fetch(review_driver_effects(spark, data.dir), "driver")
+@checks(review_driver_effects)
+def test_causes_of_review_scores(run, data):
+    result = run.rows("driver")
     orders = data.sql(f"""
         FROM {ORDERS} JOIN {SCORES} USING (order_id) JOIN {PARCELS} USING (order_id) WHERE days > 0 AND days < 60
     """)

@@ -1,14 +1,10 @@
 """Jobs against the SQL that states their result."""
 
-import pytest
-
 from mercastat.jobs import all_jobs, sql_definition
-from tests.support import assert_same_rows, fetch
-
-DEFINED = {name: job for name, job in all_jobs().items() if sql_definition(job)}
+from tests.jobs.runs import checks
+from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_sql(spark, data, name):
-    job = DEFINED[name]
-    assert_same_rows(fetch(job(spark, data.dir)), data.sql(sql_definition(job)))
+@checks(*filter(sql_definition, all_jobs().values()))
+def test_job_matches_its_sql(run, job, data):
+    assert_same_rows(run.rows(), data.sql(sql_definition(job)))
