@@ -11,7 +11,7 @@ from mercastat.operators.frames import summarize
 from mercastat.operators.images import embed_images, read_network
 from mercastat.operators.neighbors import most_similar
 from mercastat.operators.quantiles import with_quantile_class
-from mercastat.plans.marketplace import Marketplace
+from mercastat.plans.marketplace import Marketplace, with_volume
 from mercastat.session import materialize
 from mercastat.sources.tables import PHOTO_SCHEMA, read_table
 
@@ -28,7 +28,8 @@ def product_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, category = Marketplace(spark, data_dir), "product_category_name"
     numeric = ["price", "freight_value", "product_weight_g", "volume_cm3"]
     means = {name: F.round(F.try_divide(money_sum(name), F.count(name)), 6) for name in ("price", "freight_value")}
-    products = summarize(shop.table("order_items"), ["product_id"], **means).join(shop.products(), "product_id")
+    sold = summarize(shop.table("order_items"), ["product_id"], **means)
+    products = with_volume(shop.table("products")).join(sold, "product_id")
     products = products.where("price < 2000 AND product_weight_g < 30000").select("product_id", category, *numeric)
     products = with_quantile_class(materialize(products.dropna()), "price", ["low", "mid", "high"], "price_class")
     placed = with_table_components(products, numeric, category)

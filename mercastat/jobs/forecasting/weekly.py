@@ -1,6 +1,6 @@
 """Weekly demand, in total, per state and per category. A week is named by its Sunday."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercastat.functions.dates import week_end, within_days
@@ -29,9 +29,9 @@ def _weekly_orders(shop: Marketplace, start: str, end: str, ahead: int = 0) -> D
     return fill_calendar(counts, WEEK, "week", ahead=ahead)
 
 
-def _weekly_panel(purchases: DataFrame, key: str, name: str) -> DataFrame:
+def _weekly_panel(purchases: DataFrame, key: str, **totals: Column) -> DataFrame:
     rows = purchases.where(within_days("purchased_at", *PANEL_DAYS)).dropna(subset=key)
-    counts = summarize(rows, [key, week_end("purchased_at").alias(WEEK)], **{name: F.count("*")})
+    counts = summarize(rows, [key, week_end("purchased_at").alias(WEEK)], **totals)
     return fill_calendar(counts, WEEK, "week", [key], PANEL_WEEKS)
 
 
@@ -63,7 +63,7 @@ def weekly_orders_arima(spark: SparkSession, data_dir: str, output: JobOutput |
 @job
 def state_weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each state's weekly orders into trend, four-week pattern and remainder."""
-    weeks = _weekly_panel(Marketplace(spark, data_dir).customer_orders(), STATE, "n_orders")
+    weeks = _weekly_panel(Marketplace(spark, data_dir).customer_orders(), STATE, n_orders=F.count("*"))
     in_order, _ = series_windows(WEEK, [STATE])
     changes = weeks.withColumn("change", F.col("n_orders") - F.lag("n_orders").over(in_order))
     return with_decomposition(changes, WEEK, "n_orders", cycle=4, by=[STATE])
@@ -72,7 +72,7 @@ def state_weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def state_stationarity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each state's weekly orders, and their changes, for a unit root, to see whether a model must difference."""
-    weeks = _weekly_panel(Marketplace(spark, data_dir).customer_orders(), STATE, "n_orders")
+    weeks = _weekly_panel(Marketplace(spark, data_dir).customer_orders(), STATE, n_orders=F.count("*"))
     return unit_root_tests(weeks, WEEK, "n_orders", [STATE]).drop("p_value")
 
 
@@ -80,7 +80,8 @@ def state_stationarity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each category's last eight weeks of lines from the weeks before, and compare with "no change"."""
     shop = Marketplace(spark, data_dir)
-    weeks = _weekly_panel(shop.product_lines().join(shop.orders(), "order_id"), CATEGORY, "actual")
+    lines = summarize(shop.product_lines(), ["order_id", CATEGORY], n_lines=F.count("*"))
+    weeks = _weekly_panel(lines.join(shop.orders(), "order_id"), CATEGORY, actual=F.sum("n_lines"))
     _, whole = series_windows(WEEK, [CATEGORY])
     last_known = F.last(F.when(~F.col("is_test"), F.col("actual")), ignorenulls=True).over(whole)
     weeks = with_recent_flag(weeks, WEEK, HORIZON, "is_test", [CATEGORY]).withColumn("naive", last_known)

@@ -25,7 +25,7 @@ from mercastat.operators.frames import attach, small_table, summarize
 from mercastat.operators.imbalance import balanced_weight
 from mercastat.operators.sampling import with_holdout, with_time_folds
 from mercastat.operators.trees import SEED, train_forest
-from mercastat.plans.marketplace import Marketplace, of_first_line, parcel_aggregates
+from mercastat.plans.marketplace import LINE_KEY, Marketplace, of_first_line, parcel_aggregates
 from mercastat.session import materialize
 from mercastat.sources.output import JobOutput
 
@@ -154,7 +154,7 @@ def late_probability_calibration(spark: SparkSession, data_dir: str, output: Job
     Also publishes both scores' ``reliability`` curves and ``histograms`` on the test orders.
     """
     shop, features = Marketplace(spark, data_dir), ["is_cross_state", "weight", "volume"]
-    lines = shop.product_lines().join(shop.table("sellers"), "seller_id")
+    lines = shop.look_up(shop.product_lines(), "sellers", LINE_KEY)
     parcels = lines.groupBy(KEY).agg(of_first_line("seller_state"), *parcel_aggregates())
     shipped = shop.customer_orders().dropna(subset="delay_days").join(parcels, KEY)
     orders = _split(shipped.withColumn("is_cross_state", F.expr("customer_state != seller_state")), features, folds=3)

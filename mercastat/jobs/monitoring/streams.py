@@ -15,6 +15,7 @@ from mercastat.operators.frames import summarize
 from mercastat.operators.monitoring import ewma_chart
 from mercastat.operators.multiple_testing import ALPHA
 from mercastat.plans.logs import BASELINE_END, daily_accuracy, daily_arm_counts
+from mercastat.plans.marketplace import Marketplace
 from mercastat.sources.output import JobOutput
 from mercastat.sources.tables import read_table, stream_table
 from mercastat.streaming.drift import watch_drift
@@ -39,8 +40,8 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, output: JobOutput |
 def stream_cancellation_cusum(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
     """Keep a cumulative-sum chart of cancellations, with its alarms, up to date for every state."""
     output, by = output or JobOutput.scratch(spark), ["customer_state"]
-    customers = read_table(spark, data_dir, "shop_customers")
-    counts = daily_cancellations(stream_table(spark, data_dir, "shop_orders").join(customers, "customer_id"), by)
+    orders = stream_table(spark, data_dir, "shop_orders")
+    counts = daily_cancellations(Marketplace(spark, data_dir).look_up(orders, "shop_customers", ["order_id"]), by)
     writer = keep_current(counts, output, lambda days: cancellation_chart(days, by).drop("is_change_point"))
     return catch_up(writer, output)
 

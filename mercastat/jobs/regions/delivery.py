@@ -76,7 +76,7 @@ def _order_distances(shop: Marketplace) -> DataFrame:
     prefixes = shop.table("geolocation").groupBy("geolocation_zip_code_prefix")
     centers = materialize(prefixes.avg("geolocation_lat", "geolocation_lng"))
     orders = shop.customer_orders().dropna(subset="delivered_at").join(shop.line_totals(), "order_id")
-    orders = orders.join(shop.table("sellers"), "seller_id")
+    orders = shop.look_up(orders, "sellers", ["order_id"])
     for side in ("seller", "customer"):
         prefix = f"{side}_zip_code_prefix"
         orders = orders.join(centers.toDF(prefix, f"{side}_lat", f"{side}_lng"), prefix)

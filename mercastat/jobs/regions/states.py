@@ -8,7 +8,7 @@ from mercastat.jobs import job
 from mercastat.operators.frames import summarize
 from mercastat.operators.graph import degree_centrality, flow_edges, subgraph
 from mercastat.operators.privacy import privacy_error_curve, private_means
-from mercastat.plans.marketplace import Marketplace
+from mercastat.plans.marketplace import LINE_KEY, Marketplace
 from mercastat.session import materialize
 from mercastat.sources.output import JobOutput
 
@@ -24,8 +24,9 @@ def state_flow_centrality(spark: SparkSession, data_dir: str, output: JobOutput
     Also publishes those routes as weighted ``edges``.
     """
     shop = Marketplace(spark, data_dir)
-    lines = shop.table("order_items").join(shop.table("sellers"), "seller_id").join(shop.customer_orders(), "order_id")
-    flows = materialize(flow_edges(lines, "seller_state", STATE))
+    lines = shop.look_up(shop.table("order_items"), "sellers", LINE_KEY)
+    parcels = summarize(lines, ["order_id", "seller_state"], n_lines=F.count("*"))
+    flows = materialize(flow_edges(parcels.join(shop.customer_orders(), "order_id"), "seller_state", STATE, "n_lines"))
     received = summarize(flows, [F.col("target").alias("node")], n_received=F.sum("weight"))
     hubs = materialize(received.orderBy(F.desc("n_received"), "node").limit(10))
     edges = subgraph(flows.where("weight > 100"), hubs)

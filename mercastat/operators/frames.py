@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mercastat.functions.arithmetic import constant_array
-from mercastat.session import materialize
 
 MAX_SUMMARY_ROWS = 100_000
 
@@ -26,15 +25,6 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFra
     return df.join(summary.withColumnsRenamed(aliases), same_group, "left").drop(*aliases.values())
 
 
-def look_up(df: DataFrame, aggregate: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, many of which may share a key, to an aggregate of any size that has one row per key.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An aggregate on the join key
-    does not, unless it is materialized first.
-    """
-    return df.join(materialize(aggregate), list(on), how)
-
-
 def summarize(df: DataFrame, by: Sequence[str | Column] = (), /, **aggregates: Column) -> DataFrame:
     """``groupBy(*by).agg(...)`` with each aggregate named by its keyword."""
     return df.groupBy(*by).agg(*named(aggregates))

@@ -7,9 +7,9 @@ from mercastat.functions.arithmetic import sum_or_zero
 from mercastat.operators.frames import attach, summarize
 
 
-def flow_edges(df: DataFrame, source: str, target: str) -> DataFrame:
-    """One edge per pair of places, weighted by its number of rows."""
-    return summarize(df, [F.col(source).alias("source"), F.col(target).alias("target")], weight=F.count("*"))
+def flow_edges(df: DataFrame, source: str, target: str, amount: str) -> DataFrame:
+    """One edge per pair of places, weighted by the total amount that flows between them."""
+    return summarize(df, [F.col(source).alias("source"), F.col(target).alias("target")], weight=F.sum(amount))
 
 
 def subgraph(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from mercastat.functions.arithmetic import each_integer
 from mercastat.functions.randomness import random_key, uniform
 from mercastat.functions.vectors import vector_length
 from mercastat.operators.cells import BoxCells, Cells, CentroidCells, squared_distances
-from mercastat.operators.frames import as_lists, as_matrix, look_up, summarize
+from mercastat.operators.frames import as_lists, as_matrix, summarize
+from mercastat.operators.joins import join_aggregate
 from mercastat.operators.ordering import running_totals
 from mercastat.session import materialize
 
@@ -59,7 +60,7 @@ def nearest_neighbors(
 
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
     answers = summarize(at_home.union(away), _SITE, neighbors=best)
-    return look_up(_with_site(queries), answers, _SITE, "left").drop(*_SITE)
+    return join_aggregate(_with_site(queries), answers, _SITE, "left").drop(*_SITE)
 
 
 def _with_site(df: DataFrame) -> DataFrame:
@@ -194,5 +195,5 @@ def nearest_value_join(left: DataFrame, right: DataFrame, on: str, key: str) ->
     def preference(offer: Column) -> Column:
         return F.struct(F.abs(offer[on] - F.col("seeker")[on]), offer[key], offer.alias("offer"))
 
-    matched = look_up(placed.where("slot = 0").selectExpr("seeker", "slot_cum AS gap"), around, ["gap"])
+    matched = join_aggregate(placed.where("slot = 0").selectExpr("seeker", "slot_cum AS gap"), around, ["gap"])
     return matched.select("seeker.*", F.array_min(F.transform("offers", preference))["offer"].alias("match"))

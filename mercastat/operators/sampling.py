@@ -10,7 +10,7 @@ from mercastat.functions.randomness import random_key
 from mercastat.operators.ordering import with_positions
 
 # Up to this size a sample is a top-k; larger ones are numbered in parallel.
-_SMALL_SAMPLE = 100_000
+_SMALL_SAMPLE = 10_000
 
 
 def shuffled(
@@ -21,7 +21,14 @@ def shuffled(
 
 
 def sample_rows(df: DataFrame, keys: Sequence[str], size: int, seed: str = "sample") -> DataFrame:
-    """Exactly ``size`` rows drawn without replacement, or all rows if there are fewer."""
+    """Exactly ``size`` rows drawn without replacement, or all rows if there are fewer.
+
+    They are the rows with the lowest random keys. Only about twice as many are sorted; the chance that so wide a cut
+    leaves too few is below 1e-40.
+    """
+    share = (2 * size + 200) / max(df.count(), 1)
+    if share < 1:
+        df = df.where(random_key(seed, *keys) < int((2 * share - 1) * 2**63))
     if size <= _SMALL_SAMPLE:
         return df.orderBy(random_key(seed, *keys), *keys).limit(size)
     rows, _ = shuffled(df, keys, seed, name="_position")

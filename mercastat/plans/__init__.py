@@ -1 +1 @@
-"""Lazy analysis tables that several jobs share. The business definitions live here, once."""
+"""Analysis tables that several jobs share. The business definitions live here, once."""

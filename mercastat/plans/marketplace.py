@@ -1,5 +1,6 @@
 """Orders, lines, payments and reviews, shaped for analysis."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import money_sum, sum_or_zero
 from mercastat.functions.dates import days_between
-from mercastat.sources.tables import read_table
+from mercastat.operators.joins import hot_keys, salted_join
+from mercastat.sources.tables import read_table, some_files, stored_bytes
 
 LINE_KEY = ["order_id", "order_item_id"]
 PERSON = "customer_unique_id"
@@ -15,6 +17,16 @@ PERSON = "customer_unique_id"
 # The first and last day of the months that the data covers in full.
 STEADY_DAYS = ("2017-01-01", "2018-08-31")
 
+# The tables that other rows refer to: the key of each, and the table that shows which of its keys are in demand.
+_LOOKUPS = {
+    "shop_customers": ("customer_id", "shop_orders"),
+    "products": ("product_id", "order_items"),
+    "sellers": ("seller_id", "order_items"),
+    "category_translation": ("product_category_name", "products"),
+}
+_BROADCAST_BYTES = 10 << 20
+_SAMPLED_BYTES = 8 << 30
+
 
 @dataclass(frozen=True)
 class Marketplace:
@@ -31,6 +43,17 @@ class Marketplace:
         """A table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
+    def look_up(self, rows: DataFrame, name: str, row_key: Sequence[str], how: str = "inner") -> DataFrame:
+        """Add to rows, told apart by ``row_key``, the columns of the customer, product, seller or category they name.
+
+        A small table is broadcast. Beyond that size the join is shuffled, with bestsellers and the like salted.
+        """
+        lookup, (key, referring_table) = self.table(name), _LOOKUPS[name]
+        if stored_bytes(lookup) <= _BROADCAST_BYTES:
+            return rows.join(F.broadcast(lookup), key, how)
+        sample = some_files(self.table(referring_table), _SAMPLED_BYTES).select(key).sample(0.01, seed=0)
+        return salted_join(rows, lookup, key, hot_keys(sample, key), row_key, how)
+
     def orders(self) -> DataFrame:
         """One row per order, with its three times and the fractional days between them.
 
@@ -52,7 +75,7 @@ class Marketplace:
 
     def customer_orders(self) -> DataFrame:
         """The orders of known customers, with the person, postal prefix and state."""
-        return self.orders().join(self.table("shop_customers"), "customer_id")
+        return self.look_up(self.orders(), "shop_customers", ["order_id"])
 
     def order_values(self) -> DataFrame:
         """``value``, the sum paid, of every order that has payments."""
@@ -74,14 +97,9 @@ class Marketplace:
         score = F.min_by("review_score", "review_id").alias("review_score")
         return self.table("order_reviews").groupBy("order_id").agg(score)
 
-    def products(self) -> DataFrame:
-        """The products, with ``volume_cm3``."""
-        volume = F.expr("product_length_cm * product_height_cm * product_width_cm")
-        return self.table("products").withColumn("volume_cm3", volume)
-
     def product_lines(self, how: str = "inner") -> DataFrame:
-        """Order lines with their product. With ``how="left"``, lines of unknown products stay."""
-        return self.table("order_items").join(self.products(), "product_id", how)
+        """Order lines with their product and its volume. With ``how="left"``, lines of unknown products stay."""
+        return with_volume(self.look_up(self.table("order_items"), "products", ["_metadata.row_index"], how))
 
     def line_totals(self) -> DataFrame:
         """Per order with lines: ``price``, ``freight``, ``item_count``, and the first line's seller and product."""
@@ -93,13 +111,14 @@ class Marketplace:
 
     def category_reviews(self) -> DataFrame:
         """Reviewed orders with the product of their first line and its English ``category``."""
-        return (
-            self.line_totals()
-            .join(self.review_scores(), "order_id")
-            .join(self.table("products"), "product_id")
-            .join(self.table("category_translation"), "product_category_name")
-            .withColumnRenamed("product_category_name_english", "category")
-        )
+        reviewed = self.look_up(self.line_totals().join(self.review_scores(), "order_id"), "products", ["order_id"])
+        named = self.look_up(reviewed, "category_translation", ["order_id"])
+        return named.withColumnRenamed("product_category_name_english", "category")
+
+
+def with_volume(products: DataFrame) -> DataFrame:
+    """Add ``volume_cm3`` to rows that hold a product's measures."""
+    return products.withColumn("volume_cm3", F.expr("product_length_cm * product_height_cm * product_width_cm"))
 
 
 def of_first_line(column: str) -> Column:
