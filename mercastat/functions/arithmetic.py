@@ -65,5 +65,6 @@ def each_integer(first: Column | int, last: Column | int) -> Column:
 
 def grid_point(step: ColumnOrName, points: int, low: Column | float | None, high: Column | float | None) -> Column:
     """Point number ``step``, counted from 0, of ``points`` evenly spaced ones from ``low`` to ``high``."""
-    low, high = F.lit(low).cast("double"), F.lit(high).cast("double")
+    low = F.lit(low).cast("double")
+    high = F.lit(high).cast("double")
     return F.when(as_column(step) == points - 1, high).otherwise(low + (high - low) * as_column(step) / (points - 1))

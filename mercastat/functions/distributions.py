@@ -88,7 +88,8 @@ def t_critical(dof: ColumnOrName, confidence: float = 0.95) -> Column:
 
 def f_p_value(f: ColumnOrName, dof_between: ColumnOrName, dof_within: ColumnOrName) -> Column:
     """The upper tail of the F distribution."""
-    between, within = as_column(dof_between), as_column(dof_within)
+    between = as_column(dof_between)
+    within = as_column(dof_within)
     share = F.try_divide(within, within + between * as_column(f))
     return _p_value(_special("Beta", "regularizedBeta", share, within / 2, between / 2))
 
@@ -110,7 +111,8 @@ def kolmogorov_p_value(scaled_gap: ColumnOrName) -> Column:
 
 def gamma_quantile(probability: ColumnOrName, shape: ColumnOrName) -> Column:
     """A quantile of the gamma distribution with scale 1."""
-    probability, shape = as_column(probability), as_column(shape)
+    probability = as_column(probability)
+    shape = as_column(shape)
     beyond_all_mass = shape + 10 * F.sqrt(shape) + 40
     return _bisect(lambda x: _special("Gamma", "regularizedGammaP", shape, x) < probability, 0.0, beyond_all_mass)
 
@@ -127,7 +129,9 @@ def gamma_shape(log_gap: ColumnOrName) -> Column:
 
 def beta_density(x: ColumnOrName, alpha: ColumnOrName, beta: ColumnOrName) -> Column:
     """The beta density on 0..1; null where it is infinite or a parameter is not positive."""
-    x, alpha, beta = as_column(x), as_column(alpha), as_column(beta)
+    x = as_column(x)
+    alpha = as_column(alpha)
+    beta = as_column(beta)
 
     def log_power(base: Column, exponent: Column) -> Column:
         return F.when(exponent == 0, 0.0).when(base > 0, exponent * F.log(base)).when(exponent > 0, float("-inf"))

@@ -61,8 +61,10 @@ def _fisher_tail(a: int, b: int, c: int, d: int) -> float:
     total, row, column = a + b + c + d, a + b, a + c
     if total == 0:
         return 1.0
-    center, reach = row / total * column, 20 * math.sqrt(min(row, column)) + 1
-    first, last = max(0, row + column - total, int(center - reach)), min(row, column, int(center + reach))
+    center = row / total * column
+    reach = 20 * math.sqrt(min(row, column)) + 1
+    first = max(0, row + column - total, int(center - reach))
+    last = min(row, column, int(center + reach))
     if not first <= a <= last:
         return 0.0
     k = np.arange(first, last, dtype=float)

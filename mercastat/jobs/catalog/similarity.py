@@ -25,7 +25,8 @@ def _usable_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def product_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every sold product on a plane spanned by price, freight, size and category, labeled by price class."""
-    shop, category = Marketplace(spark, data_dir), "product_category_name"
+    shop = Marketplace(spark, data_dir)
+    category = "product_category_name"
     numeric = ["price", "freight_value", "product_weight_g", "volume_cm3"]
     means = {name: F.round(F.try_divide(money_sum(name), F.count(name)), 6) for name in ("price", "freight_value")}
     sold = summarize(shop.table("order_items"), ["product_id"], **means)

@@ -14,7 +14,8 @@ from mercastat.plans.marketplace import STEADY_DAYS, Marketplace
 from mercastat.session import materialize
 from mercastat.sources.output import JobOutput
 
-STATE, MONTH = "customer_state", "month_start"
+STATE = "customer_state"
+MONTH = "month_start"
 CAMPAIGN_STATE = "SP"
 DONOR_STATES = ["RJ", "MG", "RS", "PR", "SC"]
 
@@ -22,7 +23,8 @@ DONOR_STATES = ["RJ", "MG", "RS", "PR", "SC"]
 CAMPAIGN_SCALE = 0.3
 
 MONTH_SPAN = ("2017-01-01", "2018-08-01")
-MONTHS_BEFORE, MONTHS_AFTER = 12, 8
+MONTHS_BEFORE = 12
+MONTHS_AFTER = 8
 
 
 def _revenue_panel(shop: Marketplace) -> DataFrame:
@@ -81,7 +83,8 @@ def state_placebo_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     others = F.slice(F.filter("pool", lambda donor: donor[STATE] != F.col(STATE)), 1, len(DONOR_STATES))
     units = attach(states, pool).select(STATE, "path", others[STATE].alias("donors"), others["path"].alias("paths"))
 
-    before, after = (1, MONTHS_BEFORE), (MONTHS_BEFORE + 1, MONTHS_AFTER)
+    before = (1, MONTHS_BEFORE)
+    after = (MONTHS_BEFORE + 1, MONTHS_AFTER)
     squared_gaps = F.zip_with("path", "synthetic", lambda own, twin: (own - twin) ** 2)
     rmse_before, rmse_after = (F.sqrt(array_mean(F.slice(squared_gaps, *months))) for months in (before, after))
     return with_synthetic_twin(units, "path", "paths", MONTHS_BEFORE).select(

@@ -51,7 +51,8 @@ def experiment_assignment_balance(spark: SparkSession, data_dir: str, output: Jo
 
     Also publishes the ``assignments``: whether each design treats each order.
     """
-    shop, covariates = Marketplace(spark, data_dir), ["price", "freight", "weight", "days"]
+    shop = Marketplace(spark, data_dir)
+    covariates = ["price", "freight", "weight", "days"]
     orders = shop.orders().join(shop.parcel_totals(), "order_id").where("price < 1000 AND days > 0 AND days < 60")
     arms = [(uniform(design, "order_id") < F.expr(chance)).alias(design) for design, chance in DESIGNS.items()]
     orders = orders.select("order_id", *covariates, *arms)

@@ -24,12 +24,14 @@ def freight_propensity_matching(spark: SparkSession, data_dir: str, output: JobO
     The twin is the order whose chance of high freight, given days, weight and price, was nearest. Also publishes the
     ``propensity_distributions`` of both groups before and after matching.
     """
-    shop, confounders = Marketplace(spark, data_dir), ["days", "weight", "price"]
+    shop = Marketplace(spark, data_dir)
+    confounders = ["days", "weight", "price"]
     delivered = shop.orders().where("days > 0 AND days < 60")
     orders = delivered.join(shop.parcel_totals("inner"), "order_id").join(shop.review_scores(), "order_id")
     orders = materialize(orders.selectExpr("order_id", "review_score", "freight > 20 AS is_treated", *confounders))
     scored = with_propensity(orders, "is_treated", confounders).drop(*confounders)
-    treated, controls = scored.where("is_treated"), scored.where("NOT is_treated")
+    treated = scored.where("is_treated")
+    controls = scored.where("NOT is_treated")
     pairs = materialize(nearest_value_join(treated, controls, "propensity", "order_id"))
     if output:
         matched = treated.union(pairs.select("match.*"))
@@ -53,7 +55,8 @@ def heavy_order_doubly_robust(spark: SparkSession, data_dir: str, output: JobOut
 
     Also publishes the ``propensity_distributions`` of heavy and light orders, which show how far they overlap.
     """
-    shop, confounders = Marketplace(spark, data_dir), ["freight", "price"]
+    shop = Marketplace(spark, data_dir)
+    confounders = ["freight", "price"]
     orders = shop.parcel_totals("inner").where("price < 1000 AND freight < 150").join(shop.review_scores(), "order_id")
     orders = materialize(orders.selectExpr("review_score", "weight > 5000 AS is_heavy", *confounders))
     scored = with_propensity(orders, "is_heavy", confounders, margin=0.05)

@@ -12,7 +12,9 @@ from mercastat.plans.marketplace import PERSON, Marketplace
 from mercastat.session import materialize
 from mercastat.sources.output import JobOutput
 
-DURATION, EVENT, COVARIATE = "duration_days", "is_event", "log_value"
+DURATION = "duration_days"
+EVENT = "is_event"
+COVARIATE = "log_value"
 CURVE_PERCENTILES = (10, 50, 90)
 
 

@@ -38,7 +38,8 @@ def rfm_segments(spark: SparkSession, data_dir: str, output: JobOutput | None =
     The top 1% of spenders are left out, since they would claim a cluster of their own. Also publishes the
     ``segment_profiles`` and the ``scaled_medians`` of recency and spend.
     """
-    shop, measures = Marketplace(spark, data_dir), ["recency", "frequency", "monetary"]
+    shop = Marketplace(spark, data_dir)
+    measures = ["recency", "frequency", "monetary"]
     orders = shop.customer_orders().join(shop.order_values(), "order_id")
     people = recency_frequency_monetary(orders, PERSON, "purchased_at", "value")
     people = materialize(keep_below_quantile(people, ["monetary"], 0.99).where("monetary >= 0"))
@@ -61,7 +62,8 @@ def customer_personas(spark: SparkSession, data_dir: str, output: JobOutput | No
 
     Also publishes the ``cluster_profiles`` with their means, standardized centers and personas.
     """
-    shop, features = Marketplace(spark, data_dir), ["spend", "score", "days"]
+    shop = Marketplace(spark, data_dir)
+    features = ["spend", "score", "days"]
     orders = shop.customer_orders().join(shop.order_values(), "order_id").join(shop.review_scores(), "order_id")
     days = F.avg(seconds_between("purchased_at", "delivered_at")) / SECONDS_PER_DAY
     people = summarize(orders, [PERSON], spend=money_sum("value"), score=F.avg("review_score"), days=days)

@@ -36,7 +36,8 @@ def _daily_orders(spark: SparkSession, data_dir: str, ahead: int = 0) -> DataFra
 
 
 def _holiday_name(day: str) -> Column:
-    names, date = F.map_from_arrays(F.lit(list(HOLIDAYS)), F.lit(list(HOLIDAYS.values()))), F.col(day).cast("string")
+    names = F.map_from_arrays(F.lit(list(HOLIDAYS)), F.lit(list(HOLIDAYS.values())))
+    date = F.col(day).cast("string")
     return F.coalesce(F.try_element_at(names, date), F.try_element_at(names, F.right(date, F.lit(5))))
 
 

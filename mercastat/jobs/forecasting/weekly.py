@@ -14,7 +14,9 @@ from mercastat.plans.marketplace import Marketplace
 from mercastat.session import materialize
 from mercastat.sources.output import JobOutput
 
-WEEK, STATE, CATEGORY = "week_end", "customer_state", "product_category_name"
+WEEK = "week_end"
+STATE = "customer_state"
+CATEGORY = "product_category_name"
 HORIZON = 8
 
 # The 82 whole weeks on which states and categories are compared: their days, and their first and last Sunday.

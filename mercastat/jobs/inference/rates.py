@@ -68,14 +68,15 @@ def state_late_rate_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_late_rate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sellers who deliver late more or less often than all the others, expecting 5% false findings at most.
 
-    Only sellers with at least 30 orders are judged. An order counts for the seller of its first line.
+    Only sellers with at least 30 orders are tested. An order counts for the seller of its first line.
     """
     shop = Marketplace(spark, data_dir)
     orders = shop.orders().dropna(subset="delay_days").join(shop.line_totals(), "order_id")
     sellers = materialize(summarize(orders, ["seller_id"], n_orders=F.count("*"), n_late=F.count_if("is_late")))
     everyone = summarize(sellers, all_orders=F.sum("n_orders"), all_late=F.sum("n_late"))
     screened = attach(sellers.where(F.col("n_orders") >= MIN_SCREENED_ORDERS), everyone)
-    other_orders, other_late = F.expr("all_orders - n_orders"), F.expr("all_late - n_late")
+    other_orders = F.expr("all_orders - n_orders")
+    other_late = F.expr("all_late - n_late")
     tests = with_two_proportion_test(screened, "n_late", "n_orders", other_late, other_orders)
     direction = F.when(F.col("z_stat") > 0, "worse").otherwise("better")
     return with_adjusted_p_values(tests, "seller_id").select(

@@ -20,7 +20,8 @@ from mercastat.plans.marketplace import Marketplace
 from mercastat.session import materialize
 from mercastat.sources.output import JobOutput
 
-KEY, INSTALLMENT = "order_id", "is_installment"
+KEY = "order_id"
+INSTALLMENT = "is_installment"
 INSTALLMENT_FEATURES = ["payment", "freight", "price", "promise_days"]
 FREIGHT_FEATURE_UNITS = {"weight": "kg", "volume": "l", "price": ""}
 

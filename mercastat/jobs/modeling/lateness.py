@@ -29,7 +29,8 @@ from mercastat.plans.marketplace import LINE_KEY, Marketplace, of_first_line, pa
 from mercastat.session import materialize
 from mercastat.sources.output import JobOutput
 
-KEY, LABEL = "order_id", "is_late"
+KEY = "order_id"
+LABEL = "is_late"
 
 # Every flagged order gets a voucher; a late order that nobody warned about loses the customer.
 OUTCOME_COSTS = {"tp": 5, "fp": 5, "fn": 50, "tn": 0}
@@ -78,7 +79,8 @@ def late_classifier_evaluation(spark: SparkSession, data_dir: str, output: JobOu
 
     Also publishes the test ``confusion_matrix`` and the ROC and precision-recall ``curves`` with the base rate.
     """
-    shop, features = Marketplace(spark, data_dir), ["promise_days", "price", "freight"]
+    shop = Marketplace(spark, data_dir)
+    features = ["promise_days", "price", "freight"]
     timed = shop.orders().dropna(subset=["promise_days", "delay_days"])
     orders = _split(timed.join(shop.line_totals(), KEY), features)
     train = orders.where("NOT is_test")
@@ -99,7 +101,8 @@ def late_classifier_evaluation(spark: SparkSession, data_dir: str, output: JobOu
 @job
 def late_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price 100 alarm thresholds on held-out orders and mark the cheapest, with its saving over the usual 0.5."""
-    shop, features = Marketplace(spark, data_dir), ["price", "freight", "weight"]
+    shop = Marketplace(spark, data_dir)
+    features = ["price", "freight", "weight"]
     orders = _split(shop.orders().join(shop.parcel_totals(), KEY), features)
     train = orders.where("NOT is_test")
     forest = train_forest(train, LABEL, Binning.fit(train, features), trees=100, depth=5)
@@ -123,7 +126,8 @@ def late_model_parameter_search(spark: SparkSession, data_dir: str, output: JobO
 
     The trials run at once and spread evenly over each parameter's range. Also publishes the ``best_setting``.
     """
-    shop, features = Marketplace(spark, data_dir), ["price", "freight", "weight", "item_count"]
+    shop = Marketplace(spark, data_dir)
+    features = ["price", "freight", "weight", "item_count"]
     orders = _split(shop.orders().join(shop.parcel_totals(), KEY), features, folds=3)
     rng = np.random.default_rng(SEED)
     proposals = (rng.permutation(np.resize(SEARCH_SPACE[name], TRIALS)).tolist() for name in ForestSetting._fields)
@@ -153,7 +157,8 @@ def late_probability_calibration(spark: SparkSession, data_dir: str, output: Job
 
     Also publishes both scores' ``reliability`` curves and ``histograms`` on the test orders.
     """
-    shop, features = Marketplace(spark, data_dir), ["is_cross_state", "weight", "volume"]
+    shop = Marketplace(spark, data_dir)
+    features = ["is_cross_state", "weight", "volume"]
     lines = shop.look_up(shop.product_lines(), "sellers", LINE_KEY)
     parcels = lines.groupBy(KEY).agg(of_first_line("seller_state"), *parcel_aggregates())
     shipped = shop.customer_orders().dropna(subset="delay_days").join(parcels, KEY)

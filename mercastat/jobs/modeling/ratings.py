@@ -25,7 +25,9 @@ from mercastat.plans.marketplace import Marketplace
 from mercastat.session import map_concurrently, materialize
 from mercastat.sources.output import JobOutput
 
-KEY, FIVE_STAR, ESCALATION = "order_id", "is_five_star", "is_escalation"
+KEY = "order_id"
+FIVE_STAR = "is_five_star"
+ESCALATION = "is_escalation"
 ESCALATION_FEATURES = ["delay_days", "price", "freight"]
 
 STANDARD_FOREST = ForestSetting(trees=100, max_depth=0, min_split=2)
@@ -88,11 +90,12 @@ def escalation_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
 def escalation_imbalance_comparison(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
     """Compare how many one-star orders a forest catches untreated, with weights, undersampling and synthetic examples.
 
-    All four are judged on the same untouched test orders. Also publishes the ``synthetic_points``.
+    All four are scored on the same untouched test orders. Also publishes the ``synthetic_points``.
     """
     orders = _rated_orders(spark, data_dir).select(KEY, ESCALATION, *ESCALATION_FEATURES).dropna()
     orders = with_holdout(orders, [KEY], 0.3, [ESCALATION])
-    train, test = orders.where("NOT is_test"), orders.where("is_test")
+    train = orders.where("NOT is_test")
+    test = orders.where("is_test")
     binning = Binning.fit(train, ESCALATION_FEATURES)
 
     def with_synthetic_points() -> DataFrame:
@@ -114,7 +117,8 @@ def escalation_imbalance_comparison(spark: SparkSession, data_dir: str, output:
     def assess(strategy: str) -> DataFrame:
         rows = training_sets[strategy]()
         weight = balanced_weight(rows, ESCALATION) if strategy == "weighted" else None
-        forest, sizes = train_forest(rows, ESCALATION, binning, 100, 6, weight), class_sizes(rows, ESCALATION)
+        forest = train_forest(rows, ESCALATION, binning, 100, 6, weight)
+        sizes = class_sizes(rows, ESCALATION)
         return confusion_counts(forest.score(test), ESCALATION, F.col("score") > 0.5).selectExpr(
             f"'{strategy}' AS strategy", f"{sizes[True]}L AS train_positive", f"{sizes[False]}L AS train_negative", "*"
         )

@@ -13,7 +13,8 @@ from mercastat.session import materialize
 from mercastat.sources.output import JobOutput
 from mercastat.sources.tables import read_table
 
-LABEL, SCORE = "is_fraud", "model_score"
+LABEL = "is_fraud"
+SCORE = "model_score"
 MIN_AUC = 0.75
 
 

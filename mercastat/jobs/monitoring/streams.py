@@ -25,7 +25,8 @@ from mercastat.streaming.tables import catch_up, keep_current
 @job
 def stream_daily_orders(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
     """Keep the number of orders per purchase day and status up to date."""
-    output, time = output or JobOutput.scratch(spark), "order_purchase_timestamp"
+    output = output or JobOutput.scratch(spark)
+    time = "order_purchase_timestamp"
     days = summarize(
         stream_table(spark, data_dir, "shop_orders").dropna(subset=time),
         [F.to_date(time).alias("day"), "order_status"],
@@ -39,7 +40,8 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, output: JobOutput |
 @job
 def stream_cancellation_cusum(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
     """Keep a cumulative-sum chart of cancellations, with its alarms, up to date for every state."""
-    output, by = output or JobOutput.scratch(spark), ["customer_state"]
+    output = output or JobOutput.scratch(spark)
+    by = ["customer_state"]
     orders = stream_table(spark, data_dir, "shop_orders")
     counts = daily_cancellations(Marketplace(spark, data_dir).look_up(orders, "shop_customers", ["order_id"]), by)
     writer = keep_current(counts, output, lambda days: cancellation_chart(days, by).drop("is_change_point"))
@@ -71,7 +73,8 @@ def stream_ab_test(spark: SparkSession, data_dir: str, output: JobOutput | None
 @job
 def stream_feature_drift(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
     """Keep a weekly drift test of the model input v1 against its training month up to date."""
-    output, is_baseline = output or JobOutput.scratch(spark), F.col("txn_time") < BASELINE_END
+    output = output or JobOutput.scratch(spark)
+    is_baseline = F.col("txn_time") < BASELINE_END
 
     def values(transactions: DataFrame) -> DataFrame:
         once = transactions.select("txn_id", "txn_time", "v1").dropna().dropDuplicates(["txn_id"])

@@ -37,7 +37,8 @@ def delivery_survival_by_state(spark: SparkSession, data_dir: str, output: JobOu
     Undelivered orders count until the latest purchase in the data; leaving them out would flatter slow states. Also
     publishes the cumulative ``delivered_share``.
     """
-    orders, duration = Marketplace(spark, data_dir).customer_orders(), "duration_seconds"
+    orders = Marketplace(spark, data_dir).customer_orders()
+    duration = "duration_seconds"
     compared = orders.where((F.col("order_status") != "canceled") & F.col(STATE).isin(COMPARED_STATES))
     waits = attach(compared, summarize(orders, cutoff=F.max("purchased_at"))).select(
         STATE,

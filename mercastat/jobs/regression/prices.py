@@ -66,7 +66,7 @@ def price_regression_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_ridge_lasso(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
     """Fit price on size, freight and one indicator per category, plainly and with ridge and lasso penalties.
 
-    Penalties are chosen by five-fold validation, and a fifth of the lines is held out to judge the models. Also
+    Penalties are chosen by five-fold validation, and a fifth of the lines is held out to score the models. Also
     publishes the number of ``nonzero_coefficients`` per model.
     """
     lines = with_holdout(_ordinary_lines(spark, data_dir).drop("photos").dropna(), LINE_KEY, 0.2, folds=5)

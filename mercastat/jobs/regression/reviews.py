@@ -81,7 +81,8 @@ def review_driver_effects(spark: SparkSession, data_dir: str, output: JobOutput
 
     Also publishes the ``rank_correlations`` among all of them.
     """
-    shop, causes = Marketplace(spark, data_dir), list(CAUSE_GRAPH)
+    shop = Marketplace(spark, data_dir)
+    causes = list(CAUSE_GRAPH)
     delivered = shop.orders().where("days > 0 AND days < 60")
     orders = delivered.join(shop.parcel_totals(), "order_id").join(shop.review_scores(), "order_id")
     orders = materialize(orders.select(*causes, "review_score"))

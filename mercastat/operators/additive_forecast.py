@@ -40,7 +40,8 @@ def with_additive_forecast(
         design = np.hstack(list(blocks.values()))
         kind = np.repeat(list(blocks), [block.shape[1] for block in blocks.values()])
         unit = np.abs(y).max() or 1.0
-        prior, known = unit * np.array([_PRIOR_SCALE[name] for name in kind]), design[is_past]
+        prior = unit * np.array([_PRIOR_SCALE[name] for name in kind])
+        known = design[is_past]
 
         residuals = y - y.mean()
         for _ in range(2):
@@ -50,7 +51,8 @@ def with_additive_forecast(
             residuals = y - known @ coefficients
 
         part = {name: block @ coefficients[kind == name] for name, block in blocks.items()}
-        total, uncertainty = sum(part.values()), ((design @ inverse) * design).sum(axis=1)
+        total = sum(part.values())
+        uncertainty = ((design @ inverse) * design).sum(axis=1)
         margin = np.quantile(np.abs(residuals), coverage) * np.sqrt(1 + uncertainty)
         components = [part["line"] + part["bend"], part["weekly"], part["yearly"], part["holiday"]]
         return dict(zip(_COLUMNS, [*components, total, total - margin, total + margin]))

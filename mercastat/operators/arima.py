@@ -43,7 +43,8 @@ def with_arima_forecast(
         level = y - effect * x[:past]
         changes = np.diff(level)
         errors = _undo_moving_average(changes - ar * _lagged(changes), ma)
-        sigma2, decay = np.mean(errors**2), ar ** np.arange(len(table) - past)
+        sigma2 = np.mean(errors**2)
+        decay = ar ** np.arange(len(table) - past)
         ahead = level[-1] + np.cumsum((ar * changes[-1] + ma * errors[-1]) * decay) + effect * x[past:]
         shock_weights = 1 + (ar + ma) * _lagged(np.cumsum(decay))
         predicted = np.r_[np.nan, y[1:] - errors, ahead]
@@ -61,7 +62,8 @@ def _estimate(changes: np.ndarray, regressor_changes: np.ndarray) -> tuple[float
     inputs = np.column_stack([changes, _lagged(changes), regressor_changes, _lagged(regressor_changes)])
     ar = ma = 0.0
     for zoom in (1, 2e-2, 4e-4):
-        ars, mas = np.clip(ar + zoom * _GRID, -1, 1)[:, None], np.clip(ma + zoom * _GRID, -1, 1)
+        ars = np.clip(ar + zoom * _GRID, -1, 1)[:, None]
+        mas = np.clip(ma + zoom * _GRID, -1, 1)
         filtered = _undo_moving_average(inputs[:, :, None], mas)
         sums = np.einsum("tim,tjm->ijm", filtered, filtered)
         yy, xy, xx = (
@@ -71,7 +73,9 @@ def _estimate(changes: np.ndarray, regressor_changes: np.ndarray) -> tuple[float
         effects = np.divide(xy, xx, out=np.zeros_like(xy), where=xx > 0)
         simplicity = 1e-12 * (1 + changes @ changes) * (ars**2 + mas**2)
         row, column = np.unravel_index((yy - effects * xy + simplicity).argmin(), yy.shape)
-        effect, ar, ma = effects[row, column], ars[row, 0], mas[column]
+        effect = effects[row, column]
+        ar = ars[row, 0]
+        ma = mas[column]
     return float(effect), float(ar), float(ma)
 
 

@@ -60,7 +60,8 @@ def _replicates(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
         block, number = block.sort_values("value"), int(block["block"].iloc[0])
         # Every task repeats this draw from the same seed, so all blocks agree on it.
         picks = np.random.default_rng([seed]).multinomial(total, sizes / total, resamples)
-        earlier, own = picks[:, :number].sum(axis=1), picks[:, number]
+        earlier = picks[:, :number].sum(axis=1)
+        own = picks[:, number]
         values = block["value"].to_numpy()
         mean, median = np.zeros(resamples), np.zeros(resamples)
         for chunk, drawn in _draw_counts(np.random.default_rng([seed, number + 1]), block["n"].to_numpy(), own):

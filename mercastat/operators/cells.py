@@ -61,18 +61,25 @@ class BoxCells:
         return node
 
     def nearby(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows, node, gaps = np.arange(len(points)), np.zeros(len(points), dtype=int), np.zeros_like(points)
+        rows = np.arange(len(points))
+        node = np.zeros(len(points), dtype=int)
+        gaps = np.zeros_like(points)
         found = []
         while len(rows):
             is_leaf = self.low_child[node] < 0
             found.append(np.stack([rows[is_leaf], node[is_leaf]]))
-            rows, node, gaps = rows[~is_leaf], node[~is_leaf], gaps[~is_leaf]
+            rows = rows[~is_leaf]
+            node = node[~is_leaf]
+            gaps = gaps[~is_leaf]
             offset = points[rows, self.axis[node]] - self.cut[node]
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(rows)), self.axis[node]] = offset
             crosses = (far_gaps**2).sum(axis=1) <= squared_radius[rows] * (1 + 1e-9)
-            near, far = self.low_child[node] + (offset > 0), self.low_child[node] + (offset <= 0)
-            rows, node, gaps = np.r_[rows, rows[crosses]], np.r_[near, far[crosses]], np.r_[gaps, far_gaps[crosses]]
+            near = self.low_child[node] + (offset > 0)
+            far = self.low_child[node] + (offset <= 0)
+            rows = np.r_[rows, rows[crosses]]
+            node = np.r_[near, far[crosses]]
+            gaps = np.r_[gaps, far_gaps[crosses]]
         rows, cells = np.concatenate(found, axis=1)
         return rows, cells
 
@@ -93,7 +100,8 @@ class CentroidCells:
         fitting, aside = sample[::2], sample[1::2]
         self.centroids = fitting[: max(1, len(sample) // (2 * minimum))].copy()
         for _ in range(self._PASSES):
-            home, sums = self.home(fitting), np.zeros_like(self.centroids)
+            home = self.home(fitting)
+            sums = np.zeros_like(self.centroids)
             np.add.at(sums, home, fitting)
             sizes = np.bincount(home, minlength=len(sums))
             self.centroids = sums[sizes > 0] / sizes[sizes > 0, None]

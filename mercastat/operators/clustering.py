@@ -29,13 +29,16 @@ _SETTLED = 1e-3
 def with_clusters(df: DataFrame, features: Sequence[str], k: int, restarts: int = 10, seed: int = 42) -> DataFrame:
     """Add ``cluster``, from 0, and each feature's standardized value ``z_<feature>``. ``df`` is read several times."""
     standardized = {f"z_{name}": column for name, column in standardizers(df, features).items()}
-    rows, axes = df.withColumns(standardized), list(standardized)
+    rows = df.withColumns(standardized)
+    axes = list(standardized)
     cells = _pool(rows, axes).toArrow()
     if len(cells) == 0:
         return rows.withColumn("cluster", F.lit(0))
 
     order = np.lexsort(as_matrix(cells["mean"]).T)
-    points, weights, rng = as_matrix(cells["mean"])[order], cells["n"].to_numpy()[order], np.random.default_rng(seed)
+    points = as_matrix(cells["mean"])[order]
+    weights = cells["n"].to_numpy()[order]
+    rng = np.random.default_rng(seed)
     _, centers = min((_restart(rng, points, weights, k) for _ in range(restarts)), key=lambda result: result[0])
     nearest = _nearest_center(axes, len(centers))
 
@@ -67,7 +70,8 @@ def _pool(rows: DataFrame, axes: Sequence[str], by: Sequence[str] = ()) -> DataF
     width = _CELL_WIDTH
     while True:
         cell = [F.rint(F.asinh(name) / width).alias(f"cell_{name}") for name in axes]
-        mean, variance = F.array(*map(F.avg, axes)), add_all(map(F.var_pop, axes))
+        mean = F.array(*map(F.avg, axes))
+        variance = add_all(map(F.var_pop, axes))
         cells = materialize(summarize(rows, [*by, *cell], n=F.count("*"), mean=mean, variance=variance))
         if cells.count() <= _MAX_CELLS:
             return cells
@@ -86,7 +90,8 @@ def _restart(rng: np.random.Generator, points: np.ndarray, weights: np.ndarray,
         distances = squared_distances(centers, points)
         members = (distances.argmin(axis=0) == np.arange(len(centers))[:, None]) * weights.astype(float)
         sizes = members.sum(axis=1, keepdims=True)
-        before, centers = centers, np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centers)
+        before = centers
+        centers = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centers)
         if np.array_equal(before, centers):
             break
     return float(weights @ distances.min(axis=0)), centers
@@ -102,16 +107,20 @@ def silhouette(df: DataFrame, axes: Sequence[str], cluster: str = "cluster") ->
     labels = np.unique(everyone[cluster].to_numpy())
     if len(labels) < 2:
         return summarize(cells, silhouette=F.max(F.lit(None).cast("double")))
-    centers, spreads = as_matrix(everyone["mean"]), everyone["variance"].to_numpy()
+    centers = as_matrix(everyone["mean"])
+    spreads = everyone["variance"].to_numpy()
     members = (everyone[cluster].to_numpy()[:, None] == labels) * everyone["n"].to_numpy()[:, None].astype(float)
-    sizes, sideways = members.sum(axis=0), (len(axes) - 1) / len(axes)
+    sizes = members.sum(axis=0)
+    sideways = (len(axes) - 1) / len(axes)
 
     def of_cell(label: int, center: np.ndarray, spread: float) -> float:
         squared = squared_distances(center[None], centers)[0] + sideways * (spread + spreads)
-        totals, is_own = np.sqrt(np.maximum(squared, 0)) @ members, labels == label
+        totals = np.sqrt(np.maximum(squared, 0)) @ members
+        is_own = labels == label
         if sizes[is_own] == 1:
             return 0.0
-        own, other = (totals[is_own] / (sizes[is_own] - 1)).item(), (totals / sizes)[~is_own].min()
+        own = (totals[is_own] / (sizes[is_own] - 1)).item()
+        other = (totals / sizes)[~is_own].min()
         return (other - own) / max(own, other)
 
     @F.arrow_udf("double")

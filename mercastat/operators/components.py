@@ -46,7 +46,9 @@ def with_vector_components(df: DataFrame, vector: str, k: int = 2) -> DataFrame:
 
     model = PCA(k=k, inputCol="_vector", outputCol="_projected").fit(rows)
     axes = model.pc.toArray()
-    projected, centers, signs = vector_to_array(F.col("_projected")), mean.toArray() @ axes, _signs(axes)
+    projected = vector_to_array(F.col("_projected"))
+    centers = mean.toArray() @ axes
+    signs = _signs(axes)
     coordinates = {name: (projected[index] - centers[index]) * signs[index] for index, name in enumerate(names)}
     share = F.lit(model.explainedVariance.toArray().sum()).alias("explained_share")
     return model.transform(rows).select(*df.columns, *named(coordinates), share)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from itertools import combinations, product
+from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mercastat.functions.arithmetic import clip
 from mercastat.functions.distributions import t_p_value
 from mercastat.functions.estimates import pearson
-from mercastat.operators.frames import attach, summarize
+from mercastat.operators.frames import small_table, summarize
 from mercastat.operators.ordering import RANGE, average_ranks, split_into_ranges
 from mercastat.session import materialize
 
@@ -24,7 +24,8 @@ _MAX_STRIPS = 4096
 
 def pearson_matrix(df: DataFrame, columns: Sequence[str], name: str = "pearson") -> DataFrame:
     """``n`` and the correlation of every ordered pair of columns, over the rows that have all of them."""
-    pairs = _pair_array(product(columns, repeat=2), lambda a, b: pearson(*sorted((a, b))), name)
+    upper = {pair: pearson(*pair) for pair in combinations_with_replacement(sorted(columns), 2)}
+    pairs = _pair_array(product(columns, repeat=2), lambda a, b: upper[min(a, b), max(a, b)], name)
     return summarize(df.dropna(subset=list(columns)), pairs=pairs, n=F.count("*")).select(F.inline("pairs"), "n")
 
 
@@ -105,41 +106,43 @@ def kendall_tau(df: DataFrame, columns: Sequence[str], cells_per_strip: int = _C
     points = F.array(*(F.expr(f"struct(double(`{a}`) AS x, double(`{b}`) AS y)") for a, b in pairs))
     paired = df.dropna(subset=list(columns)).select(F.posexplode(points).alias("pair", "point"))
     cells = materialize(summarize(paired, ["pair", "point.x", "point.y"], n=F.count("*").cast("double")))
-
     strips = min(_MAX_STRIPS, max(cells.count() // cells_per_strip, df.sparkSession.sparkContext.defaultParallelism))
-    by_x = split_into_ranges(cells, ["pair", "x", "y"], strips).withColumnRenamed(RANGE, "x_strip")
-    by_y = split_into_ranges(by_x, ["pair", "y", "x"], strips).withColumnRenamed(RANGE, "y_strip")
-    tiles = summarize(by_y, ["pair", "x_strip", "y_strip"], n=F.sum("n"))
+
+    counts = summarize(cells, ["pair"], total=_pairs_among(F.sum("n")), tied_xy=F.sum(_pairs_among(F.col("n"))))
+    for axis in ("x", "y"):
+        ties = summarize(cells, ["pair", axis], tied=_pairs_among(F.sum("n")))
+        counts = counts.join(ties.groupBy("pair").agg(F.sum("tied").alias(f"tied_{axis}")), "pair")
+    surplus = F.expr("total - tied_x - tied_y + tied_xy - 2 * discordant")
+    tau = F.try_divide(surplus, F.expr("sqrt((total - tied_x) * (total - tied_y))"))
+    taus = counts.join(_discordant_pairs(cells, strips), "pair").select("pair", tau.alias("kendall"))
+
+    numbered = [(index, *pair) for index, pair in enumerate(pairs)]
+    labels = small_table(df.sparkSession, numbered, "pair int, metric_a string, metric_b string")
+    return labels.join(taus, "pair", "left").drop("pair")
+
+
+def _pairs_among(n: Column) -> Column:
+    return n * (n - 1) / 2
+
+
+def _discordant_pairs(cells: DataFrame, strips: int) -> DataFrame:
+    by_x = cells.repartitionByRange(strips, "pair", "x", "y").withColumn("x_strip", F.spark_partition_id())
+    placed = split_into_ranges(by_x, ["pair", "y", "x"], strips).withColumnRenamed(RANGE, "y_strip")
+    tiles = summarize(placed, ["pair", "x_strip", "y_strip"], n=F.sum("n"))
     pieces = (
-        by_x.selectExpr("pair", "'vertical' AS kind", "x_strip AS strip", "x", "y", "n")
-        .union(by_y.selectExpr("pair", "'horizontal'", "y_strip", "double(x_strip)", "y", "n"))
+        placed.selectExpr("pair", "'vertical' AS kind", "x_strip AS strip", "x", "y", "n")
+        .union(placed.selectExpr("pair", "'horizontal'", "y_strip", "double(x_strip)", "y", "n"))
         .union(tiles.selectExpr("pair", "'grid'", "0", "double(x_strip)", "double(y_strip)", "n"))
     )
-    discordant = pieces.groupBy("pair", "kind", "strip").applyInPandas(_count_discordant, "pair int, count double")
-
-    def tied_pairs(kind: str, *keys: str) -> DataFrame:
-        groups = summarize(cells, ["pair", *keys], n=F.sum("n"))
-        return groups.selectExpr("pair", "n * (n - 1) / 2 AS count", f"'{kind}' AS kind")
-
-    counts = discordant.withColumn("kind", F.lit("discordant"))
-    for tied in (tied_pairs("total"), tied_pairs("in_x", "x"), tied_pairs("in_y", "y"), tied_pairs("in_xy", "x", "y")):
-        counts = counts.union(tied)
-    total, in_x, in_y, in_xy, against = (
-        F.sum(F.when(F.col("kind") == kind, F.col("count")))
-        for kind in ("total", "in_x", "in_y", "in_xy", "discordant")
-    )
-    tau = F.try_divide(total - in_x - in_y + in_xy - 2 * against, F.sqrt((total - in_x) * (total - in_y)))
-    labels = df.sparkSession.range(0, len(pairs), 1, 1).select(
-        F.col("id").cast("int").alias("pair"),
-        *(F.lit(list(names))[F.col("id").cast("int")].alias(side) for side, names in zip(PAIR, zip(*pairs))),
-    )
-    return attach(labels, summarize(counts, ["pair"], kendall=tau), ["pair"]).drop("pair")
+    counted = pieces.groupBy("pair", "kind", "strip").applyInPandas(_count_discordant, "pair int, count double")
+    return summarize(counted, ["pair"], discordant=F.sum("count"))
 
 
 def _count_discordant(piece: pd.DataFrame) -> pd.DataFrame:
     """Weighted inversions of ``y`` along ``x``, counted bit by bit of the ranks of ``y``."""
     piece = piece.sort_values(["x", "y"])
-    rank, weight = np.unique(piece["y"], return_inverse=True)[1], piece["n"].to_numpy()
+    rank = np.unique(piece["y"], return_inverse=True)[1]
+    weight = piece["n"].to_numpy()
     inversions = 0.0
     for bit in reversed(range(int(rank.max()).bit_length())):
         prefix, is_high = rank >> (bit + 1), (rank >> bit) & 1

@@ -111,7 +111,8 @@ def hexagon_counts(df: DataFrame, x: str, y: str, width: int = 40) -> DataFrame:
     def nearest_center(shift: float) -> Column:
         center_u, center_v = (F.ceil(F.col(axis) - (0.5 + shift)) + shift for axis in "uv")
         distance = (F.col("u") - center_u) ** 2 + 3 * (F.col("v") - center_v) ** 2
-        cell_x, cell_y = (2 * center_u).cast("int"), (2 * center_v).cast("int")
+        cell_x = (2 * center_u).cast("int")
+        cell_y = (2 * center_v).cast("int")
         return F.struct(distance.alias("distance"), cell_x.alias("cell_x"), cell_y.alias("cell_y"))
 
     placed = (

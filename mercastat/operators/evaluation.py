@@ -60,7 +60,8 @@ def threshold_curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def curve_areas(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``n_positive``, ``base_rate``, ``roc_auc`` (ties count half) and ``average_precision`` of a curve."""
-    positives, negatives = sum_or_zero("positives"), sum_or_zero("negatives")
+    positives = sum_or_zero("positives")
+    negatives = sum_or_zero("negatives")
     return summarize(
         curve,
         by,
@@ -89,7 +90,8 @@ def cost_curve(
 
     everything = Window.partitionBy()
     flagged = everything.orderBy(F.desc("step"))
-    tp, fp = F.sum("p").over(flagged), F.sum("n").over(flagged)
+    tp = F.sum("p").over(flagged)
+    fp = F.sum("n").over(flagged)
     outcomes = {"tp": tp, "fp": fp, "fn": F.sum("p").over(everything) - tp, "tn": F.sum("n").over(everything) - fp}
     total = " + ".join(f"{name} * {float(price)}D" for name, price in costs.items())
     return (

@@ -65,7 +65,8 @@ class ResponseTable:
 
     def averaged(self, shares: np.ndarray, is_fixed: Sequence[bool]) -> np.ndarray:
         """The mean prediction for each bin of the fixed features, the others being drawn from the background."""
-        fixed, free = tuple(np.flatnonzero(is_fixed)), tuple(np.flatnonzero(np.logical_not(is_fixed)))
+        fixed = tuple(np.flatnonzero(is_fixed))
+        free = tuple(np.flatnonzero(np.logical_not(is_fixed)))
         return (self.values * shares.sum(axis=fixed, keepdims=True)).sum(axis=free, keepdims=True)
 
 
@@ -97,7 +98,8 @@ def with_shapley_values(table: ResponseTable, df: DataFrame, background: DataFra
     A coalition's worth is the mean prediction with its features taken from the row and the rest from the background.
     The base value and the contributions add up to the row's prediction.
     """
-    features, shares = table.binning.features, table.cell_shares(background)
+    features = table.binning.features
+    shares = table.cell_shares(background)
     width, shape = len(features), table.values.shape
     worth = {members: table.averaged(shares, members) for members in product((False, True), repeat=width)}
     is_used = np.array([np.ptp(table.values, axis=axis).max() > 1e-12 for axis in range(width)])
@@ -159,7 +161,8 @@ def surrogate_rules(forest: TreeModel, df: DataFrame, depth: int = 3) -> DataFra
 
     def bound(axis: int, cut: int) -> str:
         """Halfway between the nearest values on both sides of a cut; null if one side has none."""
-        name, is_below = binning.features[axis], f"`{binning.columns[axis]}` < {cut}"
+        name = binning.features[axis]
+        is_below = f"`{binning.columns[axis]}` < {cut}"
         return f"(max(if({is_below}, `{name}`, NULL)) + min(if({is_below}, NULL, `{name}`))) / 2"
 
     def rule(leaf: int, low: Sequence[int], high: Sequence[int], prediction: float) -> Column:

@@ -156,7 +156,8 @@ def _log_constant(rows: DataFrame, family: Family) -> float:
 
 def with_ratio_interval(terms: DataFrame, name: str, confidence: float = 0.95) -> DataFrame:
     """Add ``exp(coefficient)`` under ``name``, such as an odds or hazard ratio, with its Wald interval."""
-    coefficient, margin = F.col("coefficient"), normal_critical(confidence) * F.col("std_error")
+    coefficient = F.col("coefficient")
+    margin = normal_critical(confidence) * F.col("std_error")
     return terms.withColumns(
         {name: F.exp(coefficient), "ci_low": F.exp(coefficient - margin), "ci_high": F.exp(coefficient + margin)}
     )

@@ -92,7 +92,8 @@ def chained_regressions(df: DataFrame, columns: Sequence[str], sweeps: int = 10)
         others = [other for other in range(width) if other != index]
         intercept, slopes = where_known(index).select([index, *others]).regress_first()
         for matrix, offset in (maps[pattern] for pattern in lacking(index)):
-            matrix[index], offset[index] = slopes @ matrix[others], intercept + slopes @ offset[others]
+            matrix[index] = slopes @ matrix[others]
+            offset[index] = intercept + slopes @ offset[others]
 
     def filled(index: int) -> Column:
         predictions = [

@@ -45,7 +45,8 @@ def _pool_violators(blocks: pd.DataFrame) -> pd.DataFrame:
     ends, pending = [], [(0, len(blocks))]
     while pending:
         first, last = pending.pop()
-        n, positives = rows[first + 1 : last + 1] - rows[first], hits[first + 1 : last + 1] - hits[first]
+        n = rows[first + 1 : last + 1] - rows[first]
+        positives = hits[first + 1 : last + 1] - hits[first]
         shortfall = n * (positives[-1] / n[-1] - positives / n)
         corner = first + 1 + int(shortfall.argmax())
         if shortfall.max() > 0:

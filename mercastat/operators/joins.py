@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import each_integer
 from mercastat.functions.randomness import random_index
-from mercastat.operators.frames import largest_groups
+from mercastat.operators.frames import summarize
 from mercastat.session import materialize
 
 _HOT_KEYS = 100
 
 
-def hot_keys(sample: DataFrame, key: str) -> list:
-    """The most frequent keys of a sample. Salting one that is not really hot does no harm."""
-    return [row[key] for row in largest_groups(sample, key, _HOT_KEYS).collect()]
+def hot_keys(df: DataFrame, key: str, count: str | None = None) -> list:
+    """The most frequent keys of a sample, or of a table of counts. Salting one that is not really hot does no harm."""
+    frequencies = summarize(df.dropna(subset=key), [key], _n=F.sum(count) if count else F.count("*"))
+    return [row[key] for row in frequencies.orderBy(F.desc("_n"), key).limit(_HOT_KEYS).collect()]
 
 
 def salted_join(

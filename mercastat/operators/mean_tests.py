@@ -40,7 +40,8 @@ def welch_test(df: DataFrame, column: str, in_a: Column, by: Sequence[str] = ())
     moments = {}
     for side, value in (("a", F.when(in_a, F.col(column))), ("b", F.when(~in_a, F.col(column)))):
         moments |= {f"n_{side}": F.count(value), f"mean_{side}": F.avg(value), f"var_{side}": sample_variance(value)}
-    error_a, error_b = F.try_divide("var_a", "n_a"), F.try_divide("var_b", "n_b")
+    error_a = F.try_divide("var_a", "n_a")
+    error_b = F.try_divide("var_b", "n_b")
     instability = F.try_divide(error_a**2, F.col("n_a") - 1) + F.try_divide(error_b**2, F.col("n_b") - 1)
     return (
         summarize(df, by, **moments)
@@ -68,7 +69,8 @@ def mann_whitney(df: DataFrame, column: str, in_a: Column, by: Sequence[str] = (
         wins=F.sum(F.col("a") * (F.col("b_cum") - F.col("b") / 2)),
         tied_cubes=F.sum(tied**3),
     )
-    pairs, n = F.col("n_a").cast("double") * F.col("n_b"), (F.col("n_a") + F.col("n_b")).cast("double")
+    pairs = F.col("n_a").cast("double") * F.col("n_b")
+    n = (F.col("n_a") + F.col("n_b")).cast("double")
     deviation = F.sqrt(pairs / 12 * F.try_divide(n**3 - F.col("tied_cubes"), n * (n - 1)))
     z_stat = F.try_divide(F.abs(F.col("wins") - pairs / 2) - 0.5, deviation)
     tests = sums.withColumns({"u_stat": F.coalesce("wins", F.lit(0.0)), "z_stat": z_stat}).drop("wins", "tied_cubes")
@@ -81,7 +83,9 @@ def one_way_anova(df: DataFrame, column: str, factor: str, by: Sequence[str] = (
     Also gives ``n_levels``, ``dof_within``, ``mean_square_within`` and the sorted ``levels`` with size and mean.
     """
     levels = group_moments(df.dropna(subset=[column, factor]), column, [*by, factor])
-    n, mean, segment = F.col("n"), F.col("mean"), Window.partitionBy(*by)
+    n = F.col("n")
+    mean = F.col("mean")
+    segment = Window.partitionBy(*by)
     levels = levels.withColumn("grand_mean", F.sum(n * mean).over(segment) / F.sum(n).over(segment))
     dof_within = F.sum(n - 1)
     within = F.try_divide(F.sum((n - 1) * F.col("variance")), dof_within)

@@ -93,14 +93,16 @@ class _ProfileLikelihood:
     def deviance_slope(self, ratio: float) -> float:
         """The derivative of :meth:`deviance`."""
         coefficients, variance = self.fixed_effects(ratio)
-        change, residual = -self.between @ self._weights(ratio) ** 2, np.r_[1.0, -coefficients]
+        change = -self.between @ self._weights(ratio) ** 2
+        residual = np.r_[1.0, -coefficients]
         volume = np.trace(np.linalg.solve(self._products(ratio)[1:, 1:], change[1:, 1:]))
         return residual @ change @ residual / variance + self.group_counts @ self._weights(ratio) + volume
 
     def best_ratio(self) -> float:
         """Locate the minimum on a grid, then bisect the derivative between the grid's neighbors."""
         best = int(np.argmin([self.deviance(ratio) for ratio in _RATIO_GRID]))
-        low, high = _RATIO_GRID[max(best - 1, 0)], _RATIO_GRID[min(best + 1, len(_RATIO_GRID) - 1)]
+        low = _RATIO_GRID[max(best - 1, 0)]
+        high = _RATIO_GRID[min(best + 1, len(_RATIO_GRID) - 1)]
         for _ in range(50):
             middle = (low + high) / 2
             low, high = (middle, high) if self.deviance_slope(middle) < 0 else (low, middle)

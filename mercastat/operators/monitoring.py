@@ -61,7 +61,8 @@ def ewma_chart(
     memory = math.ceil(math.log(1e-18) / math.log(decay))
     weighted = F.aggregate("_recent", F.lit(0.0), lambda total, newer: total * decay + newer)
     baseline = F.when(F.col("_row") <= baseline_rows, F.col(value))
-    center, margin = F.avg(baseline).over(whole), limit * F.std(baseline).over(whole)
+    center = F.avg(baseline).over(whole)
+    margin = limit * F.std(baseline).over(whole)
     recent = F.collect_list(value).over(in_order.rowsBetween(-memory, 0))
     return (
         series.withColumns({"_recent": recent, "_row": F.row_number().over(in_order)})

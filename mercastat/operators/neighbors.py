@@ -13,7 +13,7 @@ from mercastat.functions.arithmetic import each_integer
 from mercastat.functions.randomness import random_key, uniform
 from mercastat.functions.vectors import vector_length
 from mercastat.operators.cells import BoxCells, Cells, CentroidCells, squared_distances
-from mercastat.operators.frames import as_lists, as_matrix, summarize
+from mercastat.operators.frames import as_lists, as_matrix, single_row, summarize
 from mercastat.operators.joins import join_aggregate
 from mercastat.operators.ordering import running_totals
 from mercastat.session import materialize
@@ -33,6 +33,7 @@ def nearest_neighbors(
     k: int,
     divide: Callable[[np.ndarray, int], Cells] = BoxCells,
     cell_rows: int = 512,
+    resolution: float | None = None,
 ) -> DataFrame:
     """Add to each query the array ``neighbors``: its ``k`` nearest donors by rising ``squared_distance``.
 
@@ -40,18 +41,20 @@ def nearest_neighbors(
     Donors also have a struct ``donor`` that starts with a unique id, which breaks ties, and comes back as it is.
 
     Equal query points are searched once, and of equal donors only the first ``k`` take part, so a point that many
-    rows share costs no more than any other. A first search in the query's own cell gives a radius. A second one visits
-    the other cells that ``divide`` finds near enough. With the default division the result is exact.
+    rows share costs no more than any other. With a ``resolution``, points that round to the same multiples of it count
+    as equal. A first search in the query's own cell gives a radius. A second one visits the other cells that
+    ``divide`` finds near enough. With the defaults the result is exact.
     """
     same_site = Window.partitionBy(*_SITE).orderBy("donor")
-    donors = _with_site(donors).withColumn("copy", F.row_number().over(same_site))
+    donors = _with_site(donors, resolution).withColumn("copy", F.row_number().over(same_site))
     donors = materialize(donors.where(F.col("copy") <= k).select("space", "point", "donor"))
     samples = _sample_spaces(donors, cell_rows)
     divisions = {space: divide(sample, max(k, _SAMPLE_PER_CELL)) for space, sample in samples.items()}
     home_cell, other_cells = _cell_functions(divisions)
     donors = donors.select(home_cell("space", "point").alias("cell"), "point", "donor")
 
-    sites = _with_site(queries.select("space", "point")).dropDuplicates(_SITE)
+    queries = _with_site(queries, resolution)
+    sites = queries.select(*_SITE, "space", "point").dropDuplicates(_SITE)
     sites = materialize(sites.withColumn("cell", home_cell("space", "point")))
     at_home = materialize(_search_cells(sites.withColumn("radius", F.lit(math.inf)), donors, k))
     radii = at_home.select(*_SITE, F.array_max("found.squared_distance").alias("radius"))
@@ -60,17 +63,18 @@ def nearest_neighbors(
 
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
     answers = summarize(at_home.union(away), _SITE, neighbors=best)
-    return join_aggregate(_with_site(queries), answers, _SITE, "left").drop(*_SITE)
+    return join_aggregate(queries, answers, _SITE, "left").drop(*_SITE)
 
 
-def _with_site(df: DataFrame) -> DataFrame:
+def _with_site(df: DataFrame, resolution: float | None) -> DataFrame:
     """Name each distinct point by a 128-bit fingerprint, which sorts and joins far faster than an array of doubles."""
-    return df.withColumns({half: random_key(half, "space", "point") for half in _SITE})
+    point = F.transform("point", lambda element: F.rint(element / resolution)) if resolution else F.col("point")
+    return df.withColumns({half: random_key(half, "space", point) for half in _SITE})
 
 
 def _sample_spaces(donors: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
     """Randomly ordered sample points of each space, holding about ``_MAX_SAMPLE_NUMBERS`` numbers at most."""
-    numbers = donors.agg(F.sum(F.size("point"))).collect()[0][0] or 1
+    numbers = single_row(donors.agg(F.sum(F.size("point"))))[0] or 1
     share = min(_SAMPLE_PER_CELL / cell_rows, _MAX_SAMPLE_NUMBERS / numbers)
     drawn = donors.select("space", "point", uniform("cells", "donor").alias("draw")).where(F.col("draw") < share)
     sample = drawn.toArrow().sort_by("draw")
@@ -86,7 +90,8 @@ def _cell_functions(divisions: dict[int, Cells]) -> tuple[Callable[..., Column],
 
     @F.arrow_udf("bigint")
     def home_cell(space: pa.Array, point: pa.Array) -> pa.Array:
-        spaces, points = space.to_numpy().astype(np.int64), as_matrix(point)
+        spaces = space.to_numpy().astype(np.int64)
+        points = as_matrix(point)
         cells = spaces << 32
         for number in divisions.keys() & set(np.unique(spaces)):
             cells[spaces == number] += divisions[number].home(points[spaces == number])
@@ -94,7 +99,9 @@ def _cell_functions(divisions: dict[int, Cells]) -> tuple[Callable[..., Column],
 
     @F.arrow_udf("array<bigint>")
     def other_cells(space: pa.Array, point: pa.Array, radius: pa.Array) -> pa.Array:
-        spaces, points, visits = space.to_numpy(), as_matrix(point), [np.zeros((2, 0), dtype=np.int64)]
+        spaces = space.to_numpy()
+        points = as_matrix(point)
+        visits = [np.zeros((2, 0), dtype=np.int64)]
         for number in divisions.keys() & set(np.unique(spaces)):
             members = np.flatnonzero(spaces == number)
             rows, cells = divisions[number].nearby(points[members], radius.to_numpy()[members])
@@ -111,15 +118,19 @@ def _search_cells(visits: DataFrame, donors: DataFrame, k: int) -> DataFrame:
 
     The visitors of a much visited cell are shared out over several tasks, each of which gets the cell's donors.
     """
-    load = summarize(visits, ["cell"], shards=F.ceil(F.count("*") / _SITES_PER_TASK))
+    # There are fewer cells than points in the bounded sample.
+    load = F.broadcast(summarize(visits, ["cell"], shards=F.ceil(F.count("*") / _SITES_PER_TASK)))
     askers = visits.join(load, "cell").withColumn("shard", F.pmod(_SITE[0], "shards"))
     offers = donors.join(load, "cell").withColumn("shard", each_integer(0, F.col("shards") - 1))
     askers = askers.selectExpr("cell AS visited", "shard AS share", *_SITE, "point AS position", "radius")
 
     def search(sites: pa.Table, candidates: pa.Table) -> pa.Table:
-        rows, matches, distances = np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
+        rows = np.zeros(0, dtype=int)
+        matches = np.zeros(0, dtype=int)
+        distances = np.zeros(0)
         if len(sites) and len(candidates):
-            points, radii = as_matrix(sites["position"]), sites["radius"].to_numpy()
+            points = as_matrix(sites["position"])
+            radii = sites["radius"].to_numpy()
             rows, matches, distances = _closest(points, radii, as_matrix(candidates["point"]), k)
         served, sizes = np.unique(rows, return_counts=True)
         matched = candidates["donor"].take(matches).combine_chunks()
@@ -135,9 +146,11 @@ def _closest(points: np.ndarray, radii: np.ndarray, others: np.ndarray, k: int)
     """Point numbers, numbers of ``others`` and exact squared distances of each point's best ``k`` and their ties."""
     center = others.mean(axis=0)
     centered, found = others - center, []
-    chunk, extent = max(1, _CHUNK_DISTANCES // len(others)), (centered**2).sum(axis=1).max()
+    chunk = max(1, _CHUNK_DISTANCES // len(others))
+    extent = (centered**2).sum(axis=1).max()
     for start in range(0, len(points), chunk):
-        block, limit = points[start : start + chunk] - center, radii[start : start + chunk].copy()
+        block = points[start : start + chunk] - center
+        limit = radii[start : start + chunk].copy()
         rough = squared_distances(block, centered)
         crowded = np.flatnonzero(np.count_nonzero(rough <= limit[:, None], axis=1) > k)
         if len(crowded):
@@ -160,14 +173,16 @@ def nearest_others(df: DataFrame, key: str, point: Column, k: int, carry: Sequen
 
 
 def most_similar(df: DataFrame, key: str, vector: str, k: int, cell_rows: int = 1024) -> DataFrame:
-    """For each non-zero vector, ``k`` rows of ``rank``, ``neighbor_id`` and the exact cosine ``similarity``.
+    """For each non-zero vector, ``k`` rows of ``rank``, ``neighbor_id`` and the cosine ``similarity``.
 
     The search is approximate; see :class:`CentroidCells`.
     """
     measured = df.select(key, vector, vector_length(vector).alias("length")).where("length > 0")
     unit = F.zip_with(vector, F.array_repeat("length", F.size(vector)), lambda element, length: element / length)
     directions = materialize(measured.select(key, unit.alias("unit")))
-    found = nearest_others(directions, key, F.col("unit"), k, divide=CentroidCells, cell_rows=cell_rows)
+    # Multiples of one vector differ in their last digits once normalized, but are copies all the same.
+    search = {"divide": CentroidCells, "cell_rows": cell_rows, "resolution": 1e-6}
+    found = nearest_others(directions, key, F.col("unit"), k, **search)
 
     # Rounding makes equal directions tie exactly, so that the lower id comes first.
     def as_match(neighbor: Column) -> Column:

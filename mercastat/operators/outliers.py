@@ -61,7 +61,8 @@ def with_isolation_score(
 
     @F.arrow_udf("double")
     def score(points: pa.Array) -> pa.Array:
-        flat, row_start = as_matrix(points).ravel(), np.arange(len(points)) * len(features)
+        flat = as_matrix(points).ravel()
+        row_start = np.arange(len(points)) * len(features)
         total = np.zeros(len(points))
         for axis, cut, length in forest:
             node = np.ones(len(points), dtype=np.intp)
@@ -86,9 +87,12 @@ def _tree_samples(points: DataFrame, keys: Sequence[str], trees: int, tree_rows:
 
 def _grow_tree(sample: pd.DataFrame, depth: int) -> pd.DataFrame:
     """A complete binary tree in heap order. Below a leaf, infinite cuts pass rows on to the bottom level."""
-    tree, points = int(sample["tree"].iloc[0]), np.stack(sample["point"].to_numpy())
+    tree = int(sample["tree"].iloc[0])
+    points = np.stack(sample["point"].to_numpy())
     draws = np.random.default_rng(tree).random((2**depth, 2))
-    axis, cut, length = np.zeros(2**depth, dtype=np.int32), np.full(2**depth, np.inf), np.zeros(2**depth)
+    axis = np.zeros(2**depth, dtype=np.int32)
+    cut = np.full(2**depth, np.inf)
+    length = np.zeros(2**depth)
     pending = [(1, 0, points)]
     while pending:
         node, level, rows = pending.pop()

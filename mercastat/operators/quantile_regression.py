@@ -38,7 +38,8 @@ def quantile_lines(
     if not start.is_unique:
         return small_table(spark, [(quantile, *[None] * 5) for quantile in quantiles], _SCHEMA)
 
-    (mean_y, mean_x), (scale_y, scale_x) = start.moments.mean, start.moments.scale
+    mean_y, mean_x = start.moments.mean
+    scale_y, scale_x = start.moments.scale
     rows = df.select((F.col(feature) - mean_x) / scale_x, (F.col(start.target) - mean_y) / scale_y).toDF("x", "y")
     open_lines = [(float(quantile), 0.0, float(start.moments.correlation[0, 1]), 1.0) for quantile in quantiles]
     finished = []
@@ -70,7 +71,8 @@ def _assess_lines(rows: DataFrame, lines: list[tuple], resolution: float) -> Dat
 
     def assess(group: pd.DataFrame) -> pd.DataFrame:
         quantile, intercept, slope, _ = lines[group["index"].iloc[0]]
-        design, y = np.column_stack([np.ones(len(group)), group["x"]]), group["y"].to_numpy()
+        design = np.column_stack([np.ones(len(group)), group["x"]])
+        y = group["y"].to_numpy()
         share = (group["n"] / group["n"].sum()).to_numpy()
         best = _minimize_loss(design * share[:, None], y * share, quantile)
         residuals = y - design @ [intercept, slope]
@@ -87,7 +89,8 @@ def _minimize_loss(design: np.ndarray, y: np.ndarray, quantile: float) -> np.nda
     """Solve the dual linear program, max y'a with X'a = (1 - q) X'1 and 0 <= a <= 1, by an interior-point method."""
     line = np.linalg.lstsq(design, y, rcond=None)[0]
     residuals = y - design @ line
-    a, room = np.full(len(y), 1 - quantile), np.full(len(y), quantile)
+    a = np.full(len(y), 1 - quantile)
+    room = np.full(len(y), quantile)
     above, below = (np.maximum(side, 0) + np.abs(residuals).mean() for side in (residuals, -residuals))
     for _ in range(200):
         gap = a @ below + room @ above
@@ -102,7 +105,9 @@ def _minimize_loss(design: np.ndarray, y: np.ndarray, quantile: float) -> np.nda
         primal = 0.995 / max(1.0, np.max(-d_a / a), np.max(d_a / room))
         dual = 0.995 / max(1.0, np.max(-d_below / below), np.max(-d_above / above))
         a, room = a + primal * d_a, room - primal * d_a
-        line, below, above = line + dual * d_line, below + dual * d_below, above + dual * d_above
+        line = line + dual * d_line
+        below = below + dual * d_below
+        above = above + dual * d_above
     return line
 
 

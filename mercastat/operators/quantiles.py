@@ -27,7 +27,8 @@ def quantile_at(probability: float, count: str = "n") -> Column:
     # As a fraction, a probability like 1/3 hits a whole position exactly.
     share = Fraction(probability).limit_denominator(1_000_000)
     position = (F.col(f"{count}_total") - 1) * share.numerator / share.denominator
-    below, above = value_at(F.floor(position), count), value_at(F.ceil(position), count)
+    below = value_at(F.floor(position), count)
+    above = value_at(F.ceil(position), count)
     return below + (above - below) * F.max(position % 1)
 
 
@@ -60,7 +61,8 @@ def quantile_curve(df: DataFrame, column: str, steps: int = 100, by: Sequence[st
     first = F.greatest(F.floor((F.col("n_cum") - F.col("n") - 1) * per_position), F.lit(1))
     last = F.least(F.floor(F.col("n_cum") * per_position), F.lit(steps - 1))
     position = (F.col("n_total") - 1) * F.col("step") / steps
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    below = value_at(F.floor(position))
+    above = value_at(F.ceil(position))
     nearby = cumulative_counts(df, column, by).withColumn("step", each_integer(first, last))
     curve = summarize(nearby, [*by, "step"], observed=below + (above - below) * F.max(position % 1))
     return curve.select(*by, (F.col("step") / steps).alias("probability"), "observed")

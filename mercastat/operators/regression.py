@@ -38,7 +38,8 @@ class LinearFit:
     @cached_property
     def inverse_scatter(self) -> np.ndarray:
         """The inverse of the centered cross-products of the features."""
-        correlation, scale = self.moments.correlation[1:, 1:], self.moments.scale[1:]
+        correlation = self.moments.correlation[1:, 1:]
+        scale = self.moments.scale[1:]
         if not self.is_unique:
             return np.full_like(correlation, np.nan)
         return np.linalg.inv(correlation) / np.outer(scale, scale) / self.moments.n
@@ -88,12 +89,15 @@ class LinearFit:
         """A row's diagonal element of the hat matrix."""
         if not self.is_unique:
             return F.lit(None).cast("double")
-        centered, axes = self.centered_features(), np.linalg.cholesky(self.inverse_scatter).T
+        centered = self.centered_features()
+        axes = np.linalg.cholesky(self.inverse_scatter).T
         return add_all(linear_combination(centered, axis) ** 2 for axis in axes) + 1 / self.moments.n
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """Per ``term``: ``coefficient``, ``std_error``, ``t_stat``, ``p_value``, ``vif``, ``n`` and ``r_squared``."""
-        n, mean, inverse = self.moments.n, self.moments.mean[1:], self.inverse_scatter
+        n = self.moments.n
+        mean = self.moments.mean[1:]
+        inverse = self.inverse_scatter
         std_errors = np.sqrt(self.residual_variance * np.r_[1 / max(n, 1) + mean @ inverse @ mean, np.diag(inverse)])
         inflation = np.r_[np.nan, np.diag(inverse) * np.diag(self.moments.scatter)[1:]]
         terms = zip([INTERCEPT, *self.features], np.r_[self.intercept, self.slopes], std_errors, inflation)
@@ -128,7 +132,8 @@ def clustered_errors(df: DataFrame, fit: LinearFit, cluster: str) -> DataFrame:
 
     One row per ``term`` with ``n_clusters`` and ``clustered_se``, corrected for few clusters and few rows.
     """
-    residual, centered = F.col(fit.target) - fit.predict(), fit.centered_features()
+    residual = F.col(fit.target) - fit.predict()
+    centered = fit.centered_features()
     pulls = {
         name: F.sum(residual * linear_combination(centered, np.nan_to_num(row)))
         for name, row in zip(fit.features, fit.inverse_scatter)

@@ -99,7 +99,8 @@ def _lasso(train: Moments, alphas: np.ndarray) -> np.ndarray:
     streak = np.zeros(len(alphas))
     for _ in range(_MAX_STEPS):
         free = ahead + step * (covariance[:, None] - gram @ ahead)
-        before, slopes = slopes, free - np.clip(free, -step * alphas, step * alphas)
+        before = slopes
+        slopes = free - np.clip(free, -step * alphas, step * alphas)
         if np.abs(slopes - ahead).max() <= 1e-11 * train.scale[0]:
             break
         streak = np.where(((ahead - slopes) * (slopes - before)).sum(axis=0) > 0, 0, streak + 1)

@@ -39,7 +39,8 @@ def fill_calendar(
     if span and not by:
         totals = totals.unionByName(totals.sparkSession.range(0, 1, 1, 1).select(first.alias(period)), True)
 
-    own, in_order = F.col(period), Window.partitionBy(*by).orderBy(period, *values)
+    own = F.col(period)
+    in_order = Window.partitionBy(*by).orderBy(period, *values)
     stretches = totals.withColumns(
         {
             "_own": own,

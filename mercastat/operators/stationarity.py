@@ -16,7 +16,9 @@ CRITICAL_VALUE = -2.8615
 # MacKinnon's (1994) polynomials for the normal score of the p-value, and where each of them holds.
 _LOWER_TAIL = (2.1659, 1.4412, 0.038269)
 _UPPER_TAIL = (1.7339, 0.93202, -0.12745, -0.010368)
-_LOWEST, _SWITCH, _HIGHEST = -18.83, -1.61, 2.74
+_LOWEST = -18.83
+_SWITCH = -1.61
+_HIGHEST = 2.74
 
 
 def unit_root_tests(
@@ -29,11 +31,13 @@ def unit_root_tests(
     """
 
     def test(table: pd.DataFrame) -> pd.DataFrame:
-        y, keys = table.sort_values(period)[value].to_numpy(float), table[list(by)].iloc[0]
+        y = table.sort_values(period)[value].to_numpy(float)
+        keys = table[list(by)].iloc[0]
         return pd.DataFrame([(*keys, "level", *_test(y, max_lags)), (*keys, "change", *_test(np.diff(y), max_lags))])
 
     schema = series.selectExpr(*by, "'' AS series", "0 AS lags", "0 AS n_observations", "0D AS adf_stat").schema
-    tests, statistic = series.groupBy(*by).applyInPandas(test, schema.toNullable()), F.col("adf_stat")
+    tests = series.groupBy(*by).applyInPandas(test, schema.toNullable())
+    statistic = F.col("adf_stat")
     return tests.withColumns({"is_stationary": statistic < CRITICAL_VALUE, "p_value": _p_value(statistic)})
 
 

@@ -26,7 +26,9 @@ def with_stl(
         y = table[value].to_numpy(float)
         if len(y) < 2 * cycle:
             return {}
-        trend, weights, pattern = np.zeros(len(y)), np.ones(len(y)), np.zeros(len(y) + 2 * cycle)
+        trend = np.zeros(len(y))
+        weights = np.ones(len(y))
+        pattern = np.zeros(len(y) + 2 * cycle)
         for _ in range(1 + _ROBUSTNESS_PASSES):
             for _ in range(_INNER_PASSES):
                 for phase in range(cycle):
@@ -59,7 +61,8 @@ def _loess(y: np.ndarray, weights: np.ndarray, span: int, beyond: int = 0) -> np
     smooth = (local * (1 + tilt * (offset - center)) * y[nearest]).sum(axis=1)
 
     # Where all weights vanish, a position keeps its own value and one beyond the ends takes that of the end.
-    inside, has_weight = np.clip(at, 0, n - 1), total[:, 0] > 0
+    inside = np.clip(at, 0, n - 1)
+    has_weight = total[:, 0] > 0
     smooth = np.where(has_weight, smooth, y[inside])
     return np.where(has_weight, smooth, smooth[inside + beyond])
 

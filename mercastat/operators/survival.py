@@ -33,7 +33,8 @@ def kaplan_meier(
         "log1p(-n_events / at_risk) AS log_survival",
         "try_divide(n_events / at_risk, at_risk - n_events) AS variance",
     )
-    anyone_left, log_survival = F.col("n_events") < F.col("at_risk"), F.col("log_survival_cum")
+    anyone_left = F.col("n_events") < F.col("at_risk")
+    log_survival = F.col("log_survival_cum")
     reach = F.exp(normal_critical(confidence) * F.try_divide(F.sqrt("variance_cum"), -log_survival))
     return sum_over_ranges(risk_sets, [duration], ["log_survival", "variance"], by).select(
         *by,
@@ -87,7 +88,9 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str])
     names = [f"x{index}" for index in range(len(covariates))]
     rows = df.select(duration, F.col(event).cast("int"), *covariates).toDF("duration", "event", *names).dropna()
     moments = table_moments(rows, ["event", *names])
-    means, scales, n_events = moments.mean[1:], moments.scale[1:], round(moments.n * moments.mean[0])
+    means = moments.mean[1:]
+    scales = moments.scale[1:]
+    n_events = round(moments.n * moments.mean[0])
     design = rows.withColumns({name: (F.col(name) - mean) / scale for name, mean, scale in zip(names, means, scales)})
     hazard = F.exp(F.expr(" + ".join(f"beta[{index}] * {name}" for index, name in enumerate(names))))
     products = [f"hazard * ({min(a, b)} * {max(a, b)})" for a in ["1", *names] for b in ["1", *names]]
@@ -106,7 +109,8 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str])
     optimum = maximize(evaluate, np.zeros(len(names))) if is_identified else None
     coefficients = std_errors = np.full(len(names), np.nan)
     if optimum is not None:
-        coefficients, std_errors = optimum[0] / scales, np.sqrt(np.diag(np.linalg.inv(optimum[1].information))) / scales
+        coefficients = optimum[0] / scales
+        std_errors = np.sqrt(np.diag(np.linalg.inv(optimum[1].information))) / scales
     return CoxFit(duration, event, covariates, moments.n, n_events, means, coefficients, std_errors)
 
 
@@ -114,7 +118,9 @@ def _efron_likelihood(longest_first: list[Sequence], point: np.ndarray) -> Evalu
     """Add up the durations' terms. Hazard-weighted cross-products are laid out as (1, covariates)."""
     width = len(point) + 1
     at_risk = np.zeros((width, width))
-    value, gradient, information = 0.0, np.zeros(width - 1), np.zeros((width - 1, width - 1))
+    value = 0.0
+    gradient = np.zeros(width - 1)
+    information = np.zeros((width - 1, width - 1))
     for _, events, event_covariates, ending, failing in longest_first:
         at_risk += np.reshape(ending, at_risk.shape)
         if events:
@@ -141,7 +147,8 @@ def _tie_fractions(events: int) -> tuple[np.ndarray, np.ndarray]:
         nodes, weights = np.polynomial.legendre.leggauss(64)
         half_span = np.log((events + 0.5) / (_EXACT_TIES + 0.5)) / 2
         smooth = (_EXACT_TIES + 0.5) * np.exp(half_span * (nodes + 1))
-        left, copies = np.r_[left, smooth], np.r_[copies, weights * half_span * smooth]
+        left = np.r_[left, smooth]
+        copies = np.r_[copies, weights * half_span * smooth]
     return 1 - left / events, copies
 
 

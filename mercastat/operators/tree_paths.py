@@ -26,24 +26,35 @@ def grow_paths(
     """
     drawn = rng.poisson(class_counts[:, None, :], (2, trees, bins.shape[1])).astype(float)
     node, cell = np.nonzero(drawn.sum(axis=0))
-    bins, hits, rows = bins[:, cell], drawn[0, node, cell], drawn.sum(axis=0)[node, cell]
-    walker, walker_bins = np.arange(trees * queries.shape[1]), np.tile(queries, trees)
+    bins = bins[:, cell]
+    hits = drawn[0, node, cell]
+    rows = drawn.sum(axis=0)[node, cell]
+    walker = np.arange(trees * queries.shape[1])
+    walker_bins = np.tile(queries, trees)
     walker_node, nodes = walker // queries.shape[1], trees
     rates, sizes = np.zeros((2, depth + 1, len(walker)), dtype=np.float32)
 
     for level in range(depth + 1):
-        node_hits, node_rows = np.bincount(node, hits, nodes), np.bincount(node, rows, nodes)
+        node_hits = np.bincount(node, hits, nodes)
+        node_rows = np.bincount(node, rows, nodes)
         rates[level, walker] = (node_hits / np.maximum(node_rows, 1))[walker_node]
         if level == depth or len(walker) == 0:
             break
         feature, cut, gain = _best_splits(rng, bins, node, (hits, rows), (node_hits, node_rows), min_leaf)
         is_visited = np.bincount(walker_node, minlength=nodes) > 0
         is_split = is_visited & (gain >= 0) & (node_hits > 0) & (node_hits < node_rows)
-        first_child, nodes = 2 * np.cumsum(is_split) - 2, 2 * int(is_split.sum())
+        first_child = 2 * np.cumsum(is_split) - 2
+        nodes = 2 * int(is_split.sum())
 
-        staying, walking = np.flatnonzero(is_split[node]), np.flatnonzero(is_split[walker_node])
-        bins, hits, rows, node = bins.take(staying, axis=1), hits[staying], rows[staying], node[staying]
-        walker_bins, walker, walker_node = walker_bins.take(walking, axis=1), walker[walking], walker_node[walking]
+        staying = np.flatnonzero(is_split[node])
+        walking = np.flatnonzero(is_split[walker_node])
+        bins = bins.take(staying, axis=1)
+        hits = hits[staying]
+        rows = rows[staying]
+        node = node[staying]
+        walker_bins = walker_bins.take(walking, axis=1)
+        walker = walker[walking]
+        walker_node = walker_node[walking]
         sizes[level, walker] = node_rows[walker_node]
         node = first_child[node] + (_pick(bins, feature[node]) > cut[node])
         walker_node = first_child[walker_node] + (_pick(walker_bins, feature[walker_node]) > cut[walker_node])
@@ -59,21 +70,26 @@ def _best_splits(
     min_leaf: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node: the best Gini split among sqrt(p) random features that vary in it. The gain is -1 if there is none."""
-    (node_hits, node_rows), nodes = node_counts, len(node_counts[0])
-    lowest, highest = np.full((len(bins), nodes), 255, dtype=np.uint8), np.zeros((len(bins), nodes), dtype=np.uint8)
+    node_hits, node_rows = node_counts
+    nodes = len(node_counts[0])
+    lowest = np.full((len(bins), nodes), 255, dtype=np.uint8)
+    highest = np.zeros((len(bins), nodes), dtype=np.uint8)
     for index, values in enumerate(bins):
         np.minimum.at(lowest[index], node, values)
         np.maximum.at(highest[index], node, values)
     priority = rng.random(lowest.shape) + (highest > lowest)
 
-    best_feature, best_cut, best_gain = np.zeros(nodes, dtype=int), np.zeros(nodes, dtype=int), np.full(nodes, -1.0)
+    best_feature = np.zeros(nodes, dtype=int)
+    best_cut = np.zeros(nodes, dtype=int)
+    best_gain = np.full(nodes, -1.0)
     for _ in range(math.isqrt(len(bins))):
         feature = priority.argmax(axis=0)
         priority[feature, np.arange(nodes)] = -1
         # The histograms of all nodes lie end to end, each only as wide as its node's range of bins.
         low = _pick(lowest, feature).astype(int)
         width = np.maximum(_pick(highest, feature) - low + 1, 1)
-        start, owner = np.cumsum(width) - width, np.repeat(np.arange(nodes), width)
+        start = np.cumsum(width) - width
+        owner = np.repeat(np.arange(nodes), width)
         slot = (start - low)[node] + _pick(bins, feature[node])
         left_hits, left_rows = (
             np.bincount(slot, of_cells, len(owner)).cumsum() - (of_nodes.cumsum() - of_nodes)[owner]
@@ -87,7 +103,9 @@ def _best_splits(
         winners = np.flatnonzero(gains == gain[owner])
         cut = winners[np.searchsorted(winners, start)] - start + low
         better = gain > best_gain
-        best_feature[better], best_cut[better], best_gain[better] = feature[better], cut[better], gain[better]
+        best_feature[better] = feature[better]
+        best_cut[better] = cut[better]
+        best_gain[better] = gain[better]
     return best_feature, best_cut, best_gain
 
 

@@ -52,7 +52,8 @@ class TreeModel:
         """Add the prediction, which for a boolean target is its probability. ``df`` is read twice."""
         if self.model is None:
             return df.withColumn(name, F.lit(None).cast("double"))
-        bins, binned = self.binning.columns, self.binning.apply(df)
+        bins = self.binning.columns
+        binned = self.binning.apply(df)
         if self.binning.max_cells > MAX_SHARED_CELLS:
             return self._predict(binned, name).drop(*bins)
         cells = binned.select(*bins).distinct().repartition(df.sparkSession.sparkContext.defaultParallelism)

@@ -48,7 +48,8 @@ class Marketplace:
 
         A small table is broadcast. Beyond that size the join is shuffled, with bestsellers and the like salted.
         """
-        lookup, (key, referring_table) = self.table(name), _LOOKUPS[name]
+        lookup = self.table(name)
+        key, referring_table = _LOOKUPS[name]
         if stored_bytes(lookup) <= _BROADCAST_BYTES:
             return rows.join(F.broadcast(lookup), key, how)
         sample = some_files(self.table(referring_table), _SAMPLED_BYTES).select(key).sample(0.01, seed=0)

@@ -42,7 +42,7 @@ _folder_lock = threading.Lock()
 def build_session(
     name: str = "mercastat", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
+    """Start a session with ``DEFAULT_SETTINGS``, which ``settings`` override. All else is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

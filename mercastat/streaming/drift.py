@@ -31,7 +31,8 @@ def watch_drift(values: DataFrame, period: str, baseline: DataFrame, output: Job
         untouched = None
         if output.exists(CURRENT):
             is_touched = F.col(period).isin([row[period] for row in collect_bounded(counts.select(period).distinct())])
-            stored, untouched = stored.where(is_touched), output.read(CURRENT).where(~is_touched)
+            stored = stored.where(is_touched)
+            untouched = output.read(CURRENT).where(~is_touched)
         tests = drift_tests(stored.unionByName(output.read(BASELINE, "value double, n bigint"), True), period)
         output.write(CURRENT, tests if untouched is None else tests.unionByName(untouched))
 

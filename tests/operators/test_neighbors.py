@@ -34,6 +34,15 @@ def test_centroid_search_keeps_its_recall_with_and_without_clusters(spark, separ
     assert len(result) == 20_000 and (result.similarity >= fifth[result.id] - 1e-9).mean() > 0.93
 
 
+def test_a_third_of_all_vectors_may_be_multiples_of_one(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[::3] = vectors[0] * rng.uniform(0.1, 9, (1000, 1))
+    table = spark.createDataFrame(pd.DataFrame({"id": range(3000), "vector": list(vectors.astype(np.float32))}))
+    copies = fetch(most_similar(table, "id", "vector", 5).where("id % 3 = 0"))
+    assert len(copies) == 5000 and (copies.similarity == 1).all() and copies.neighbor_id.nunique() < 100
+
+
 def test_clustered_data_needs_few_probes():
     rng = np.random.default_rng(2)
     cells = CentroidCells(rng.normal(size=(6000, 32)) + 3 * rng.normal(size=(40, 32))[rng.integers(40, size=6000)], 32)
