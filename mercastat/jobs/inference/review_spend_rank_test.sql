@@ -8,13 +8,14 @@ WITH ranked AS (
 ), test AS (
     SELECT count(*) FILTER (is_one) AS n_one, count(*) FILTER (NOT is_one) AS n_five,
            median(amount) FILTER (is_one) AS median_one, median(amount) FILTER (NOT is_one) AS median_five,
-           sum(place) FILTER (is_one) - n_one * (n_one + 1) / 2 AS u_stat,
-           (abs(u_stat - n_one * n_five / 2) - 0.5) / sqrt(n_one * n_five / count(*) * var_samp(place)) AS z_stat
+           sum(if(is_one, place, 0)) - n_one * (n_one + 1) / 2 AS u_stat,
+           (abs(u_stat - n_one * n_five / 2) - 0.5)
+           / nullif(sqrt(n_one * n_five / count(*) * var_samp(place)), 0) AS z_stat
     FROM ranked
 )
 SELECT *,
        -- Craig's integral for the two-sided normal tail.
-       list_avg([exp(-0.5 * (greatest(z_stat, 0) / sin((i + 0.5) * pi() / 40000)) ^ 2) FOR i IN range(20000)])
+       list_avg([exp(-0.5 * (if(z_stat < 0, 0, z_stat) / sin((i + 0.5) * pi() / 40000)) ^ 2) FOR i IN range(20000)])
            AS p_value,
        p_value < 0.05 AS significant
 FROM test

@@ -40,8 +40,8 @@ def order_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     The vector holds the five standardized amounts, 24 indicators of the hour, and two of weekday and weekend.
     """
     orders = materialize(order_features(Marketplace(spark, data_dir)))
-    orders = fill_gaps(orders, {"freight_ratio": 0.0, **modes(orders, list(LEVELS))})
-    indicators = [F.expr(f"double({name} <=> {level})") for name, levels in LEVELS.items() for level in levels]
+    orders = fill_gaps(orders, modes(orders, list(LEVELS))).fillna(0, ["freight_ratio", *LEVELS])
+    indicators = [F.expr(f"double({name} = {level})") for name, levels in LEVELS.items() for level in levels]
     table = orders.select(
         KEY,
         LABEL,

@@ -8,9 +8,9 @@ WITH totals AS (
     GROUP BY order_id, is_late, order_purchase_timestamp
 ), filled AS (
     SELECT * EXCLUDE (own_hour, own_weekend), coalesce(freight / nullif(price + 0.01, 0), 0) AS freight_ratio,
-           coalesce(own_hour, (SELECT own_hour FROM totals GROUP BY 1 ORDER BY count(own_hour) DESC, 1 LIMIT 1))
+           coalesce(own_hour, (SELECT own_hour FROM totals GROUP BY 1 ORDER BY count(own_hour) DESC, 1 LIMIT 1), 0)
                AS purchase_hour,
-           coalesce(own_weekend, (SELECT avg(own_weekend::INTEGER) > 0.5 FROM totals)) AS is_weekend
+           coalesce(own_weekend, (SELECT avg(own_weekend::INTEGER) > 0.5 FROM totals), false) AS is_weekend
     FROM totals
 )
 SELECT *,

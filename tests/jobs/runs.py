@@ -22,6 +22,10 @@ class Run:
         """The result, sorted by the given columns."""
         return self.table.to_pandas().sort_values(list(order), ignore_index=True)
 
+    def published(self, name: str, *order: str) -> pd.DataFrame:
+        """A supporting table, sorted by the given columns."""
+        return pd.read_parquet(self.output.path(name)).sort_values(list(order), ignore_index=True)
+
 
 def checks(*jobs: Job, on: Sequence[str] = ("sample", "hostile")) -> Callable:
     """Run a test once per job and data folder. It receives the fixtures ``run`` and ``data``."""
