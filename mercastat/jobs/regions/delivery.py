@@ -10,6 +10,7 @@ from mercastat.jobs import job
 from mercastat.operators.density import hexagon_counts, kernel_density
 from mercastat.operators.describe import box_summary
 from mercastat.operators.frames import attach, summarize
+from mercastat.operators.joins import look_up
 from mercastat.operators.quantiles import QUARTILES, quantiles
 from mercastat.operators.survival import kaplan_meier, median_survival
 from mercastat.plans.marketplace import Marketplace
@@ -80,6 +81,6 @@ def _order_distances(shop: Marketplace) -> DataFrame:
     orders = shop.look_up(orders, "sellers", ["order_id"])
     for side in ("seller", "customer"):
         prefix = f"{side}_zip_code_prefix"
-        orders = orders.join(centers.toDF(prefix, f"{side}_lat", f"{side}_lng"), prefix)
+        orders = look_up(orders, centers.toDF(prefix, f"{side}_lat", f"{side}_lng"), [prefix], ["order_id"])
     km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     return orders.select("order_id", km.alias("km"), "freight", "is_late")

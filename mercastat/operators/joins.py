@@ -5,36 +5,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import each_integer
-from mercastat.functions.randomness import random_index
-from mercastat.operators.frames import summarize
-from mercastat.session import materialize
+from mercastat.functions.arithmetic import ColumnOrName, each_integer
+from mercastat.functions.randomness import random_key
+from mercastat.operators.frames import attach, summarize
+from mercastat.session import materialize, shuffle_partitions
 
-_HOT_KEYS = 100
+SALTS = "_salts"
+MAX_BROADCAST_ROWS = 500_000
 
+# A key is cut into slices of which one task's fair share of the rows holds this many.
+_SLICES_PER_TASK = 8
 
-def hot_keys(df: DataFrame, key: str, count: str | None = None) -> list:
-    """The most frequent keys of a sample, or of a table of counts. Salting one that is not really hot does no harm."""
-    frequencies = summarize(df.dropna(subset=key), [key], _n=F.sum(count) if count else F.count("*"))
-    return [row[key] for row in frequencies.orderBy(F.desc("_n"), key).limit(_HOT_KEYS).collect()]
+
+def hot_keys(df: DataFrame, keys: Sequence[str], count: str | None = None) -> DataFrame:
+    """The keys too frequent for one task, with the number of ``SALTS`` that their share of all rows calls for.
+
+    ``df`` holds the rows, or their number in the column ``count``. The result is safe to broadcast: shares add up to
+    one, so it has fewer than eight rows per shuffle partition, whatever the data.
+    """
+    slices = _SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
+    frequencies = summarize(df, keys, _n=F.sum(count) if count else F.count("*"))
+    shares = attach(frequencies, summarize(frequencies, _total=F.sum("_n")))
+    salts = shares.select(*keys, F.ceil(F.try_divide("_n", "_total") * slices).alias(SALTS))
+    return materialize(salts.where(F.col(SALTS) > 1).repartition(1))
 
 
 def salted_join(
-    df: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: Sequence[str], how: str = "inner"
+    df: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[ColumnOrName],
+    how: str = "inner",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which the rows of each ``hot`` key are dealt over all tasks.
+    """An inner or left join in which the rows of each hot key are dealt over several tasks.
 
-    ``spread_by`` names columns that tell those rows apart. Only the lookup rows of the hot keys are copied.
+    ``spread_by`` names columns that tell those rows apart. Only the lookup rows of the hot keys are copied. Unless
+    ``hot`` gives the result of :func:`hot_keys`, the keys of ``df`` are counted first.
     """
-    salts = F.when(F.col(key).isin(hot), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-    dealt = df.withColumn("_salt", random_index(salts, "salt", *spread_by))
-    return dealt.join(lookup.withColumn("_salt", each_integer(0, salts - 1)), [key, "_salt"], how).drop("_salt")
+    hot = F.broadcast(hot_keys(df, keys) if hot is None else hot)
+    salts = F.coalesce(SALTS, F.lit(1))
+    drawn = attach(df.withColumn("_salt", random_key("salt", *spread_by)), hot, keys)
+    dealt = drawn.withColumn("_salt", F.pmod("_salt", salts)).drop(SALTS)
+    copied = attach(lookup, hot, keys).withColumn("_salt", each_integer(0, salts - 1)).drop(SALTS)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_aggregate(df: DataFrame, aggregate: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate of any size that has one row per key, leaving hot keys to adaptive execution.
-
-    That splits a key only if both sides come straight from a shuffle. An aggregate on the join key does not, unless it
-    is materialized first.
-    """
-    return df.join(materialize(aggregate), list(on), how)
+def look_up(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[ColumnOrName], how: str = "inner"
+) -> DataFrame:
+    """Join to a materialized table of narrow rows: by broadcast if it has few enough, else as :func:`salted_join`."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return df.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(df, lookup, keys, spread_by, how)

@@ -14,7 +14,7 @@ from mercastat.functions.randomness import random_key, uniform
 from mercastat.functions.vectors import vector_length
 from mercastat.operators.cells import BoxCells, Cells, CentroidCells, squared_distances
 from mercastat.operators.frames import as_lists, as_matrix, single_row, summarize
-from mercastat.operators.joins import join_aggregate
+from mercastat.operators.joins import salted_join
 from mercastat.operators.ordering import running_totals
 from mercastat.session import materialize
 
@@ -63,7 +63,7 @@ def nearest_neighbors(
 
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
     answers = summarize(at_home.union(away), _SITE, neighbors=best)
-    return join_aggregate(queries, answers, _SITE, "left").drop(*_SITE)
+    return salted_join(queries, answers, _SITE, queries.columns, "left").drop(*_SITE)
 
 
 def _with_site(df: DataFrame, resolution: float | None) -> DataFrame:
@@ -210,5 +210,6 @@ def nearest_value_join(left: DataFrame, right: DataFrame, on: str, key: str) ->
     def preference(offer: Column) -> Column:
         return F.struct(F.abs(offer[on] - F.col("seeker")[on]), offer[key], offer.alias("offer"))
 
-    matched = join_aggregate(placed.where("slot = 0").selectExpr("seeker", "slot_cum AS gap"), around, ["gap"])
+    waiting = placed.where("slot = 0").selectExpr("seeker", "slot_cum AS gap")
+    matched = salted_join(waiting, around, ["gap"], [F.col("seeker")[key]])
     return matched.select("seeker.*", F.array_min(F.transform("offers", preference))["offer"].alias("match"))

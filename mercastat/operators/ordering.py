@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import ColumnOrName, constant_array
 from mercastat.operators.frames import summarize
-from mercastat.operators.joins import hot_keys, salted_join
+from mercastat.operators.joins import look_up
 from mercastat.session import materialize
 
 RANGE = "_range"
@@ -20,8 +20,6 @@ RANGE = "_range"
 # monotonically_increasing_id holds the partition in its high bits and counts rows in this many low bits.
 _ROW_BITS = 33
 
-_MAX_BROADCAST_RANKS = 1_000_000
-
 
 def split_into_ranges(df: DataFrame, order: Sequence[ColumnOrName], ranges: int | None = None) -> DataFrame:
     """Number consecutive, similarly large stretches of ``order`` in the column ``RANGE``.
@@ -104,16 +102,10 @@ def with_positions(df: DataFrame, order: Sequence[ColumnOrName], name: str = "po
 def average_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each of the columns by its rank from 1, ties sharing their average rank. Null stays null."""
     counts = cumulative_counts(df.unpivot([], list(columns), "metric", "value"), "value", ["metric"])
-    ranks = materialize(counts.selectExpr("metric", "value AS _value", "n", "n_cum - (n - 1) / 2 AS _rank"))
-    distinct = dict(ranks.groupBy("metric").count().collect())
+    ranks = materialize(counts.selectExpr("metric", "value AS _value", "n_cum - (n - 1) / 2 AS _rank"))
     ranked = df
     for column in columns:
         rows = ranked.withColumn("_value", F.col(column).cast("double"))
-        own_ranks = ranks.where(F.col("metric") == column)
-        lookup = own_ranks.select("_value", "_rank")
-        if distinct.get(column, 0) <= _MAX_BROADCAST_RANKS:
-            joined = rows.join(F.broadcast(lookup), "_value", "left")
-        else:
-            joined = salted_join(rows, lookup, "_value", hot_keys(own_ranks, "_value", "n"), df.columns, "left")
+        joined = look_up(rows, ranks.where(F.col("metric") == column).drop("metric"), ["_value"], df.columns, "left")
         ranked = joined.withColumn(column, F.col("_rank")).select(*df.columns)
     return ranked

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mercastat.functions.arithmetic import money_sum, sum_or_zero
 from mercastat.functions.dates import days_between
 from mercastat.operators.joins import hot_keys, salted_join
-from mercastat.sources.tables import read_table, some_files, stored_bytes
+from mercastat.sources.tables import read_table, stored_bytes
 
 LINE_KEY = ["order_id", "order_item_id"]
 PERSON = "customer_unique_id"
@@ -25,7 +25,6 @@ _LOOKUPS = {
     "category_translation": ("product_category_name", "products"),
 }
 _BROADCAST_BYTES = 10 << 20
-_SAMPLED_BYTES = 8 << 30
 
 
 @dataclass(frozen=True)
@@ -52,8 +51,7 @@ class Marketplace:
         key, referring_table = _LOOKUPS[name]
         if stored_bytes(lookup) <= _BROADCAST_BYTES:
             return rows.join(F.broadcast(lookup), key, how)
-        sample = some_files(self.table(referring_table), _SAMPLED_BYTES).select(key).sample(0.01, seed=0)
-        return salted_join(rows, lookup, key, hot_keys(sample, key), row_key, how)
+        return salted_join(rows, lookup, [key], row_key, how, hot_keys(self.table(referring_table), [key]))
 
     def orders(self) -> DataFrame:
         """One row per order, with its three times and the fractional days between them.

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercastat.functions.randomness import random_index
-
 SHOP_SCHEMAS = {
     "shop_orders": (
         "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
@@ -55,11 +53,6 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def some_files(table: DataFrame, size: int) -> DataFrame:
-    """The rows in about ``size`` bytes of randomly chosen files of a table. The other files are not opened."""
-    return table.where(random_index(1 + stored_bytes(table) // size, "files", "_metadata.file_path") == 0)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read the files of a table as they arrive. A backlog is worked off ``files_per_batch`` files at a time."""
     # A file stream takes a plain path for a folder; a pattern also matches a table that is a single file.

@@ -6,29 +6,59 @@ from pyspark.sql import functions as F
 from mercastat.jobs import sql_definition
 from mercastat.jobs.modeling.features import order_feature_table
 from mercastat.jobs.monitoring.streams import stream_cancellation_cusum
+from mercastat.jobs.regions.delivery import shipping_distance_analysis
 from mercastat.jobs.regions.states import state_flow_centrality
-from mercastat.operators.joins import hot_keys, salted_join
+from mercastat.operators import joins
+from mercastat.operators.neighbors import nearest_others, nearest_value_join
 from mercastat.plans import marketplace
-from mercastat.sources.tables import some_files, stored_bytes
-from tests.support import assert_same_rows, fetch
+from tests.support import assert_same_rows, fetch, largest_task_share
 
+ROWS = 9000
 
-def test_a_hot_key_is_dealt_over_the_tasks(spark):
-    rows = spark.range(9000).selectExpr("id", "nullif(if(id % 3 > 0, 7, id % 500), 9) AS key")
-    lookup = spark.range(400).selectExpr("id AS key", "-id AS value").hint("merge")
-    joined = salted_join(rows, lookup, "key", hot_keys(rows.sample(0.1, 0), "key"), ["id"], "left")
-    result = fetch(joined.withColumn("task", F.spark_partition_id()))
-    assert_same_rows(result.drop(columns="task"), fetch(rows.join(lookup, "key", "left")))
-    assert result.task[result.key == 7].nunique() > 1
 
-
-@pytest.mark.parametrize("job", [order_feature_table, state_flow_centrality, stream_cancellation_cusum])
-def test_jobs_agree_when_no_table_is_small_enough_to_broadcast(spark, hostile, monkeypatch, job):
+@pytest.fixture(autouse=True)
+def nothing_is_broadcast(monkeypatch):
     monkeypatch.setattr(marketplace, "_BROADCAST_BYTES", 0)
-    assert_same_rows(fetch(job(spark, hostile.dir)), hostile.sql(sql_definition(job)))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+
+
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_a_hot_key_is_dealt_over_the_tasks(wide_spark, hot):
+    rows = wide_spark.range(ROWS).selectExpr("id", f"nullif(if(id < 3000, {hot}, id % 500), 9) AS key")
+    lookup = wide_spark.range(400).selectExpr("id AS key", "-id AS value")
+    joined = joins.look_up(rows, lookup, ["key"], ["id"], "left")
+    assert_same_rows(fetch(joined), fetch(rows.join(lookup, "key", "left")))
+    assert largest_task_share(joined) < 0.12
+
+
+def test_salts_follow_the_share_of_the_rows(wide_spark):
+    rows = wide_spark.range(ROWS).selectExpr("CASE WHEN id < 4500 THEN -1 WHEN id < 5625 THEN -2 ELSE id END AS key")
+    assert dict(joins.hot_keys(rows, ["key"]).collect()) == {-1: 96, -2: 24}
+
 
+def test_a_bestseller_is_found_in_files_sorted_by_product(wide_spark, tmp_path):
+    files = wide_spark.range(0, ROWS, 1, 30)
+    lines = files.selectExpr("string(id) AS order_id", "string(greatest(id, 3000)) AS product_id")
+    lines.write.parquet(f"{tmp_path}/order_items.parquet")
+    lines.select("product_id").distinct().write.parquet(f"{tmp_path}/products.parquet")
+    joined = marketplace.Marketplace(wide_spark, str(tmp_path)).product_lines()
+    assert joined.count() == ROWS and largest_task_share(joined) < 0.12
 
-def test_a_sample_of_files_consists_of_whole_files(spark, tmp_path):
-    spark.range(0, 8000, 1, 80).write.parquet(f"{tmp_path}/table")
-    table = spark.read.parquet(f"{tmp_path}/table")
-    assert some_files(table, stored_bytes(table) // 2).count() in range(100, 6000, 100)
+
+def test_rows_at_one_point_do_not_meet_in_one_task(wide_spark):
+    rows = wide_spark.range(ROWS).selectExpr("id", "double(greatest(id, 3000)) AS x")
+    assert largest_task_share(nearest_others(rows, "id", F.array("x"), 2)) < 0.12
+
+
+def test_rows_beyond_the_last_value_do_not_meet_in_one_task(wide_spark):
+    left = wide_spark.range(ROWS).selectExpr("id", "id + 0.25D AS x")
+    right = wide_spark.range(6000).selectExpr("-id AS id", "double(id) AS x")
+    matched = nearest_value_join(left, right, "x", "id")
+    assert matched.where("match.x = least(id, 5999)").count() == ROWS and largest_task_share(matched) < 0.12
+
+
+@pytest.mark.parametrize(
+    "job", [order_feature_table, state_flow_centrality, stream_cancellation_cusum, shipping_distance_analysis]
+)
+def test_jobs_agree_when_no_table_is_small_enough_to_broadcast(spark, hostile, job):
+    assert_same_rows(fetch(job(spark, hostile.dir)), hostile.sql(sql_definition(job)))

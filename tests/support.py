@@ -34,6 +34,11 @@ def fetch(df: DataFrame, *order: str) -> pd.DataFrame:
     return frame.sort_values(list(order), ignore_index=True) if order else frame
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    return fetch(df.selectExpr("*", "spark_partition_id() AS task")).task.value_counts(normalize=True).max()
+
+
 def close(actual, expected, rtol: float = 1e-7, atol: float = 1e-10) -> None:
     """Assert that numbers agree; a missing value equals only a missing value."""
     np.testing.assert_allclose(np.asarray(actual, dtype=float), np.asarray(expected, dtype=float), rtol, atol)
