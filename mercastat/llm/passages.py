@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mercastat.llm.arrays import expand_ranges, run_starts, sliding_hash, sliding_minimum, text_chunks, whole_groups
 from mercastat.llm.documents import KEY, or_empty
 from mercastat.operators.frames import summarize
-from mercastat.operators.joins import salted_join
+from mercastat.operators.joins import look_up
 from mercastat.session import store
 
 RUN_COLUMNS = [*KEY, "start", "windows", "anchor"]
@@ -138,9 +138,10 @@ def remove_windows(
         partial(_cut_excerpts, windowing=windowing), f"{RUN_SCHEMA}, excerpt binary"
     )
     place = F.struct(*KEY, "start")
-    distinct = summarize(excerpts, ["anchor", "windows", "excerpt"], first=F.min(place), last=F.max(place))
+    # Excerpts overlap, so they take little room in a table, where no two of their shuffles have to exist at once.
+    distinct = summarize(store(excerpts), ["anchor", "windows", "excerpt"], first=F.min(place), last=F.max(place))
     spared = (
-        distinct.selectExpr("first.*", "windows", "anchor", "excerpt", "first != last AS recurs")
+        store(distinct.selectExpr("first.*", "windows", "anchor", "excerpt", "first != last AS recurs"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_spared_runs, spare=spare), "id long, text_hash long, start long, windows long")
@@ -155,8 +156,8 @@ def _text() -> Column:
 
 
 def _runs_by_document(suspects: DataFrame, crowd: int) -> DataFrame:
-    crowded = summarize(suspects, ["anchor"], crowded=F.count("*") > crowd).where("crowded")
-    marked = salted_join(suspects, crowded, ["anchor"], [*KEY, "start"], "left")
+    crowded = store(summarize(suspects, ["anchor"], crowded=F.count("*") > crowd).where("crowded"))
+    marked = look_up(suspects, crowded, ["anchor"], [*KEY, "start"], "left")
     return summarize(marked, KEY, runs=F.collect_set(F.struct("start", "windows", "anchor", "crowded")))
 
 
