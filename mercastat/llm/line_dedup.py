@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercastat.functions.randomness import random_index
-from mercastat.llm.documents import KEY, WHITE_SPACE, ascii_lower, compute_once, keyed, or_empty, unwrap
+from mercastat.llm.documents import KEY, WHITE_SPACE, ascii_lower, keyed, or_empty, unwrap
 from mercastat.operators.frames import summarize
 from mercastat.operators.joins import SALTS, hot_keys
 from mercastat.session import materialize, store
@@ -26,13 +26,13 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_documents: int =
     Adds ``n_lines``, ``n_dropped`` and ``kept_text``, the other lines as they were.
     """
     bitmaps = store(keep_bitmaps(docs, min_chars, min_documents))
-    lines = compute_once(keyed(docs).join(bitmaps, KEY, "left"), lines=_lines())
+    lines = keyed(docs).join(bitmaps, KEY, "left").withColumn("lines", _lines())
 
     def is_kept(_: Column, position: Column) -> Column:
         word = F.try_element_at("keep", F.floor(position / _WORD_BITS))
         return F.coalesce(F.getbit(word, position % _WORD_BITS) == 1, F.lit(True))
 
-    kept = compute_once(lines, kept=F.filter("lines", is_kept))
+    kept = lines.withColumn("kept", F.filter("lines", is_kept))
     n_lines = F.size("lines").cast("long")
     return unwrap(kept, n_lines=n_lines, n_dropped=n_lines - F.size("kept"), kept_text=F.array_join("kept", "\n"))
 

@@ -1,17 +1,45 @@
 """Each operator applied to a whole table of a corpus folder. The reports carry digests in place of the texts."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mercastat.llm.documents import WORD, or_empty
+from mercastat.llm.embedding_dedup import near_duplicate_vectors
+from mercastat.llm.jaccard_join import near_duplicate_groups
 from mercastat.llm.line_dedup import drop_common_lines
+from mercastat.llm.mixing import cycled_weights, mix_sources
+from mercastat.llm.packing import pack_pieces
+from mercastat.llm.quality_rules import judge_quality, learn_quality_rules
+from mercastat.llm.sharding import assign_shards
 from mercastat.llm.substring_dedup import remove_repeated_passages
 from mercastat.llm.suffix_dedup import remove_later_copies
 from mercastat.llm.tables import read_corpus
+from mercastat.llm.tokens import token_pieces
+
+SHARDS = 24
+RECORD_HEADER_BYTES = 8
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
+SEQUENCE_TOKENS = 4096
+
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_VOLUME = 1.5
+MAX_EPOCHS = 2
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir).select("doc_id", "text")
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document and say whether the base checks and the rules learned from the labels keep it."""
+    docs = _texts(spark, data_dir)
+    return judge_quality(docs, learn_quality_rules(docs, read_corpus(spark, data_dir, "labels"))).drop("text")
+
+
 def common_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that each document loses because at least three documents share them."""
     return drop_common_lines(_texts(spark, data_dir)).selectExpr(
@@ -35,3 +63,60 @@ def later_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least three quarters of their five-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir)).drop("text")
+
+
+def similar_vector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.9, and keep the first of each group."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return near_duplicate_vectors(vectors).drop("embedding")
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents into 24 shards of nearly equal bytes, equal texts into the same one."""
+    text = or_empty("text").cast("binary")
+    records = _texts(spark, data_dir).select(
+        "doc_id",
+        (F.length(text).cast("long") + RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    return assign_shards(records, F.col("size"), F.col("text_hash"), SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+    )
+
+
+def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize the documents and give each piece its place in a sequence of at most 4096 tokens."""
+    return plan_sequences(_texts(spark, data_dir))
+
+
+def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words a mix of one and a half times the corpus takes from each document."""
+    return plan_mix(read_corpus(spark, data_dir)).selectExpr(
+        "doc_id", "size", "source_size", "target", "copies * size AS taken"
+    )
+
+
+def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of the documents with their places. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID, by_word=True)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digests, SEQUENCE_TOKENS, order=["doc_id", "piece", "ids_crc32"])
+
+
+def plan_mix(docs: DataFrame) -> DataFrame:
+    """The ``copies`` of every row, which is named by its ``doc_id`` and the ``row_hash`` of its text and source."""
+    sizes = docs.select(
+        "doc_id",
+        "source",
+        F.xxhash64("text", "source").alias("row_hash"),
+        F.regexp_count(or_empty("text"), F.lit(WORD)).alias("size"),
+    )
+    weights = cycled_weights(docs, SOURCE_WEIGHTS)
+    return mix_sources(sizes, F.col("size"), weights, MIX_VOLUME, MAX_EPOCHS, key=["doc_id", "row_hash"])

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +47,12 @@ def odd_rows(seed: int = 0) -> list[tuple[int | None, str | None]]:
         *originals[:4] * 2,
         *(edited(rng, text, 2) for text in originals[5:15]),
         *(prose(rng, rng.randrange(40)) + passage + prose(rng, rng.randrange(40)) for _ in range(25)),
-        *["", None, " \n\t ", "a" * 100, "b" * 101, "ha " * 35, "ho " * 36, "x y z " * 300, "\0" * 150, "\0" * 99 + "."],
+        *["", None, " \n\t ", "a" * 100, "b" * 101, "ha " * 35, "ho " * 36],
+        *["x y z " * 300, "\0" * 150, "\0" * 99 + "."],
     ]
     ids = rng.sample(range(-50, 10**6), len(texts))
-    lone = prose(rng, 80)
-    return [*zip(ids, texts), (None, passage), (None, None), (ids[20], prose(rng, 70)), (1 << 62, lone), (1 << 62, lone)]
+    repeated = (1 << 62, prose(rng, 80))
+    return [*zip(ids, texts), (None, passage), (None, None), (ids[20], prose(rng, 70)), repeated, repeated]
 
 
 def as_documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
@@ -67,3 +69,28 @@ def assert_columns_kept(result: list, replaced: set[str]) -> None:
     """Assert that the clashing columns came through, other than those that results replace."""
     assert len({name.lower() for name in result[0].__fields__}) == len(result[0])
     assert all(row[name] == "mine" for row in result for name in CLASHING if name.lower() not in replaced)
+
+
+def shingle_set(text: str | None, size: int = 5) -> set[tuple[str, ...]]:
+    """The distinct runs of ``size`` lower-cased words; a shorter text is a single run."""
+    words = split_words(lower_ascii(text or ""))
+    return {tuple(words[start : start + size]) for start in range(max(1, len(words) - size + 1)) if words}
+
+
+def least_reachable(links: list) -> dict[int, int]:
+    """For each linked node, the least one that links lead to."""
+    least = {node: node for link in links for node in link}
+    while unsettled := [(a, b) for a, b in links if least[a] != least[b]]:
+        for a, b in unsettled:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
+def assert_packed(pieces: list, capacity: int) -> int:
+    """Assert that the pieces fill sequences numbered from 0 without gaps or overflow, and return their number."""
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) <= capacity and sorted(filled) == list(range(len(filled)))
+    return len(filled)

@@ -72,8 +72,10 @@ def test_two_letters_repeat_by_chance_in_every_alignment(spark, size):
     rng = random.Random(size)
     letters = [rng.choices("ab", k=rng.randrange(80)) for _ in range(40)]
     spaced, dense = (list(enumerate(gap.join(text) for text in letters)) for gap in (" ", ""))
-    assert_repeats_removed(spaced, remove_repeated_passages(as_documents(spark, spaced), size, crowd=60).collect(), size)
-    assert_later_copies_removed(dense, remove_later_copies(as_documents(spark, dense), size, crowd=60).collect(), size)
+    by_words = remove_repeated_passages(as_documents(spark, spaced), size, crowd=60)
+    by_bytes = remove_later_copies(as_documents(spark, dense), size, crowd=60)
+    assert_repeats_removed(spaced, by_words.collect(), size)
+    assert_later_copies_removed(dense, by_bytes.collect(), size)
 
 
 def test_very_long_texts_are_read_to_their_end(spark):
