@@ -1,9 +1,10 @@
-"""Two tail probabilities that have no closed form. They run as Arrow UDFs on one summary row per test."""
+"""Two tail probabilities that have no closed form. They run on batches of summary rows, once per distinct test."""
 
 import math
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +28,13 @@ def fisher_p_value(a: ColumnOrName, b: ColumnOrName, c: ColumnOrName, d: ColumnO
 
 
 def _on_complete_rows(function: Callable[..., float | None], *columns: ColumnOrName) -> Column:
-    return F.udf(lambda *values: None if None in values else function(*values), "double", useArrow=True)(*columns)
+    @F.arrow_udf("double")
+    def evaluate(*arrays: pa.Array) -> pa.Array:
+        rows = list(zip(*(array.to_pylist() for array in arrays)))
+        results = {row: function(*row) for row in set(rows) if None not in row}
+        return pa.array(map(results.get, rows), pa.float64())
+
+    return evaluate(*columns)
 
 
 def _normal_cdf(z: np.ndarray) -> np.ndarray:

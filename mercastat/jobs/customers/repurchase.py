@@ -7,7 +7,7 @@ from mercastat.jobs import job
 from mercastat.operators.customers import time_to_second_purchase
 from mercastat.operators.frames import number, summarize
 from mercastat.operators.quantiles import quantile_values
-from mercastat.operators.survival import cox_survival_curves, fit_cox, kaplan_meier
+from mercastat.operators.survival import CoxFit, cox_survival_curves, fit_cox, kaplan_meier
 from mercastat.plans.marketplace import PERSON, Marketplace
 from mercastat.session import materialize
 from mercastat.sources.output import JobOutput
@@ -45,13 +45,28 @@ def repurchase_cox(spark: SparkSession, data_dir: str, output: JobOutput | None
 
     Also publishes the fitted ``survival_curves`` of a small, a typical and a large first order.
     """
-    people = materialize(_histories(Marketplace(spark, data_dir)).select(DURATION, EVENT, COVARIATE).dropna())
-    fit = fit_cox(people, DURATION, EVENT, [COVARIATE])
+    people, fit = _hazard_model(spark, data_dir)
     if output:
-        values = quantile_values(people, COVARIATE, [percent / 100 for percent in CURVE_PERCENTILES])
-        profiles = [
-            F.struct(F.lit(percent).alias("percentile"), number(value).alias(COVARIATE))
-            for percent, value in zip(CURVE_PERCENTILES, values)
-        ]
-        output.write("survival_curves", cox_survival_curves(people, fit, F.array(*profiles)))
+        output.write("survival_curves", _fitted_curves(people, fit))
     return fit.summary(spark).drop("term").withColumnRenamed("n", "n_people")
+
+
+@job
+def repurchase_cox_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the fitted chance of no second purchase yet, day by day, after a small, a typical and a large first one."""
+    return _fitted_curves(*_hazard_model(spark, data_dir))
+
+
+def _hazard_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CoxFit]:
+    people = materialize(_histories(Marketplace(spark, data_dir)).select(DURATION, EVENT, COVARIATE).dropna())
+    return people, fit_cox(people, DURATION, EVENT, [COVARIATE])
+
+
+def _fitted_curves(people: DataFrame, fit: CoxFit) -> DataFrame:
+    values = quantile_values(people, COVARIATE, [percent / 100 for percent in CURVE_PERCENTILES])
+    profiles = [
+        F.struct(F.lit(percent).alias("percentile"), number(value).alias(COVARIATE))
+        for percent, value in zip(CURVE_PERCENTILES, values)
+    ]
+    curves = cox_survival_curves(people, fit, F.array(*profiles))
+    return curves.select("percentile", DURATION, COVARIATE, "cumulative_hazard", "survival")

@@ -8,7 +8,7 @@ from mercastat.functions.dates import SECONDS_PER_DAY, seconds_between
 from mercastat.jobs import job
 from mercastat.operators.clustering import silhouette, with_clusters
 from mercastat.operators.customers import recency_frequency_monetary
-from mercastat.operators.frames import attach, summarize
+from mercastat.operators.frames import number, summarize
 from mercastat.operators.quantiles import keep_below_quantile, quantiles
 from mercastat.operators.transforms import scaled_by_maximum
 from mercastat.plans.marketplace import PERSON, Marketplace
@@ -75,4 +75,5 @@ def customer_personas(spark: SparkSession, data_dir: str, output: JobOutput | No
     if output:
         output.write("cluster_profiles", profiles)
     named = clustered.join(F.broadcast(profiles.select("cluster", "persona")), "cluster")
-    return attach(named.select(PERSON, *features, "cluster", "persona"), silhouette(clustered, axes))
+    separation = number(silhouette(clustered, axes)).alias("silhouette")
+    return named.select(PERSON, *features, "cluster", "persona", separation)

@@ -10,7 +10,7 @@ WITH lines AS (
            (floor(2 * u) + dx)::INTEGER AS cell_x, (floor(2 * v) + dy)::INTEGER AS cell_y
     FROM lines, range(-1, 3) across(dx), range(-1, 3) up(dy)
 ), nearest AS (
-    SELECT * FROM candidates WHERE (cell_x + cell_y) % 2 = 0
+    SELECT * FROM candidates WHERE (cell_x + cell_y) % 2 = 0 AND cell_x BETWEEN 0 AND 80 AND cell_y BETWEEN 0 AND 46
     QUALIFY row_number() OVER (
         PARTITION BY order_id, order_item_id ORDER BY (u - cell_x / 2) ^ 2 + 3 * (v - cell_y / 2) ^ 2, cell_x, cell_y
     ) = 1

@@ -20,7 +20,7 @@ from mercastat.operators.evaluation import (
     threshold_curve,
     with_confusion_metrics,
 )
-from mercastat.operators.forest_search import ForestSetting, cross_validated_auc
+from mercastat.operators.forest_search import MAX_TRAINING_ROWS, ForestSetting, cross_validated_auc
 from mercastat.operators.frames import attach, small_table, summarize
 from mercastat.operators.imbalance import balanced_weight
 from mercastat.operators.sampling import with_holdout, with_time_folds
@@ -37,12 +37,11 @@ OUTCOME_COSTS = {"tp": 5, "fp": 5, "fn": 50, "tn": 0}
 THRESHOLDS = [0.01 + 0.98 * step / 99 for step in range(100)]
 DEFAULT_STEP = 50
 
-# Trials with the same leaf size share their trees, so few leaf sizes make a cheap search.
 SEARCH_SPACE = {
     "trees": range(50, 301, 50),
     "max_depth": range(3, 16),
     "min_split": range(2, 21),
-    "min_leaf": (1, 5, 10),
+    "min_leaf": range(1, 11),
 }
 TRIALS = 30
 
@@ -85,7 +84,7 @@ def late_classifier_evaluation(spark: SparkSession, data_dir: str, output: JobOu
     orders = _split(timed.join(shop.line_totals(), KEY), features)
     train = orders.where("NOT is_test")
     forest = train_forest(train, LABEL, Binning.fit(train, features), 100, 8, balanced_weight(train, LABEL))
-    scored = forest.score(orders).select(KEY, LABEL, "is_test", "score")
+    scored = materialize(forest.score(orders).select(KEY, LABEL, "is_test", "score"))
 
     test = scored.where("is_test")
     confusion = confusion_counts(test, LABEL, F.col("score") > 0.5)
@@ -121,10 +120,13 @@ def late_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def late_model_parameter_search(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
+def late_model_parameter_search(
+    spark: SparkSession, data_dir: str, output: JobOutput | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Try 30 forest settings by three-fold AUC and track the best so far.
 
-    The trials run at once and spread evenly over each parameter's range. Also publishes the ``best_setting``.
+    The trials run at once and spread evenly over each parameter's range. A forest learns from at most
+    ``max_training_rows`` orders and is scored on all of its fold. Also publishes the ``best_setting``.
     """
     shop = Marketplace(spark, data_dir)
     features = ["price", "freight", "weight", "item_count"]
@@ -135,7 +137,7 @@ def late_model_parameter_search(spark: SparkSession, data_dir: str, output: JobO
 
     schema = ", ".join(f"{name} int" for name in ("trial", *ForestSetting._fields))
     trials = small_table(spark, [(trial, *setting) for trial, setting in enumerate(settings, start=1)], schema)
-    results = cross_validated_auc(orders.where("NOT is_test"), LABEL, features, 3, settings)
+    results = cross_validated_auc(orders.where("NOT is_test"), KEY, LABEL, features, 3, settings, max_training_rows)
     search = attach(trials, label_totals(orders)).join(results, F.col("trial") == F.col("setting") + 1, "left")
     search = search.select(
         "trial",

@@ -16,7 +16,7 @@ from mercastat.operators.evaluation import (
     threshold_curve,
     with_confusion_metrics,
 )
-from mercastat.operators.forest_search import ForestSetting, nested_cross_validation
+from mercastat.operators.forest_search import MAX_TRAINING_ROWS, ForestSetting, nested_cross_validation
 from mercastat.operators.frames import attach, summarize
 from mercastat.operators.imbalance import balanced_weight, class_sizes, synthetic_examples, undersample
 from mercastat.operators.sampling import with_holdout
@@ -41,13 +41,17 @@ def _rated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def five_star_nested_cv(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
+def five_star_nested_cv(
+    spark: SparkSession, data_dir: str, output: JobOutput | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Show how much tuning on the validation folds flatters a five-star model, compared with nested validation.
 
+    A forest learns from at most ``max_training_rows`` orders and is scored on all of its fold.
     Also publishes the ``mean_accuracy`` per method.
     """
     orders = _rated_orders(spark, data_dir).where("days > 0 AND days < 60")
-    folds = nested_cross_validation(orders, KEY, FIVE_STAR, ["days", "price", "freight"], STANDARD_FOREST, FOREST_GRID)
+    features = ["days", "price", "freight"]
+    folds = nested_cross_validation(orders, KEY, FIVE_STAR, features, STANDARD_FOREST, FOREST_GRID, max_training_rows)
     if output:
         output.write("mean_accuracy", summarize(folds, ["method"], accuracy=F.avg("accuracy")))
     return folds.withColumnRenamed("n", "n_orders").drop("min_leaf")

@@ -25,7 +25,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_documents: int =
 
     Adds ``n_lines``, ``n_dropped`` and ``kept_text``, the other lines as they were.
     """
-    bitmaps = store(keep_bitmaps(docs, min_chars, min_documents))
+    # The bitmaps grow with the corpus and compress so well that their file size is no ground for a broadcast.
+    bitmaps = store(keep_bitmaps(docs, min_chars, min_documents)).hint("merge")
     lines = keyed(docs).join(bitmaps, KEY, "left").withColumn("lines", _lines())
 
     def is_kept(_: Column, position: Column) -> Column:

@@ -10,9 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mercastat.operators.frames import single_row
+from mercastat.operators.quantiles import column_quantiles
 
 
 @dataclass(frozen=True)
@@ -23,10 +22,9 @@ class Binning:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], bins: int = 32) -> "Binning":
-        """Up to ``bins`` about equally full bins per feature, from one pass."""
-        levels = F.array(*(F.lit(step / bins) for step in range(bins)))
-        sketches = single_row(df.agg(*(F.percentile_approx(F.col(name).cast("double"), levels) for name in features)))
-        return cls({name: sorted(set(cuts or []))[1 - bins :] for name, cuts in zip(features, sketches)})
+        """Up to ``bins`` about equally full bins per feature. Their edges are exact quantiles."""
+        quantiles = column_quantiles(df, features, [step / bins for step in range(bins)])
+        return cls({name: sorted(set(cuts) - {None})[1 - bins :] for name, cuts in quantiles.items()})
 
     @property
     def features(self) -> list[str]:

@@ -1,132 +1,92 @@
-"""k-means with restarts, and the silhouette, for a few standardized features.
-
-Restarting on the rows would take hundreds of passes, and the silhouette compares all pairs of rows. Both run instead
-on a bounded grid of weighted cell means. The best restart is then finished on the rows themselves, a step for which
-MLlib offers no way to hand in starting centers.
-"""
+"""k-means with restarts, and the silhouette, for a few standardized features."""
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercastat.functions.arithmetic import add_all, weighted_mean
 from mercastat.operators.cells import squared_distances
-from mercastat.operators.frames import as_matrix, summarize, with_parameters
+from mercastat.operators.frames import as_matrix, single_row, summarize
 from mercastat.operators.transforms import standardizers
-from mercastat.session import materialize
+from mercastat.session import map_concurrently, materialize, shuffle_partitions
 
-_CELL_WIDTH = 0.2
-_MAX_CELLS = 20_000
 _MAX_PASSES = 300
 
-# The passes over the rows end when no center moves further than this many deviations.
+# A restart ends when no center moves further than this many deviations.
 _SETTLED = 1e-3
 
+_FIRST_CELL_WIDTH = 0.4
+_MAX_SHARED_CELLS = 2_000_000
+
 
 def with_clusters(df: DataFrame, features: Sequence[str], k: int, restarts: int = 10, seed: int = 42) -> DataFrame:
-    """Add ``cluster``, from 0, and each feature's standardized value ``z_<feature>``. ``df`` is read several times."""
+    """Add ``cluster``, from 0, and each feature's standardized value ``z_<feature>``.
+
+    The restarts run side by side on all rows, and the one with the least summed squared distance wins.
+    """
     standardized = {f"z_{name}": column for name, column in standardizers(df, features).items()}
     rows = df.withColumns(standardized)
-    axes = list(standardized)
-    cells = _pool(rows, axes).toArrow()
-    if len(cells) == 0:
+    if rows.isEmpty():
         return rows.withColumn("cluster", F.lit(0))
-
-    order = np.lexsort(as_matrix(cells["mean"]).T)
-    points = as_matrix(cells["mean"])[order]
-    weights = cells["n"].to_numpy()[order]
-    rng = np.random.default_rng(seed)
-    _, centers = min((_restart(rng, points, weights, k) for _ in range(restarts)), key=lambda result: result[0])
-    nearest = _nearest_center(axes, len(centers))
-
-    def assigned() -> DataFrame:
-        return with_parameters(rows, "_centers", centers).select(*rows.columns, nearest.alias("cluster"))
-
-    for _ in range(_MAX_PASSES):
-        before = centers.copy()
-        for cluster, *mean in assigned().groupBy("cluster").avg(*axes).collect():
-            centers[cluster] = mean
-        if np.abs(centers - before).max() < _SETTLED:
-            break
-    return assigned()
+    points = VectorAssembler(inputCols=list(standardized), outputCol="_point").transform(rows)
+    training = materialize(points.select("_point"))
+    kmeans = KMeans(featuresCol="_point", predictionCol="cluster", k=k, maxIter=_MAX_PASSES, tol=_SETTLED)
+    settings = [{kmeans.seed: seed + restart} for restart in range(restarts)]
+    models = map_concurrently(df.sparkSession, lambda setting: kmeans.fit(training, setting), settings, restarts)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("_point")
 
 
-def _nearest_center(axes: Sequence[str], k: int) -> Column:
-    """The number of the nearest of the centers that lie one after another in the array ``_centers``."""
+def silhouette(df: DataFrame, axes: Sequence[str], cluster: str = "cluster", max_error: float = 0.02) -> float | None:
+    """The mean silhouette of all rows by plain Euclidean distance; ``None`` with fewer than two clusters.
 
-    def squared_distance(center: int) -> str:
-        gaps = (f"(`{name}` - _centers[{center * len(axes) + axis}])" for axis, name in enumerate(axes))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    distances = f"array({', '.join(map(squared_distance, range(k)))})"
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
-
-
-def _pool(rows: DataFrame, axes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """At most ``_MAX_CELLS`` cells with size ``n``, ``mean`` and total ``variance``. Cells widen toward the tails."""
-    width = _CELL_WIDTH
+    Instead of all pairs of rows, the cells of a grid are compared, allowing for the spread inside them. The grid is
+    halved until the rows lie so close to their cell's mean, against the distances being compared, that what is left
+    out of account stays below ``max_error``.
+    """
+    width = _FIRST_CELL_WIDTH
     while True:
         cell = [F.rint(F.asinh(name) / width).alias(f"cell_{name}") for name in axes]
-        mean = F.array(*map(F.avg, axes))
-        variance = add_all(map(F.var_pop, axes))
-        cells = materialize(summarize(rows, [*by, *cell], n=F.count("*"), mean=mean, variance=variance))
-        if cells.count() <= _MAX_CELLS:
-            return cells
-        width *= 1.5
-
-
-def _restart(rng: np.random.Generator, points: np.ndarray, weights: np.ndarray, k: int) -> tuple[float, np.ndarray]:
-    """Weighted k-means from a greedy k-means++ start. Returns the summed squared distance and the centers."""
-    centers = points[[rng.choice(len(points), p=weights / weights.sum())]]
-    while len(centers) < min(k, len(points)):
-        nearest = np.maximum(squared_distances(centers, points).min(axis=0), 1e-300)
-        trials = points[rng.choice(len(points), 3, p=weights * nearest / (weights @ nearest))]
-        costs = np.minimum(squared_distances(trials, points), nearest) @ weights
-        centers = np.vstack([centers, trials[costs.argmin()]])
-    for _ in range(_MAX_PASSES):
-        distances = squared_distances(centers, points)
-        members = (distances.argmin(axis=0) == np.arange(len(centers))[:, None]) * weights.astype(float)
-        sizes = members.sum(axis=1, keepdims=True)
-        before = centers
-        centers = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centers)
-        if np.array_equal(before, centers):
-            break
-    return float(weights @ distances.min(axis=0)), centers
-
-
-def silhouette(df: DataFrame, axes: Sequence[str], cluster: str = "cluster") -> DataFrame:
-    """One row: the mean ``silhouette`` of all rows by plain Euclidean distance; null with fewer than two clusters.
-
-    The distance between two cells allows for the spread inside them, which keeps the error near 0.001.
-    """
-    cells = _pool(df, axes, [cluster])
+        moments = {"n": F.count("*"), "mean": F.array(*map(F.avg, axes)), "variance": add_all(map(F.var_pop, axes))}
+        estimate, error = _silhouette_of_cells(materialize(summarize(df, [cluster, *cell], **moments)), axes, cluster)
+        if error <= max_error:
+            return estimate
+        width /= 2
+
+
+def _silhouette_of_cells(cells: DataFrame, axes: Sequence[str], cluster: str) -> tuple[float | None, float]:
+    """The estimate and its error, which is of second order: a cell's variance over the square of its distances."""
+    if cells.count() > _MAX_SHARED_CELLS:
+        raise ValueError(f"so exact a silhouette takes more than {_MAX_SHARED_CELLS} cells; allow a larger error")
     everyone = cells.toArrow()
     labels = np.unique(everyone[cluster].to_numpy())
     if len(labels) < 2:
-        return summarize(cells, silhouette=F.max(F.lit(None).cast("double")))
+        return None, 0.0
     centers = as_matrix(everyone["mean"])
     spreads = everyone["variance"].to_numpy()
     members = (everyone[cluster].to_numpy()[:, None] == labels) * everyone["n"].to_numpy()[:, None].astype(float)
     sizes = members.sum(axis=0)
     sideways = (len(axes) - 1) / len(axes)
 
-    def of_cell(label: int, center: np.ndarray, spread: float) -> float:
+    def of_cell(label: int, center: np.ndarray, spread: float) -> tuple[float, float]:
         squared = squared_distances(center[None], centers)[0] + sideways * (spread + spreads)
         totals = np.sqrt(np.maximum(squared, 0)) @ members
         is_own = labels == label
         if sizes[is_own] == 1:
-            return 0.0
+            return 0.0, 0.0
         own = (totals[is_own] / (sizes[is_own] - 1)).item()
         other = (totals / sizes)[~is_own].min()
-        return (other - own) / max(own, other)
+        scale = max(own, other) or 1.0
+        return (other - own) / scale, spread / scale**2
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def of_cells(label: pa.Array, mean: pa.Array, variance: pa.Array) -> pa.Array:
-        return pa.array(map(of_cell, label.to_numpy(), as_matrix(mean), variance.to_numpy()), pa.float64())
+        return pa.array(map(of_cell, label.to_numpy(), as_matrix(mean), variance.to_numpy()), pa.list_(pa.float64()))
 
-    shared_out = cells.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    rated = shared_out.withColumn("silhouette", of_cells(cluster, "mean", "variance"))
-    return summarize(rated, silhouette=weighted_mean("silhouette", "n"))
+    shared_out = cells.repartition(min(shuffle_partitions(cells.sparkSession), 1 + len(centers) // 500))
+    rated = shared_out.withColumn("rating", of_cells(cluster, "mean", "variance"))
+    return single_row(rated.agg(*(weighted_mean(F.col("rating")[part], "n") for part in (0, 1))))

@@ -3,6 +3,8 @@
 Purchases are reduced per person on the map side, so one person may hold any share of them.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ COHORT_CELL = ["cohort_month", "month_index"]
 # 2^14 registers give a sketch a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_ORIGIN = date(2000, 1, 1)
+_MAX_MONTHS = 12 * 9999
+
 
 def _person_months(purchases: DataFrame, person: str, time: str, **aggregates: Column) -> DataFrame:
     """One row per person and active month, placed in the cohort of the person's first month."""
@@ -48,7 +53,15 @@ def cohort_sketches(purchases: DataFrame, person: str, time: str) -> DataFrame:
     ``active_people`` bought in that month and ``returned_people`` in any month from index 1 up to it. Stored sketches
     can be merged to count the people of any other set of cohorts and months without reading the purchases again.
     """
-    months = _person_months(purchases, person, time, n=F.count("*"))
+    # With a bin for every month, a histogram counts exactly. So one aggregation by person finds cohort and activity.
+    month = F.months_between(month_start(time), F.lit(_ORIGIN))
+    people = summarize(purchases.dropna(subset=time), [person], months=F.histogram_numeric(month, F.lit(_MAX_MONTHS)))
+    months = people.selectExpr(person, "int(rint(array_min(months.x))) AS first", "inline(months)").select(
+        person,
+        F.add_months(F.lit(_ORIGIN), F.col("first")).alias("cohort_month"),
+        F.expr("int(rint(x)) - first AS month_index"),
+        F.expr("bigint(y) AS n"),
+    )
     cells = summarize(months, COHORT_CELL, n_orders=F.sum("n"), sketch=F.hll_sketch_agg(person, _SKETCH_BITS))
     later_months = Window.partitionBy("cohort_month", F.col("month_index") > 0).orderBy("month_index")
 

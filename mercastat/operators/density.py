@@ -95,8 +95,8 @@ def kernel_density(
 def hexagon_counts(df: DataFrame, x: str, y: str, width: int = 40) -> DataFrame:
     """Count points in regular hexagons, ``width`` of them across: ``cell_x``, ``cell_y``, the center and ``n``.
 
-    The centers form two interleaved rectangular lattices and a point joins the nearest one, ties going to the lower
-    center. Cell numbers count half steps from the lowest ``x`` and ``y``.
+    The centers form two interleaved rectangular lattices within the range of the points. A point joins the nearest,
+    ties going to the lower one. Cell numbers count half steps from the lowest ``x`` and ``y``.
     """
     cells_across = {"x": width, "y": int(width / math.sqrt(3))}
     points = df.select(F.col(x).alias("x"), F.col(y).alias("y")).dropna()
@@ -109,7 +109,7 @@ def hexagon_counts(df: DataFrame, x: str, y: str, width: int = 40) -> DataFrame:
     )
 
     def nearest_center(shift: float) -> Column:
-        center_u, center_v = (F.ceil(F.col(axis) - (0.5 + shift)) + shift for axis in "uv")
+        center_u, center_v = (F.greatest(F.ceil(F.col(axis) - (0.5 + shift)), F.lit(0)) + shift for axis in "uv")
         distance = (F.col("u") - center_u) ** 2 + 3 * (F.col("v") - center_v) ** 2
         cell_x = (2 * center_u).cast("int")
         cell_y = (2 * center_v).cast("int")

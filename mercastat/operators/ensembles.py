@@ -26,7 +26,7 @@ def with_stacked_scores(
 
     def scored(fold: int | None) -> DataFrame:
         rows = df if fold is None else df.where(F.col("fold") == fold)
-        return reduce(lambda table, base: models[base, fold].score(table, base), trainers, rows)
+        return materialize(reduce(lambda table, base: models[base, fold].score(table, base), trainers, rows))
 
     everything, *out_of_fold = map_concurrently(df.sparkSession, scored, [None, *range(folds)])
     blend = fit_glm(reduce(DataFrame.union, out_of_fold), label, list(trainers), BINOMIAL, penalty=1.0)
@@ -43,6 +43,7 @@ def with_calibrated_scores(df: DataFrame, label: str, trainer: Trainer, folds: i
     scored = models["model", None].score(df, "raw_score")
     for fold, name in enumerate(fold_scores):
         scored = models["model", fold].score(scored, name)
+    scored = materialize(scored)
     out_of_fold = scored.where("fold IS NOT NULL").withColumn("_score", F.array(*fold_scores)[F.col("fold")])
     steps = materialize(isotonic_steps(out_of_fold, label, "_score", ["fold"]))
     calibrated = add_all(calibrate(steps.where(F.col("fold") == fold), name) for fold, name in enumerate(fold_scores))

@@ -20,7 +20,11 @@ from mercastat.operators.binning import Binning
 from mercastat.operators.frames import as_lists, as_matrix, small_table, summarize
 from mercastat.operators.quantiles import column_quantiles
 from mercastat.operators.sampling import shuffled
-from mercastat.operators.trees import MAX_SHARED_CELLS, SEED, TreeModel, train_forest
+from mercastat.operators.trees import SEED, TreeModel, train_forest
+from mercastat.session import materialize
+
+# A table with one number per cell may be sent to every executor up to this size.
+MAX_SHARED_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -153,7 +157,7 @@ def surrogate_rules(forest: TreeModel, df: DataFrame, depth: int = 3) -> DataFra
     ``prediction`` is their mean forest prediction, and ``fidelity`` the tree's R-squared against the forest.
     """
     binning = forest.binning
-    scored = forest.score(df.select(*binning.features), "_forest")
+    scored = materialize(forest.score(df.select(*binning.features), "_forest"))
     leaves = train_forest(scored, "_forest", binning, trees=1, depth=depth).leaves()
 
     def inside(low: Sequence[int], high: Sequence[int]) -> str:

@@ -16,8 +16,13 @@ from mercastat.operators.evaluation import score_counts
 from mercastat.operators.frames import collect_bounded
 
 
-def isotonic_steps(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``step`` from 1: ``score_low``, ``score_high``, ``n``, ``positives`` and the rising ``calibrated``."""
+def isotonic_steps(
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), max_steps: int = 5_000_000
+) -> DataFrame:
+    """Per ``step`` from 1: ``score_low``, ``score_high``, ``n``, ``positives`` and the rising ``calibrated``.
+
+    It is an error if more than ``max_steps`` steps of one group survive their ranges.
+    """
     blocks = score_counts(df, label, score, by).selectExpr(
         *by, "score AS score_low", "score AS score_high", "positives + negatives AS n", "positives"
     )
@@ -32,7 +37,10 @@ def isotonic_steps(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
         yield from unfinished
 
     ranges = blocks.repartitionByRange(*by, "score_low").sortWithinPartitions(*by, "score_low")
-    steps = ranges.mapInPandas(pool_range, blocks.schema).groupBy(*by).applyInPandas(_pool_violators, blocks.schema)
+    pooled = materialize(ranges.mapInPandas(pool_range, blocks.schema))
+    if not pooled.groupBy(*by).count().where(F.col("count") > max_steps).isEmpty():
+        raise ValueError(f"more than {max_steps} steps are left to pool in one task; round the scores first")
+    steps = pooled.groupBy(*by).applyInPandas(_pool_violators, blocks.schema)
     number = F.row_number().over(Window.partitionBy(*by).orderBy("score_low")).alias("step")
     calibrated = (F.col("positives") / F.col("n")).alias("calibrated")
     return steps.select(*by, number, "score_low", "score_high", "n", "positives", calibrated)

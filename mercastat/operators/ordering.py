@@ -27,21 +27,22 @@ def split_into_ranges(df: DataFrame, order: Sequence[ColumnOrName], ranges: int
     Range bounds come from a sample, so the result is materialized: all its readers see the same ranges.
     """
     ranged = df.repartitionByRange(*order) if ranges is None else df.repartitionByRange(ranges, *order)
-    return materialize(ranged.withColumn(RANGE, F.spark_partition_id()))
+    ranged = materialize(ranged.withColumn(RANGE, F.spark_partition_id()))
+    return ranged.withMetadata(RANGE, {"ranges": max(1, ranged.rdd.getNumPartitions())})
 
 
 def sum_over_ranges(
     ranged: DataFrame, order: Sequence[ColumnOrName], columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<column>_cum``, the sum up to and including the row, and ``<column>_total`` to rows split into ranges."""
-    return _accumulate(ranged, order, columns, by, F.sum, lambda earlier, own: F.coalesce(earlier + own, earlier, own))
+    return _accumulate(ranged, order, columns, by, F.sum)
 
 
 def minimum_over_ranges(
     ranged: DataFrame, order: Sequence[ColumnOrName], columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Like :func:`sum_over_ranges`, with the minimum in place of the sum."""
-    return _accumulate(ranged, order, columns, by, F.min, F.least)
+    return _accumulate(ranged, order, columns, by, F.min)
 
 
 def _accumulate(
@@ -50,25 +51,29 @@ def _accumulate(
     columns: Sequence[str],
     by: Sequence[str],
     aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    # One struct serves as window and join key: both use the same shuffle, and null group keys match each other.
-    rows = ranged.withColumn("_slice", F.struct(RANGE, *by))
-    within_slice = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    slices = Window.partitionBy(*(f"_slice.{key}" for key in by)).orderBy(f"_slice.{RANGE}")
+    # Each slice of a group is led by one extra row with what came before it, so carrying over takes no join.
+    slices = Window.partitionBy(*by).orderBy(RANGE)
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     everything = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    carried = summarize(rows, ["_slice"], **{name: aggregate(name) for name in columns}).select(
-        "_slice",
-        *(aggregate(name).over(earlier).alias(f"_earlier_{name}") for name in columns),
+    carried = summarize(ranged, [RANGE, *by], **{name: aggregate(name) for name in columns}).select(
+        RANGE,
+        *by,
+        F.lit(True).alias("_is_carry"),
+        *(aggregate(name).over(earlier).alias(f"{name}_cum") for name in columns),
         *(aggregate(name).over(everything).alias(f"{name}_total") for name in columns),
     )
+    so_far = Window.partitionBy(RANGE, *by).orderBy(F.desc("_is_carry"), *order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"{name}_cum": aggregate(f"{name}_cum").over(so_far) for name in columns}
+    totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in columns}
     return (
-        rows.withColumns({f"{name}_cum": aggregate(name).over(within_slice) for name in columns})
-        .join(carried, "_slice")
-        .withColumns({f"{name}_cum": combine(F.col(f"_earlier_{name}"), F.col(f"{name}_cum")) for name in columns})
-        .drop("_slice", *(f"_earlier_{name}" for name in columns))
+        ranged.withColumns({f"{name}_cum": F.col(name) for name in columns})
+        .unionByName(carried, allowMissingColumns=True)
+        .repartitionById(ranged.schema[RANGE].metadata["ranges"], RANGE)
+        .withColumns(running | totals)
+        .where("_is_carry IS NULL")
+        .drop("_is_carry")
     )
 
 

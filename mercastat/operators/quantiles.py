@@ -4,14 +4,17 @@ Spark's ``percentile`` gathers every distinct value of a group in one task. Thes
 distributed cumulative counts instead, so no group is too large.
 """
 
+import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import add_all, each_integer
-from mercastat.operators.frames import single_row, summarize
+from mercastat.functions.arithmetic import add_all, constant_array, each_integer
+from mercastat.operators.frames import summarize
 from mercastat.operators.ordering import cumulative_counts
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -40,7 +43,7 @@ def quantiles(df: DataFrame, column: str, probabilities: Mapping[str, float], by
 
 def quantile_values(df: DataFrame, column: str, probabilities: Sequence[float]) -> list[float | None]:
     """The quantiles of one column as numbers, ``None`` if it has no value."""
-    return list(single_row(cumulative_counts(df, column).agg(*map(quantile_at, probabilities))))
+    return column_quantiles(df, [column], probabilities)[column]
 
 
 def column_quantiles(
@@ -48,8 +51,25 @@ def column_quantiles(
 ) -> dict[str, list[float | None]]:
     """:func:`quantile_values` for several columns in one pass."""
     counts = cumulative_counts(df.unpivot([], list(columns), "metric", "value"), "value", ["metric"])
-    found = dict(counts.groupBy("metric").agg(F.array(*map(quantile_at, probabilities))).collect())
-    return {column: found.get(column, [None] * len(probabilities)) for column in columns}
+    shares = [Fraction(probability).limit_denominator(1_000_000) for probability in probabilities]
+    ratios = constant_array([share.as_integer_ratio() for share in shares], "array<bigint>")
+
+    def is_touched(ratio: Column) -> Column:
+        position = (F.col("n_total") - 1) * ratio[0] / ratio[1]
+        return position.between(F.col("n_cum") - F.col("n") - 1, F.col("n_cum"))
+
+    # At most three distinct values lie next to the position of a quantile.
+    nearby = sorted(counts.where(F.exists(ratios, is_touched)).select("n_cum", "metric", "value", "n_total").collect())
+
+    def quantile(column: str, share: Fraction) -> float | None:
+        if not (rows := [row for row in nearby if row.metric == column]):
+            return None
+        position = (rows[0].n_total - 1) * share
+        ends = math.floor(position), math.ceil(position)
+        below, above = (rows[bisect_right(rows, end, key=itemgetter(0))].value for end in ends)
+        return below + (above - below) * float(position % 1)
+
+    return {column: [quantile(column, share) for share in shares] for column in columns}
 
 
 def quantile_curve(df: DataFrame, column: str, steps: int = 100, by: Sequence[str] = ()) -> DataFrame:

@@ -1,22 +1,22 @@
 """Time-to-event analysis with right censoring: Kaplan-Meier curves and Cox's proportional hazards."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import linear_combination
+from mercastat.functions.arithmetic import each_integer, linear_combination
 from mercastat.functions.distributions import normal_critical
-from mercastat.operators.frames import collect_bounded, small_table, summarize, with_parameters
+from mercastat.operators.frames import single_row, small_table, summarize, with_parameters
 from mercastat.operators.glm import with_ratio_interval
 from mercastat.operators.moments import table_moments
 from mercastat.operators.newton import Evaluation, maximize
 from mercastat.operators.ordering import split_into_ranges, sum_over_ranges
 
-# Efron's sum over tied events is taken term by term up to here, and as an integral beyond.
-_EXACT_TIES = 20_000
+_TERMS_PER_TASK = 1_000_000
 
 
 def kaplan_meier(
@@ -92,18 +92,11 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str])
     scales = moments.scale[1:]
     n_events = round(moments.n * moments.mean[0])
     design = rows.withColumns({name: (F.col(name) - mean) / scale for name, mean, scale in zip(names, means, scales)})
-    hazard = F.exp(F.expr(" + ".join(f"beta[{index}] * {name}" for index, name in enumerate(names))))
-    products = [f"hazard * ({min(a, b)} * {max(a, b)})" for a in ["1", *names] for b in ["1", *names]]
-    sums = [
-        F.sum("event"),
-        F.array(*(F.expr(f"sum(event * {name})") for name in names)),
-        F.array(*(F.expr(f"sum({product})") for product in products)),
-        F.array(*(F.expr(f"sum(event * {product})") for product in products)),
-    ]
+    log_hazard = F.expr(" + ".join(f"beta[{index}] * {name}" for index, name in enumerate(names)))
 
     def evaluate(point: np.ndarray) -> Evaluation:
-        weighted = with_parameters(design, "beta", point).withColumn("hazard", hazard)
-        return _efron_likelihood(sorted(collect_bounded(weighted.groupBy("duration").agg(*sums)), reverse=True), point)
+        rated = with_parameters(design, "beta", point).withColumn("log_hazard", log_hazard)
+        return _efron_likelihood(rated, names, n_events)
 
     is_identified = n_events > 0 and (moments.deviation[1:] > 0).all()
     optimum = maximize(evaluate, np.zeros(len(names))) if is_identified else None
@@ -114,46 +107,35 @@ def fit_cox(df: DataFrame, duration: str, event: str, covariates: Sequence[str])
     return CoxFit(duration, event, covariates, moments.n, n_events, means, coefficients, std_errors)
 
 
-def _efron_likelihood(longest_first: list[Sequence], point: np.ndarray) -> Evaluation:
-    """Add up the durations' terms. Hazard-weighted cross-products are laid out as (1, covariates)."""
-    width = len(point) + 1
-    at_risk = np.zeros((width, width))
-    value = 0.0
-    gradient = np.zeros(width - 1)
-    information = np.zeros((width - 1, width - 1))
-    for _, events, event_covariates, ending, failing in longest_first:
-        at_risk += np.reshape(ending, at_risk.shape)
-        if events:
-            gone, copies = _tie_fractions(events)
-            remaining = at_risk - gone[:, None, None] * np.reshape(failing, at_risk.shape)
-            with np.errstate(all="ignore"):
-                averages = remaining / remaining[:, :1, :1]
-                value += point @ event_covariates - copies @ np.log(remaining[:, 0, 0])
-            centers = averages[:, 0, 1:]
-            gradient += event_covariates - copies @ centers
-            information += np.tensordot(copies, averages[:, 1:, 1:], 1) - (centers.T * copies) @ centers
-    return Evaluation(value, gradient, information)
-
-
-def _tie_fractions(events: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shares 0, 1/d, ..., (d-1)/d of d tied events that have left the risk set, and how many terms each stands for.
-
-    The last terms change fastest and are always exact. Beyond ``_EXACT_TIES`` of them, the smooth rest is taken by
-    Gauss-Legendre quadrature in the logarithm of the number of events left.
-    """
-    left = np.arange(1.0, min(events, _EXACT_TIES) + 1)
-    copies = np.ones_like(left)
-    if events > _EXACT_TIES:
-        nodes, weights = np.polynomial.legendre.leggauss(64)
-        half_span = np.log((events + 0.5) / (_EXACT_TIES + 0.5)) / 2
-        smooth = (_EXACT_TIES + 0.5) * np.exp(half_span * (nodes + 1))
-        left = np.r_[left, smooth]
-        copies = np.r_[copies, weights * half_span * smooth]
-    return 1 - left / events, copies
+def _efron_likelihood(rows: DataFrame, names: Sequence[str], n_events: int) -> Evaluation:
+    """Add up one term per event. Of d tied events, the k-th sees a risk set that k/d of their hazard has left."""
+    pairs = [(a, b) for a in names for b in names]
+    factors = {"one": "1", **{name: name for name in names}, **{a + b: f"{a} * {b}" for a, b in pairs}}
+    sums = {name: F.expr(f"sum(event * {name})") for name in ("event", "log_hazard", *names)}
+    for name, factor in factors.items():
+        sums[f"risk_{name}"] = F.expr(f"sum(exp(log_hazard) * {factor})")
+        sums[f"tied_{name}"] = F.expr(f"sum(event * exp(log_hazard) * {factor})")
+    lasting = Window.orderBy(F.desc("duration"))
+    terms = (
+        summarize(rows, ["duration"], **sums)
+        .withColumns({f"risk_{name}": F.sum(f"risk_{name}").over(lasting) for name in factors})
+        .where("event > 0")
+        .withColumn("first", F.expr(f"explode(sequence(0, event - 1, {_TERMS_PER_TASK}))"))
+        .repartition(math.ceil(n_events / _TERMS_PER_TASK), "duration", "first")
+        .withColumn("k", each_integer(F.col("first"), F.expr(f"least(event, first + {_TERMS_PER_TASK}) - 1")))
+    )
+    left = {name: F.expr(f"risk_{name} - k / event * tied_{name}") for name in factors}
+    total = F.when(left["one"] > 0, left["one"]).otherwise(np.nan)
+    mean = {name: left[name] / total for name in factors}
+    value = F.sum(F.expr("log_hazard / event") - F.log(total))
+    gradient = F.array(*(F.sum(F.expr(f"{name} / event") - mean[name]) for name in names))
+    information = F.array(*(F.sum(mean[a + b] - mean[a] * mean[b]) for a, b in pairs))
+    found = single_row(terms.agg(value, gradient, information))
+    return Evaluation(found[0], np.array(found[1]), np.reshape(found[2], (len(names), -1)))
 
 
 def cox_survival_curves(df: DataFrame, fit: CoxFit, profiles: Column) -> DataFrame:
-    """The fitted ``survival`` at every duration, from Breslow's baseline hazard.
+    """The fitted ``cumulative_hazard`` and ``survival`` at every duration, from Breslow's baseline hazard.
 
     ``profiles`` is an array of structs, one per curve, each holding the covariates and any labels to carry along.
     """
@@ -163,4 +145,5 @@ def cox_survival_curves(df: DataFrame, fit: CoxFit, profiles: Column) -> DataFra
     risk_sets = sum_over_ranges(split_into_ranges(endings, order), order, ["hazard"])
     jumps = risk_sets.withColumn("jump", F.expr("try_divide(events, hazard_total - hazard_cum + hazard)"))
     curves = sum_over_ranges(jumps, order, ["jump"]).select(F.inline(profiles), fit.duration, "jump_cum")
-    return curves.withColumn("survival", F.exp(-F.col("jump_cum") * fit.relative_hazard())).drop("jump_cum")
+    hazard = F.col("jump_cum") * fit.relative_hazard()
+    return curves.withColumns({"cumulative_hazard": hazard, "survival": F.exp(-hazard)}).drop("jump_cum")

@@ -1,6 +1,7 @@
 """Synthetic control: a unit's counterfactual as a weighted mean of donor units, fitted before an intervention."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,6 @@ def with_synthetic_twin(units: DataFrame, path: str, donor_paths: str, periods_b
     are no weights and the synthetic path is null.
     """
 
-    @F.udf("weights array<double>, synthetic array<double>", useArrow=True)
     def twin(own: list[float], others: list[list[float]]) -> tuple[list[float], list[float] | None]:
         if not others:
             return [], None
@@ -26,7 +26,12 @@ def with_synthetic_twin(units: DataFrame, path: str, donor_paths: str, periods_b
         weights = _nearest_mixture((donors - own)[:, :periods_before])
         return weights.tolist(), (weights @ donors).tolist()
 
-    return units.withColumn("_twin", twin(path, donor_paths)).select(*units.columns, "_twin.*")
+    @F.arrow_udf("weights array<double>, synthetic array<double>")
+    def twins(paths: pa.Array, donors: pa.Array) -> pa.Array:
+        kind = pa.struct(dict.fromkeys(("weights", "synthetic"), pa.list_(pa.float64())))
+        return pa.array(map(twin, paths.to_pylist(), donors.to_pylist()), kind)
+
+    return units.withColumn("_twin", twins(path, donor_paths)).select(*units.columns, "_twin.*")
 
 
 def _nearest_mixture(gaps: np.ndarray) -> np.ndarray:

@@ -1,11 +1,6 @@
-"""MLlib's forests and boosted trees, trained on cells instead of rows.
-
-The best split depends only on each cell's weight and mean target. So the rows are aggregated once, and the many passes
-of tree growing read a table of bounded size. Scoring likewise walks the trees once per cell.
-"""
+"""MLlib's forests and boosted trees on binned features, trained on every row and alike on every cluster."""
 
 import math
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,27 +9,25 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import each_integer, weighted_mean
+from mercastat.functions.arithmetic import each_integer
+from mercastat.functions.randomness import random_index
 from mercastat.operators.binning import Binning
 from mercastat.operators.frames import single_row, summarize
+from mercastat.operators.tree_nodes import node_table
 from mercastat.session import materialize
 
 SEED = 42
 
-# A table with one number per cell may be sent to every executor up to this size.
-MAX_SHARED_CELLS = 1 << 21
+# Training uses up to this many small tasks, and beyond that as many large ones as the rows need.
+_SMALL_TASKS = 8
+_ROWS_PER_SMALL_TASK = 4000
+_ROWS_PER_LARGE_TASK = 500_000
 
-# Bagging draws training records whole. Full cells are split so that no record stands for more than this share of rows.
-_MAX_RECORD_SHARE = 1 / 4096
-_RECORDS_PER_TASK = 2000
 _VECTOR = "_features"
 
-# The nodes of a regression ensemble as MLlib lists them, parents first and left before right.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -49,20 +42,13 @@ class TreeModel:
         return _assembler(self.binning)
 
     def score(self, df: DataFrame, name: str = "score") -> DataFrame:
-        """Add the prediction, which for a boolean target is its probability. ``df`` is read twice."""
+        """Add the prediction, which for a boolean target is its probability."""
         if self.model is None:
             return df.withColumn(name, F.lit(None).cast("double"))
-        bins = self.binning.columns
-        binned = self.binning.apply(df)
-        if self.binning.max_cells > MAX_SHARED_CELLS:
-            return self._predict(binned, name).drop(*bins)
-        cells = binned.select(*bins).distinct().repartition(df.sparkSession.sparkContext.defaultParallelism)
-        return binned.join(F.broadcast(materialize(self._predict(cells, name))), bins).select(*df.columns, name)
-
-    def _predict(self, binned: DataFrame, name: str) -> DataFrame:
         is_classifier = isinstance(self.model, GBTClassificationModel)
         prediction = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        return self.model.transform(self.assembler.transform(binned)).select(*binned.columns, prediction.alias(name))
+        vectors = self.assembler.transform(self.binning.apply(df))
+        return self.model.transform(vectors).select(*df.columns, prediction.alias(name))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity."""
@@ -71,14 +57,18 @@ class TreeModel:
 
     def leaves(self) -> list[tuple[tuple[int, ...], tuple[int, ...], float]]:
         """Every leaf of a forest as a box of bins, from ``low`` up to but excluding ``high``, with its prediction."""
-        shape, pending, leaves = self.binning.shape, [], []
-        for feature, threshold, prediction in _NODE.findall("" if self.model is None else self.model.toDebugString):
-            low, high = pending.pop() if pending else ((0,) * len(shape), shape)
-            if prediction:
-                leaves.append((low, high, float(prediction)))
+        if self.model is None:
+            return []
+        whole_space, boxes, leaves = ((0,) * len(self.binning.shape), self.binning.shape), {}, []
+        nodes = node_table(SparkSession.active(), self.model).toArrow().to_pandas()
+        for node in nodes.sort_values(["tree", "node"]).itertuples():
+            low, high = boxes.pop(node.node, whole_space)
+            if node.left < 0:
+                leaves.append((low, high, node.prediction))
                 continue
-            axis, cut = int(feature), math.floor(float(threshold)) + 1
-            pending += [((*low[:axis], cut, *low[axis + 1 :]), high), (low, (*high[:axis], cut, *high[axis + 1 :]))]
+            axis, cut = node.feature, math.floor(node.threshold) + 1
+            boxes[node.left] = low, (*high[:axis], cut, *high[axis + 1 :])
+            boxes[node.right] = (*low[:axis], cut, *low[axis + 1 :]), high
         return leaves
 
 
@@ -90,58 +80,54 @@ def train_forest(
     For a 0/1 target, variance ranks splits exactly as Gini impurity does and leaf means are probabilities, so one
     regressor serves both. As is customary, a classifier tries a random subset of the features at each split.
     """
-    is_classifier = dict(df.dtypes)[target] == "boolean"
-    cells, n_cells, n_rows = _cells(df, target, binning, weight)
-    if n_cells == 0:
-        return TreeModel(binning, None)
-    copies = F.least("n", F.ceil(F.col("n") / (n_rows * _MAX_RECORD_SHARE)))
-    records = cells.withColumn("weight", F.col("weight") / copies).withColumn("copy", each_integer(1, copies))
     forest = RandomForestRegressor(
         featuresCol=_VECTOR,
         weightCol="weight",
         numTrees=trees,
         maxDepth=depth,
         maxBins=max(2, *binning.shape),
-        featureSubsetStrategy="sqrt" if is_classifier else "all",
+        featureSubsetStrategy="sqrt" if dict(df.dtypes)[target] == "boolean" else "all",
         bootstrap=trees > 1,
         cacheNodeIds=True,
         seed=SEED,
     )
-    return TreeModel(binning, forest.fit(_as_training_input(records, binning, n_cells)))
+    rows = _training_rows(df, target, binning, weight, _SMALL_TASKS)
+    return TreeModel(binning, None if rows is None else forest.fit(rows))
 
 
 def train_boosted_trees(df: DataFrame, label: str, binning: Binning, trees: int, depth: int) -> TreeModel:
     """Gradient-boosted trees for a boolean label."""
-    cells, n_cells, _ = _cells(df, label, binning, None)
-    if n_cells == 0:
-        return TreeModel(binning, None)
-    by_class = F.expr("stack(2, 0D, weight * (1 - label), 1D, weight * label) AS (label, weight)")
-    records = cells.select(*binning.columns, by_class).where("weight > 0")
     booster = GBTClassifier(
-        featuresCol=_VECTOR,
-        weightCol="weight",
-        maxIter=trees,
-        maxDepth=depth,
-        maxBins=max(2, *binning.shape),
-        seed=SEED,
+        featuresCol=_VECTOR, maxIter=trees, maxDepth=depth, maxBins=max(2, *binning.shape), seed=SEED
     )
     # Boosting runs hundreds of short passes in a row, for which fewer and larger tasks are faster.
-    return TreeModel(binning, booster.fit(_as_training_input(records, binning, n_cells // 8)))
-
+    rows = _training_rows(df, label, binning, None, small_tasks=1)
+    return TreeModel(binning, None if rows is None else booster.fit(rows))
 
-def _cells(df: DataFrame, target: str, binning: Binning, weight: Column | None) -> tuple[DataFrame, int, int]:
-    weight = F.lit(1.0) if weight is None else weight
-    label = weighted_mean(F.col(target).cast("double"), weight)
-    binned = binning.apply(df.dropna(subset=target))
-    cells = materialize(summarize(binned, binning.columns, n=F.count("*"), weight=F.sum(weight), label=label))
-    return cells, *single_row(cells.agg(F.count("*"), F.sum("n")))
 
+def _training_rows(
+    df: DataFrame, target: str, binning: Binning, weight: Column | None, small_tasks: int
+) -> DataFrame | None:
+    """All rows with a target, laid out by their content and number alone, since that steers MLlib's seeded bagging.
 
-def _as_training_input(records: DataFrame, binning: Binning, size: int) -> DataFrame:
-    """Lay the records out by their content alone, so that MLlib's seeded bagging repeats from run to run."""
-    tasks = min(records.sparkSession.sparkContext.defaultParallelism, 1 + size // _RECORDS_PER_TASK)
-    ordered = records.repartition(tasks, *binning.columns).sortWithinPartitions(*binning.columns, "label")
-    return _assembler(binning).transform(ordered)
+    Equal rows are shuffled as a count, and are dealt out in turn so that they crowd no task.
+    """
+    content = [*binning.columns, "label", "weight"]
+    label = F.col(target).cast("double").alias("label")
+    weight = (F.lit(1.0) if weight is None else weight).alias("weight")
+    rows = binning.apply(df.dropna(subset=target)).select(*binning.columns, label, weight)
+    counts = materialize(summarize(rows, content, n=F.count("*")))
+    (total,) = single_row(counts.agg(F.sum("n")))
+    if total is None:
+        return None
+    tasks = max(min(small_tasks, math.ceil(total / _ROWS_PER_SMALL_TASK)), math.ceil(total / _ROWS_PER_LARGE_TASK))
+    dealt = (
+        counts.withColumn("turn", each_integer(0, F.least("n", F.lit(tasks)) - 1))
+        .repartitionById(tasks, (random_index(tasks, "task", *content) + F.col("turn")).cast("int"))
+        .sortWithinPartitions(*content)
+        .withColumn("copy", each_integer(1, F.ceil((F.col("n") - F.col("turn")) / tasks)))
+    )
+    return _assembler(binning).transform(dealt)
 
 
 def _assembler(binning: Binning) -> VectorAssembler:

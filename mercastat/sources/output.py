@@ -21,6 +21,7 @@ class JobOutput:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._interim: dict[str, set[str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "JobOutput":
@@ -44,15 +45,29 @@ class JobOutput:
         """Publish ``df`` under ``name``, in place of what an earlier run published."""
         self.publish(name, df.write.partitionBy(*partition_by).parquet)
 
+    def write_interim(self, name: str, df: DataFrame) -> None:
+        """Like :meth:`write`, for a table that this run may update many times. Only its last state is kept."""
+        self.write(name, df)
+        self._interim[name] = self._file_names(name)
+
     def publish(self, name: str, save: Callable[[str], None]) -> None:
         """Publish anything that ``save`` can write to a new path, such as a fitted model."""
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         staged = f"_staging/{version}"
         save(self.path(staged))
-        if self.exists(name):
+        if self._is_own_interim(name):
+            self._file_system().delete(self._hadoop_path(name), True)
+        elif self.exists(name):
             self._move(name, f"_replaced/{name}/{version}")
         self._move(staged, name)
 
+    def _is_own_interim(self, name: str) -> bool:
+        """Whether the table is just the files, uniquely named by Spark, that this run wrote as an interim state."""
+        return name in self._interim and self.exists(name) and self._file_names(name) == self._interim[name]
+
+    def _file_names(self, name: str) -> set[str]:
+        return {status.getPath().getName() for status in self._file_system().listStatus(self._hadoop_path(name))}
+
     def _move(self, source: str, target: str) -> None:
         file_system = self._file_system()
         file_system.mkdirs(self._hadoop_path(target).getParent())

@@ -39,9 +39,6 @@ SCHEMAS = SHOP_SCHEMAS | {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# Decoded product photos: rows of red, green and blue bytes. They lie in a folder of their own.
-PHOTO_SCHEMA = "product_id string, photo int, height int, width int, pixels binary"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table against its declared schema."""

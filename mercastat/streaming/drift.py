@@ -34,6 +34,6 @@ def watch_drift(values: DataFrame, period: str, baseline: DataFrame, output: Job
             stored = stored.where(is_touched)
             untouched = output.read(CURRENT).where(~is_touched)
         tests = drift_tests(stored.unionByName(output.read(BASELINE, "value double, n bigint"), True), period)
-        output.write(CURRENT, tests if untouched is None else tests.unionByName(untouched))
+        output.write_interim(CURRENT, tests if untouched is None else tests.unionByName(untouched))
 
     return resumable(values, output).foreachBatch(update)

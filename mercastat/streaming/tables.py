@@ -22,7 +22,7 @@ def keep_current(
     is replayed after a failure does no harm.
     """
     writer = resumable(totals, output).outputMode("complete")
-    return writer.foreachBatch(lambda batch, _: output.write(CURRENT, derive(materialize(batch))))
+    return writer.foreachBatch(lambda batch, _: output.write_interim(CURRENT, derive(materialize(batch))))
 
 
 def resumable(stream: DataFrame, output: JobOutput) -> DataStreamWriter:

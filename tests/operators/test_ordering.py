@@ -46,7 +46,7 @@ def test_a_hot_group_is_spread_over_the_ranges(table):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_positions_and_ranks(table, rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("mercastat.operators.ordering._MAX_BROADCAST_RANKS", broadcast_limit)
+    monkeypatch.setattr("mercastat.operators.joins.MAX_BROADCAST_ROWS", broadcast_limit)
     numbered, n = with_positions(table, [F.desc("id")])
     assert n == 900 and fetch(numbered, "id").position.tolist() == list(range(899, -1, -1))
     close(fetch(average_ranks(table, ["x"]), "id").x, rows.x.rank())
