@@ -8,7 +8,7 @@ import pytest
 
 from mercastat.jobs import run_job
 from mercastat.jobs.ingest.inspection import order_line_sample
-from mercastat.jobs.ingest.loading import EXPORT_SCHEMA, load_order_export, load_shop_csv
+from mercastat.jobs.ingest.loading import EXPORT_SCHEMA, load_fraud_log_csv, load_order_export, load_shop_csv
 from mercastat.sources.delimited import parse_csv_lines, read_csv, write_csv
 from mercastat.sources.tables import SHOP_SCHEMAS, read_table
 from tests.jobs.runs import checks
@@ -66,10 +66,29 @@ def test_shop_tables_survive_the_trip_through_csv(spark, hostile, tmp_path):
 def test_unreadable_csv_values_become_null(spark, tmp_path):
     # A made-up delivery with Windows line endings and junk in both typed columns.
     (tmp_path / "in.csv").write_bytes(b"id,n,at\r\n007,x,soon\r\n008,3,2018-01-02 03:04:05\r\n")
-    rows = read_csv(spark, f"{tmp_path}/in.csv", "id string, n int, at timestamp_ntz", "\r\n").collect()
+    rows = read_csv(spark, f"{tmp_path}/in.csv", "id string, n int, at timestamp_ntz").collect()
     assert [tuple(row) for row in rows] == [("007", None, None), ("008", 3, datetime(2018, 1, 2, 3, 4, 5))]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_fraud_log_loads_with_either_line_ending(spark, tmp_path, ending):
+    # A made-up log in which one payment arrives twice and one has neither a score nor a verdict.
+    scored, unscored = "1,2017-01-02 03:04:05,0.5,-1,9.99,0.25,1", "2,2017-01-03 00:00:00,0,0,5,,"
+    lines = ["txn_id,txn_time,v1,v2,amount,model_score,is_fraud", scored, scored, unscored, ""]
+    (tmp_path / "new files").mkdir()
+    (tmp_path / "new files" / "card_transactions.csv").write_bytes(ending.join(lines).encode())
+    output = run_job(load_fraud_log_csv, spark, f"{tmp_path}/new files", f"{tmp_path}/out")
+    loaded = read_table(spark, output.folder, "card_transactions").orderBy("txn_id").collect()
+    first = (1, datetime(2017, 1, 2, 3, 4, 5), 0.5, -1, 9.99, 0.25, 1)
+    assert list(map(tuple, loaded)) == [first, first, (2, datetime(2017, 1, 3), 0, 0, 5, None, None)]
+
+
+def test_line_breaks_inside_fields_survive_windows_line_endings(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'id,note\r\n1,"a\nb"\r\n2,"c\r\nd"\r\n')
+    rows = read_csv(spark, f"{tmp_path}/in.csv", "id int, note string").collect()
+    assert [(row.id, row.note.splitlines()) for row in rows] == [(1, ["a", "b"]), (2, ["c", "d"])]
+
+
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "in.csv").write_text("n,id\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
