@@ -26,10 +26,7 @@ def order_value_sample_size(spark: SparkSession, data_dir: str, output: JobOutpu
 
     Also publishes the ``power_curves`` of the effects 3, 5 and 7.
     """
-    orders = Marketplace(spark, data_dir).order_values().where("value < 1000")
-    baseline = group_moments(orders, "value").selectExpr(
-        "n AS n_orders", "mean AS baseline_mean", "sqrt(variance) AS baseline_sd"
-    )
+    baseline = _baseline(_ordinary_values(Marketplace(spark, data_dir)))
     effect_size = F.try_divide("effect", "baseline_sd")
     if output:
         baseline = materialize(baseline)
@@ -45,6 +42,36 @@ def order_value_sample_size(spark: SparkSession, data_dir: str, output: JobOutpu
     )
 
 
+@job
+def state_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each state's orders per arm needed to detect a change of 5 in mean order value, and whether it has them.
+
+    ``power`` is what an experiment would reach on as many orders as the state has had, split evenly. Where the values
+    do not vary, or there is only one, no size can be given.
+    """
+    shop = Marketplace(spark, data_dir)
+    orders = shop.customer_orders().join(_ordinary_values(shop), "order_id")
+    effect_size = F.try_divide(F.lit(PLANNED_EFFECT), "baseline_sd")
+    per_arm = F.floor(F.col("n_orders") / 2)
+    return _baseline(orders, "customer_state").withColumns(
+        {
+            "effect_size": effect_size,
+            "required_n": required_sample_size(effect_size),
+            "is_feasible": per_arm >= required_sample_size(effect_size),
+            "power": F.when(per_arm >= 2, power_at(effect_size, per_arm)),
+        }
+    )
+
+
+def _ordinary_values(shop: Marketplace) -> DataFrame:
+    return shop.order_values().where("value < 1000")
+
+
+def _baseline(orders: DataFrame, *by: str) -> DataFrame:
+    moments = group_moments(orders, "value", by)
+    return moments.selectExpr(*by, "n AS n_orders", "mean AS baseline_mean", "sqrt(variance) AS baseline_sd")
+
+
 @job
 def experiment_assignment_balance(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
     """Assign orders by a fair coin and by one that favors expensive orders, and check which arms are comparable.
