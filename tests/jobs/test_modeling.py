@@ -104,7 +104,8 @@ def test_parameter_search(run, data):
     close(trials[["n_orders", "n_late"]], [[len(orders), orders.is_late.sum()]] * 30)
     close(trials.best_so_far, trials.cv_auc.cummax())
     assert trials.index[trials.is_best].tolist() == [trials.cv_auc.idxmax()]
-    assert trials.cv_auc.max() >= best_single_auc(orders.is_late, orders[["price", "freight", "weight"]]) - 0.05
+    inputs = orders[["price", "freight", "weight", "item_count"]]
+    assert trials.cv_auc.max() >= best_single_auc(orders.is_late, inputs) - 0.05
 
 
 @checks(lateness.late_probability_calibration)

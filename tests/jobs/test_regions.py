@@ -15,5 +15,5 @@ def test_private_means_carry_fresh_noise_of_the_right_scale(spark, run, data):
         GROUP BY customer_state ORDER BY n_orders DESC, customer_state LIMIT 5
     """)
     assert_same_rows(result[expected.columns], expected)
-    assert ((result.private_mean - result.true_mean).abs() / result.noise_scale).between(0, 25, "neither").all()
+    assert ((result.private_mean - result.true_mean).abs() / result.noise_scale).between(0, 20, "neither").all()
     assert (fetch(private_state_spend(spark, data.dir), "customer_state").private_mean != result.private_mean).all()

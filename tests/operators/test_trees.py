@@ -8,9 +8,8 @@ import pytest
 
 from mercastat.operators.binning import Binning
 from mercastat.operators.explanation import ResponseTable, partial_dependence, with_shapley_values
-from mercastat.operators.forest_search import ForestSetting, cross_validated_auc
+from mercastat.operators.forest_search import ForestSetting, Split, cross_validated_auc, validation_scores
 from mercastat.operators.preparation import Preparation
-from mercastat.operators.tree_paths import grow_paths
 from mercastat.operators.trees import train_forest
 from tests.support import auc, close, fetch
 
@@ -63,8 +62,8 @@ def test_a_forest_on_two_huge_cells_predicts_their_rates(spark):
 
 
 def test_search_forests_are_as_accurate_as_mllibs(spark, rows):
-    table, settings = spark.createDataFrame(rows), [ForestSetting(60, 6, 2), ForestSetting(60, 6, 10**6)]
-    found = fetch(cross_validated_auc(table, "y", FEATURES, 2, settings), "setting").cv_auc
+    table, settings = spark.createDataFrame(rows.reset_index()), [ForestSetting(60, 6, 2), ForestSetting(60, 6, 10**6)]
+    found = fetch(cross_validated_auc(table, "index", "y", FEATURES, 2, settings), "setting").cv_auc
     binning, areas = Binning.fit(table, FEATURES), []
     for fold in range(2):
         forest = train_forest(table.where(f"fold != {fold}"), "y", binning, trees=60, depth=6)
@@ -74,13 +73,23 @@ def test_search_forests_are_as_accurate_as_mllibs(spark, rows):
     assert found[1] == 0.5
 
 
-def test_paths_respect_the_leaf_size_and_find_a_clean_cut():
-    bins = np.arange(32, dtype=np.uint8)[None]
-    counts = np.array([bins[0] > 9, bins[0] <= 9]) * 50
-    rates, sizes = grow_paths(np.random.default_rng(0), bins, counts, bins, trees=5, depth=4, min_leaf=1)
-    assert (rates[1] == (bins > 9)).all() and (sizes[0] > 1400).all() and not sizes[1:].any()
-    rates, sizes = grow_paths(np.random.default_rng(0), bins, counts, bins, trees=5, depth=4, min_leaf=700)
-    assert (rates[1, :, 0] > 0.15).all() and not sizes[1:].any()
+def test_every_limit_of_a_setting_changes_the_scores(spark, rows):
+    free = ForestSetting(trees=1, max_depth=0, min_split=2)
+    settings = [free, free._replace(min_split=10), free._replace(max_depth=1), free._replace(min_leaf=400)]
+    table = spark.createDataFrame(rows.reset_index())
+    counts = fetch(validation_scores(table, "index", "y", FEATURES, [Split({0}, {1})], settings, 1500))
+    counts["n"] = counts.positives + counts.negatives
+    assert counts.groupby("setting").n.sum().tolist() == [1500] * 4
+    in_pure_leaves = counts.n.where(counts.score.isin([0, 1]), 0).groupby(counts.setting).sum()
+    assert in_pure_leaves[0] > in_pure_leaves[1] + 100
+    levels = counts.groupby("setting").size()
+    assert levels[2] == 2 and 2 <= levels[3] <= 4
+
+
+def test_forest_does_not_depend_on_partitioning(spark, wide_spark, rows, forest):
+    table = wide_spark.createDataFrame(rows[::-1]).repartition(5)
+    other = train_forest(table, "y", Binning.fit(table, FEATURES, bins=12), trees=10, depth=5)
+    close(predict(spark, other, rows), predict(spark, forest, rows))
 
 
 def test_preparation_learns_from_training_rows_only(spark):
