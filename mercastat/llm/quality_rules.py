@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mercastat.functions.randomness import random_key
 from mercastat.llm.decision_list import DecisionList
-from mercastat.llm.documents import WORD, compute_once, or_empty, unwrap, words, wrap
+from mercastat.llm.documents import WHITE_SPACE, compute_once, or_empty, unwrap, words, wrap
 from mercastat.operators.frames import summarize
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -21,18 +21,29 @@ FEATURES = {
     "repeat_word_share": "n_repeat_words / greatest(n_words, 1)",
 }
 
+# Each as the inside of a character class.
 _COUNTED_CHARACTERS = {
-    "n_symbols": "[#*$%&|<>]",
-    "n_exclamations": "[!?]",
+    "n_symbols": "#*$%&|<>",
+    "n_exclamations": "!?",
+    "n_digits": "0123456789",
     "n_capitals": r"\p{Lu}",
-    "n_digits": "[0-9]",
 }
 
-_SORTED_TRIPLES = """if(size(words) > 3, sort_array(transform(
+# Each three-word window as one number, its hash above its place. Numbers sort far faster than strings.
+_SORTED_HASHES = """if(size(words) > 3, sort_array(transform(
     sequence(0, size(words) - 3),
-    at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS text, at AS at)
+    at -> shiftleft(xxhash64(words[at], words[at + 1], words[at + 2]), 32) | at
 )), NULL)"""
 
+# Only the windows that share their hash are spelled out, to be compared exactly.
+_SORTED_TRIPLES = """sort_array(transform(
+    array_distinct(flatten(transform(
+        filter(sequence(1, array_size(hashes) - 1), i -> shiftright(hashes[i - 1] ^ hashes[i], 32) = 0),
+        i -> array(int(hashes[i - 1] & 4294967295), int(hashes[i] & 4294967295))
+    ))),
+    at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS text, at AS at)
+))"""
+
 # Once sorted, a triple that occurs twice has a twin next to it.
 _REPEAT_WORDS = """coalesce(array_size(array_distinct(flatten(transform(
     filter(triples, (triple, i) -> triple.text = get(triples, i - 1).text OR triple.text = get(triples, i + 1).text),
@@ -70,15 +81,19 @@ def judge_quality(docs: DataFrame, rules: DecisionList, min_words: int = 50, max
 
 def _measured(texts: DataFrame) -> DataFrame:
     text = F.col("text")
-    split = compute_once(texts, words=words(text), lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(WHITE_SPACE)) != "")
+    # One scan picks out the few characters that any count is about.
+    marks = F.array_join(F.regexp_extract_all(text, F.lit(f"[{''.join(_COUNTED_CHARACTERS.values())}]+"), 0), "")
+    split = compute_once(texts, words=words(text), lines=lines, marks=marks)
     counts: dict[str, Column] = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.expr(_REPEAT_WORDS),
-        **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED_CHARACTERS.items()},
+        **{name: F.length(F.regexp_replace("marks", f"[^{own}]+", "")) for name, own in _COUNTED_CHARACTERS.items()},
     }
-    windowed = compute_once(split, triples=F.expr(_SORTED_TRIPLES))
+    hashed = compute_once(split, hashes=F.expr(_SORTED_HASHES))
+    windowed = compute_once(hashed, triples=F.expr(_SORTED_TRIPLES))
     counted = compute_once(windowed, **{name: count.cast("long") for name, count in counts.items()})
     return counted.withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
