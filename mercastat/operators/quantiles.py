@@ -50,7 +50,8 @@ def column_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """:func:`quantile_values` for several columns in one pass."""
-    counts = cumulative_counts(df.unpivot([], list(columns), "metric", "value"), "value", ["metric"])
+    numbers = df.select(*(F.col(name).cast("double").alias(name) for name in columns))
+    counts = cumulative_counts(numbers.unpivot([], list(columns), "metric", "value"), "value", ["metric"])
     shares = [Fraction(probability).limit_denominator(1_000_000) for probability in probabilities]
     ratios = constant_array([share.as_integer_ratio() for share in shares], "array<bigint>")
 
