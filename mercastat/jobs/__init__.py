@@ -46,5 +46,8 @@ def run_job(function: Job, spark: SparkSession, data_dir: str, output_dir: str)
 
 def sql_definition(function: Job) -> str | None:
     """The SQL statement of a job's result, if there is one."""
-    file = resources.files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"
+    package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = resources.files(package) / f"{function.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
