@@ -1,7 +1,7 @@
 """Nearest-neighbor joins that compare a row only with the rows around it."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from mercastat.functions.arithmetic import each_integer
-from mercastat.functions.randomness import random_key, uniform
+from mercastat.functions.randomness import random_key
 from mercastat.functions.vectors import vector_length
-from mercastat.operators.cells import BoxCells, Cells, CentroidCells, squared_distances
-from mercastat.operators.frames import as_lists, as_matrix, single_row, summarize
+from mercastat.operators.cell_index import CellIndex, Divide, meet_in_cells
+from mercastat.operators.cells import BoxCells, CentroidCells, squared_distances
+from mercastat.operators.frames import as_lists, as_matrix, summarize
 from mercastat.operators.joins import salted_join
 from mercastat.operators.ordering import running_totals
 from mercastat.session import materialize
@@ -22,8 +22,6 @@ _SITE = ["_site_high", "_site_low"]
 
 # A cell is learned from at least this many sample points.
 _SAMPLE_PER_CELL = 32
-_MAX_SAMPLE_NUMBERS = 8_000_000
-_SITES_PER_TASK = 50_000
 _CHUNK_DISTANCES = 500_000
 
 
@@ -31,7 +29,7 @@ def nearest_neighbors(
     queries: DataFrame,
     donors: DataFrame,
     k: int,
-    divide: Callable[[np.ndarray, int], Cells] = BoxCells,
+    divide: Divide = BoxCells,
     cell_rows: int = 512,
     resolution: float | None = None,
 ) -> DataFrame:
@@ -45,24 +43,22 @@ def nearest_neighbors(
     as equal. A first search in the query's own cell gives a radius. A second one visits the other cells that
     ``divide`` finds near enough. With the defaults the result is exact.
     """
+    top_cell = F.col("space").cast("long").alias("cell")
     same_site = Window.partitionBy(*_SITE).orderBy("donor")
-    donors = _with_site(donors, resolution).withColumn("copy", F.row_number().over(same_site))
-    donors = materialize(donors.where(F.col("copy") <= k).select("space", "point", "donor"))
-    samples = _sample_spaces(donors, cell_rows)
-    divisions = {space: divide(sample, max(k, _SAMPLE_PER_CELL)) for space, sample in samples.items()}
-    home_cell, other_cells = _cell_functions(divisions)
-    donors = donors.select(home_cell("space", "point").alias("cell"), "point", "donor")
+    donors = _with_site(donors, resolution).withColumn("copy", F.row_number().over(same_site)).where(F.col("copy") <= k)
+    donors = donors.select(top_cell, random_key("draw", "donor").alias("draw"), "point", "donor")
+    index = CellIndex.build(donors, divide, max(k, _SAMPLE_PER_CELL), cell_rows)
 
     queries = _with_site(queries, resolution)
-    sites = queries.select(*_SITE, "space", "point").dropDuplicates(_SITE)
-    sites = materialize(sites.withColumn("cell", home_cell("space", "point")))
-    at_home = materialize(_search_cells(sites.withColumn("radius", F.lit(math.inf)), donors, k))
-    radii = at_home.select(*_SITE, F.array_max("found.squared_distance").alias("radius"))
-    routes = materialize(sites.join(radii, _SITE).withColumn("cell", other_cells("space", "point", "radius")))
-    away = _search_cells(routes.withColumn("cell", F.explode("cell")), donors, k)
-
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
-    answers = summarize(at_home.union(away), _SITE, neighbors=best)
+    sites = queries.select(*_SITE, "space", top_cell, F.col(_SITE[0]).alias("draw"), "point").dropDuplicates(_SITE)
+    sites = index.home(materialize(sites))
+    answers = _best(_search_cells(sites.withColumn("radius", F.lit(math.inf)), index.points, k), k)
+    if index.levels:
+        at_home = materialize(answers)
+        radii = at_home.select(*_SITE, F.array_max("neighbors.squared_distance").alias("radius"))
+        starts = sites.select(*_SITE, F.col("cell").alias("home"), top_cell, "draw", "point").join(radii, _SITE)
+        away = _search_cells(index.nearby(materialize(starts)).where("cell != home"), index.points, k)
+        answers = _best(at_home.union(away), k)
     return salted_join(queries, answers, _SITE, queries.columns, "left").drop(*_SITE)
 
 
@@ -72,74 +68,29 @@ def _with_site(df: DataFrame, resolution: float | None) -> DataFrame:
     return df.withColumns({half: random_key(half, "space", point) for half in _SITE})
 
 
-def _sample_spaces(donors: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
-    """Randomly ordered sample points of each space, holding about ``_MAX_SAMPLE_NUMBERS`` numbers at most."""
-    numbers = single_row(donors.agg(F.sum(F.size("point"))))[0] or 1
-    share = min(_SAMPLE_PER_CELL / cell_rows, _MAX_SAMPLE_NUMBERS / numbers)
-    drawn = donors.select("space", "point", uniform("cells", "donor").alias("draw")).where(F.col("draw") < share)
-    sample = drawn.toArrow().sort_by("draw")
-    spaces = sample["space"].to_numpy()
-    return {int(space): as_matrix(sample["point"])[spaces == space] for space in np.unique(spaces)}
-
-
-def _cell_functions(divisions: dict[int, Cells]) -> tuple[Callable[..., Column], Callable[..., Column]]:
-    """UDFs for a point's own cell and for its other nearby cells, numbered uniquely across spaces.
-
-    A space too small to show up in the sample is one cell.
-    """
-
-    @F.arrow_udf("bigint")
-    def home_cell(space: pa.Array, point: pa.Array) -> pa.Array:
-        spaces = space.to_numpy().astype(np.int64)
-        points = as_matrix(point)
-        cells = spaces << 32
-        for number in divisions.keys() & set(np.unique(spaces)):
-            cells[spaces == number] += divisions[number].home(points[spaces == number])
-        return pa.array(cells)
-
-    @F.arrow_udf("array<bigint>")
-    def other_cells(space: pa.Array, point: pa.Array, radius: pa.Array) -> pa.Array:
-        spaces = space.to_numpy()
-        points = as_matrix(point)
-        visits = [np.zeros((2, 0), dtype=np.int64)]
-        for number in divisions.keys() & set(np.unique(spaces)):
-            members = np.flatnonzero(spaces == number)
-            rows, cells = divisions[number].nearby(points[members], radius.to_numpy()[members])
-            is_away = cells != divisions[number].home(points[members])[rows]
-            visits.append(np.stack([members[rows], (int(number) << 32) + cells])[:, is_away])
-        rows, cells = np.concatenate(visits, axis=1)
-        return as_lists(pa.array(cells[rows.argsort()]), np.bincount(rows, minlength=len(spaces)))
-
-    return home_cell, other_cells
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return summarize(found, _SITE, neighbors=F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k))
 
 
 def _search_cells(visits: DataFrame, donors: DataFrame, k: int) -> DataFrame:
-    """For each visit of a site to a cell that has donors within the radius, the best of them as the array ``found``.
-
-    The visitors of a much visited cell are shared out over several tasks, each of which gets the cell's donors.
-    """
-    # There are fewer cells than points in the bounded sample.
-    load = F.broadcast(summarize(visits, ["cell"], shards=F.ceil(F.count("*") / _SITES_PER_TASK)))
-    askers = visits.join(load, "cell").withColumn("shard", F.pmod(_SITE[0], "shards"))
-    offers = donors.join(load, "cell").withColumn("shard", each_integer(0, F.col("shards") - 1))
-    askers = askers.selectExpr("cell AS visited", "shard AS share", *_SITE, "point AS position", "radius")
+    """For each task in which a site meets donors within its radius, the best of them as the array ``neighbors``."""
 
     def search(sites: pa.Table, candidates: pa.Table) -> pa.Table:
         rows = np.zeros(0, dtype=int)
         matches = np.zeros(0, dtype=int)
         distances = np.zeros(0)
         if len(sites) and len(candidates):
-            points = as_matrix(sites["position"])
+            points = as_matrix(sites["point"])
             radii = sites["radius"].to_numpy()
             rows, matches, distances = _closest(points, radii, as_matrix(candidates["point"]), k)
         served, sizes = np.unique(rows, return_counts=True)
         matched = candidates["donor"].take(matches).combine_chunks()
         found = pa.StructArray.from_arrays([pa.array(distances), matched], ["squared_distance", "donor"])
-        return sites.select(_SITE).take(served).append_column("found", as_lists(found, sizes))
+        return sites.select(_SITE).take(served).append_column("neighbors", as_lists(found, sizes))
 
     neighbor = StructType().add("squared_distance", "double").add("donor", donors.schema["donor"].dataType)
-    schema = StructType([*visits.select(*_SITE).schema, StructField("found", ArrayType(neighbor))])
-    return askers.groupBy("visited", "share").cogroup(offers.groupBy("cell", "shard")).applyInArrow(search, schema)
+    schema = StructType([*visits.select(*_SITE).schema, StructField("neighbors", ArrayType(neighbor))])
+    return meet_in_cells(visits.select("cell", "draw", *_SITE, "point", "radius"), donors, search, schema.toDDL())
 
 
 def _closest(points: np.ndarray, radii: np.ndarray, others: np.ndarray, k: int) -> list[np.ndarray]:

@@ -2,17 +2,21 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mercastat.operators import neighbors
-from mercastat.operators.cells import CentroidCells
+from mercastat.operators import cell_index
+from mercastat.operators.cell_index import OVERSIZE, CellIndex, meet_in_cells
+from mercastat.operators.cells import BoxCells, CentroidCells
 from mercastat.operators.neighbors import most_similar, nearest_others, nearest_value_join
 from tests.support import fetch
 
 
-def test_boxes_are_exact_despite_ties_copies_outliers_and_shared_out_cells(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "_SITES_PER_TASK", 40)
+@pytest.mark.parametrize("sample_numbers", [10**6, 270], ids=["one level", "several levels"])
+def test_boxes_are_exact_despite_ties_copies_outliers_and_shared_out_cells(spark, monkeypatch, sample_numbers):
+    monkeypatch.setattr(cell_index, "_ROWS_PER_TASK", 40)
+    monkeypatch.setattr(cell_index, "_SAMPLE_NUMBERS_PER_TASK", sample_numbers)
     rng = np.random.default_rng(0)
     points = np.rint(rng.lognormal(1, 1, (2400, 3)))
     points[::3], points[1] = [2, 3, 2], [1e6, -1e6, 0]
@@ -34,6 +38,36 @@ def test_centroid_search_keeps_its_recall_with_and_without_clusters(spark, separ
     assert len(result) == 20_000 and (result.similarity >= fifth[result.id] - 1e-9).mean() > 0.93
 
 
+def test_centroid_search_keeps_its_recall_over_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(cell_index, "_SAMPLE_NUMBERS_PER_TASK", 16 * 400)
+    vectors = np.random.default_rng(5).normal(size=(5000, 16))
+    table = spark.createDataFrame(pd.DataFrame({"id": range(5000), "vector": list(vectors)}))
+    result = fetch(most_similar(table, "id", "vector", 5, cell_rows=32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    fifth = np.sort(vectors @ vectors.T)[:, -6]
+    assert len(result) == 25_000 and (result.similarity >= fifth[result.id] - 1e-9).mean() >= 0.9
+
+
+@pytest.mark.parametrize("rows, least_levels", [(2000, 1), (20_000, 2)])
+def test_cells_do_not_grow_with_the_data(spark, monkeypatch, rows, least_levels):
+    monkeypatch.setattr(cell_index, "_SAMPLE_NUMBERS_PER_TASK", 1200)
+    points = spark.range(rows).selectExpr("0L AS cell", "xxhash64(id) AS draw", "array(sin(id), sqrt(id)) AS point")
+    index = CellIndex.build(points, BoxCells, minimum=32, cell_rows=32)
+    sizes = fetch(index.points.groupBy("cell").count())["count"]
+    assert sizes.sum() == rows and sizes.between(32, OVERSIZE * 32).all() and len(index.levels) >= least_levels
+
+
+def test_a_crowded_cell_is_met_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cell_index, "_ROWS_PER_TASK", 100)
+    rows = spark.range(900).selectExpr("if(id < 300, 0, id DIV 50) AS cell", "id AS draw")
+
+    def count(left, right):
+        return pa.table({"height": [len(left)], "width": [len(right)]})
+
+    tiles = fetch(meet_in_cells(rows, rows, count, "height long, width long"))
+    assert tiles.to_numpy().max() == 100 and tiles.height @ tiles.width == 300**2 + 12 * 50**2
+
+
 def test_a_third_of_all_vectors_may_be_multiples_of_one(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(3000, 64))
