@@ -119,6 +119,21 @@ def late_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def propose_settings() -> list[ForestSetting]:
+    """``TRIALS`` settings that spread evenly over the whole range of each parameter, in a split-plot design.
+
+    Trials of one leaf size are cuts of one forest. They get neighboring numbers of trees and depths, so that little of
+    that forest is grown for a single trial.
+    """
+    rng = np.random.default_rng(SEED)
+
+    def spread(name: str) -> list[int]:
+        blocks = TRIALS if name == "min_split" else len(SEARCH_SPACE["min_leaf"])
+        return rng.permutation(np.sort(np.resize(SEARCH_SPACE[name], TRIALS)).reshape(blocks, -1)).ravel().tolist()
+
+    return [ForestSetting(*values) for values in zip(*map(spread, ForestSetting._fields))]
+
+
 @job
 def late_model_parameter_search(
     spark: SparkSession, data_dir: str, output: JobOutput | None = None, max_training_rows: int = MAX_TRAINING_ROWS
@@ -131,9 +146,7 @@ def late_model_parameter_search(
     shop = Marketplace(spark, data_dir)
     features = ["price", "freight", "weight", "item_count"]
     orders = _split(shop.orders().join(shop.parcel_totals(), KEY), features, folds=3)
-    rng = np.random.default_rng(SEED)
-    proposals = (rng.permutation(np.resize(SEARCH_SPACE[name], TRIALS)).tolist() for name in ForestSetting._fields)
-    settings = [ForestSetting(*values) for values in zip(*proposals)]
+    settings = propose_settings()
 
     schema = ", ".join(f"{name} int" for name in ("trial", *ForestSetting._fields))
     trials = small_table(spark, [(trial, *setting) for trial, setting in enumerate(settings, start=1)], schema)

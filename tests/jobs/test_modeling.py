@@ -101,6 +101,7 @@ def test_parameter_search(run, data):
     trials, orders = run.rows("trial"), data.sql(SHIPPED)
     assert trials.trial.tolist() == list(range(1, 31))
     assert len(trials[list(lateness.SEARCH_SPACE)].drop_duplicates()) >= 15
+    assert all(set(trials[name]) == set(values) for name, values in lateness.SEARCH_SPACE.items())
     close(trials[["n_orders", "n_late"]], [[len(orders), orders.is_late.sum()]] * 30)
     close(trials.best_so_far, trials.cv_auc.cummax())
     assert trials.index[trials.is_best].tolist() == [trials.cv_auc.idxmax()]
