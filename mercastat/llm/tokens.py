@@ -1,11 +1,12 @@
 """Turning documents into pieces of token ids."""
 
 from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -14,7 +15,10 @@ from mercastat.llm.documents import or_empty
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 500_000
+_CHUNK_BYTES = 1 << 22
+_MAX_REMEMBERED_BYTES = 200 << 20
+# What a remembered word costs beyond its letters and ids.
+_ENTRY_BYTES = 120
 _WORDS_PER_CALL = 512
 
 
@@ -28,14 +32,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     Returns one row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian 32-bit
     integers. A null or empty text is the end id alone. Every row is encoded, also a repeated one or one without an id.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     end = np.array([end_id], ID_TYPE).tobytes()
     step = capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
-        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
-            encoded = (encoder.by_word if by_word else encoder.whole)(chunk["text"].to_pylist())
+        encoder = shared.value
+        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"], _CHUNK_BYTES)):
+            encoded = (encoder.by_word if by_word else encoder.whole)(chunk["text"])
             pieces = [
                 (row, offset // step, ids[offset : offset + step])
                 for row, ids in enumerate(text + end for text in encoded)
@@ -58,19 +63,31 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
-    def whole(self, texts: list[bytes]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
+    def whole(self, texts: pa.Array) -> list[bytes]:
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def by_word(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set(chain.from_iterable(split)).difference(self._known), _WORDS_PER_CALL):
-            decoded = [word.decode(errors="replace") for word in words]
+    def by_word(self, texts: pa.Array) -> list[bytes]:
+        """Arrow splits and reassembles the texts, so that Python sees only their distinct words."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        by_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.binary()).take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        if self._known_bytes > _MAX_REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        found = list(map(self._known.get, words))
+        for places in batched([at for at, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
+            decoded = [words[at].decode(errors="replace") for at in places]
             encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-            self._known.update(zip(words, (ids[start:stop] for start, stop in pairwise(bounds.tolist()))))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1)) * ID_TYPE.itemsize
+            for at, (start, stop) in zip(places, pairwise(bounds.tolist())):
+                found[at] = self._known[words[at]] = ids[start:stop]
+            self._known_bytes += _ENTRY_BYTES * len(places) + sum(map(len, decoded)) + len(ids)
+        return found
