@@ -2,23 +2,22 @@
 
 A superstep range-sorts the waiting pieces together with the gaps of the open sequences, largest first. Read in that
 order, a gap opens a bracket and a piece closes one, and the gap that a piece closes is its successor: the smallest one
-that fits and that no piece of earlier rank has taken. Each range is swept by its own task, given only the number of
-brackets open before it. The gaps then shrink, and the pieces that found none go into the next superstep.
+that fits and that no piece of earlier rank has taken. Each range is swept by its own task, which numbers its rows; the
+counts by size tell how many brackets are open at each number. The gaps then shrink, and the pieces that found none go
+into the next superstep.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercastat.functions.arithmetic import each_integer
+from mercastat.functions.arithmetic import constant_array, each_integer
 from mercastat.llm.documents import unwrap, wrap
 from mercastat.operators.frames import summarize
-from mercastat.operators.ordering import RANGE, split_into_ranges, with_positions
+from mercastat.operators.ordering import with_positions
 from mercastat.session import materialize, store
 
 # The values of the column ``step``: how a row changes the number of open brackets.
@@ -44,8 +43,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_i
         fresh = pieces.sparkSession.range(opened, opened + lacking).select(F.lit(_GAP), "id", F.lit(capacity))
         opened += lacking
         counts[_GAP][capacity] += lacking
-        slots = _slots(state.union(fresh).where(F.col("size") >= lengths[0]), counts, lengths[-1])
-        outcome = materialize(_match(slots))
+        counts[_GAP][: lengths[0]] = 0
+        slots, slot_counts = _slots(state.union(fresh).where(F.col("size") >= lengths[0]), counts, lengths[-1])
+        outcome = materialize(_match(slots, _bracket_depth(slot_counts, counts[_PIECE])))
         placed.append(outcome.where("sequence_id IS NOT NULL").select("id", "sequence_id"))
         state = outcome.where("sequence_id IS NULL").drop("sequence_id")
     filled = F.sum("size").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "id"))
@@ -91,38 +91,41 @@ def sequences_lacking(pieces: np.ndarray, gaps: np.ndarray) -> int:
     return int(np.ceil(max(0, by_volume, *by_number)))
 
 
-def _slots(state: DataFrame, counts: dict[int, np.ndarray], longest: int) -> DataFrame:
+def _slots(state: DataFrame, counts: dict[int, np.ndarray], longest: int) -> tuple[DataFrame, np.ndarray]:
     """Divide wide gaps into slots that each fit any waiting piece, as far as there are pieces for them.
 
-    A gap can then take many short pieces in one superstep.
+    A gap can then take many short pieces in one superstep. Also returns the number of slots of each size.
     """
     offered = _at_least(counts[_GAP])[longest::longest].cumsum()
     most = int(offered.searchsorted(counts[_PIECE].sum())) + 1
-    return (
+    rows = (
         state.withColumn("slots", F.expr(f"greatest(1, least({most}, size DIV {longest}))"))
         .withColumn("slot", each_integer(1, F.col("slots")))
         .selectExpr("step", "id", "slot", f"if(slot = 1, size - (slots - 1) * {longest}, {longest}) AS size")
     )
+    sizes = np.arange(len(counts[_GAP]))
+    split_off = (sizes // longest).clip(1, most) - 1
+    slot_counts = np.where(sizes == longest, counts[_GAP] @ split_off, 0)
+    np.add.at(slot_counts, sizes - split_off * longest, counts[_GAP])
+    return rows, slot_counts
 
 
-def _match(slots: DataFrame) -> DataFrame:
+def _bracket_depth(gaps: np.ndarray, pieces: np.ndarray) -> Column:
+    """The depth of the bracket that the row at a ``position`` opens or closes, given the rows of each size."""
+    runs = np.column_stack([gaps, pieces])[::-1].ravel()
+    steps = np.resize([_GAP, _PIECE], len(runs))
+    starts, open_before = runs.cumsum() - runs, (runs * steps).cumsum() - runs * steps
+    origins = constant_array((open_before - steps * starts + (steps == _GAP)).tolist(), "bigint")
+    run = F.expr(f"int(2 * ({len(gaps) - 1} - size)) + int(step = {_PIECE})")
+    return origins[run] + F.col("step") * F.col("position")
+
+
+def _match(slots: DataFrame, depth: Column) -> DataFrame:
     """One superstep: every gap with its new ``size``, and every piece with its ``sequence_id`` if it found one."""
     rank = [F.desc("size"), F.desc("step"), "id", "slot"]
-    ranged = split_into_ranges(slots, rank)
-    ranges, changes = zip(*sorted(ranged.groupBy(RANGE).sum("step").collect()))
-    open_before = dict(zip(ranges, accumulate(changes, initial=0)))
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passed = 0
-        for batch in batches:
-            steps = batch["step"].to_numpy()
-            depth = open_before[batch[RANGE][0].as_py()] + passed + steps.cumsum(dtype=np.int64)
-            passed += int(steps.sum())
-            yield batch.append_column("depth", pa.array(depth + (steps == _PIECE)))
-
-    swept = ranged.sortWithinPartitions(*rank).mapInArrow(sweep, f"{ranged.schema.toDDL()}, depth long")
+    swept = with_positions(slots, rank)[0].withColumn("depth", depth)
     # At one depth gaps and pieces alternate, and each size appears at most twice, so these groups are small.
-    bracket = Window.partitionBy("depth").orderBy(*rank)
+    bracket = Window.partitionBy("depth").orderBy("position")
     is_gap = F.col("step") == _GAP
     left = F.col("size") - F.when(is_gap, F.lead("size", 1, 0).over(bracket)).otherwise(0)
     paired = swept.select("step", "id", left.alias("size"), F.when(~is_gap, F.lag("id").over(bracket)).alias("home"))
