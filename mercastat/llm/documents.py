@@ -21,7 +21,7 @@ def or_empty(text: str) -> Column:
 
 def words(text: Column) -> Column:
     """The array of a text's words: its longest stretches without ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def ascii_lower(text: Column) -> Column:
