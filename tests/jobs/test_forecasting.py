@@ -6,8 +6,9 @@ import pandas as pd
 from mercastat.jobs.forecasting.daily import HOLIDAYS, daily_orders_holiday_forecast, daily_orders_stl
 from mercastat.jobs.forecasting.revenue import daily_revenue_event_forecast
 from mercastat.jobs.forecasting.weekly import category_forecast_backtest, state_stationarity_tests, weekly_orders_arima
+from mercastat.sources.output import JobOutput
 from tests.jobs.runs import checks
-from tests.support import Z95, close, least_squares
+from tests.support import Z95, close, fetch, least_squares
 
 AR_GRID, MA_GRID = (axis.ravel() for axis in np.mgrid[-1:1:81j, -1:1:81j])
 WEEK = "(order_purchase_timestamp::DATE - DATE '2017-01-02') // 7"
@@ -159,3 +160,20 @@ def test_holiday_forecast(run, data):
     line = np.polyval(np.polyfit(elapsed, counts.n, 1), elapsed)
     assert ((past.forecast - counts.n) ** 2).sum() < ((line - counts.n) ** 2).sum()
     assert 0.5 < result.forecast.iloc[-30:].mean() / counts.n.iloc[-30:].mean() < 1.5
+
+
+def test_only_a_planted_holiday_counts_as_strong(spark, tmp_path):
+    days = spark.range(730).selectExpr("date_add(DATE '2016-10-01', int(id)) AS day")
+    demand = "CASE right(string(day), 5) WHEN '12-25' THEN 300 WHEN '05-01' THEN 120 ELSE 100 END"
+    orders = days.selectExpr("day", f"explode(sequence(1, {demand})) AS number").selectExpr(
+        "concat_ws('/', day, number) AS order_id",
+        "'delivered' AS order_status",
+        "to_timestamp_ntz(day) AS order_purchase_timestamp",
+    )
+    orders.write.parquet(f"{tmp_path}/shop_orders.parquet")
+    output = JobOutput(spark, f"{tmp_path}/report")
+    daily_orders_holiday_forecast(spark, str(tmp_path), output)
+    strong = fetch(output.read("strong_holidays"), "day")
+    # The first Christmas lies before the days that the job counts.
+    assert strong.day.astype(str).tolist() == ["2017-12-25"]
+    assert (strong.name == "Christmas").all() and strong.holiday.between(150, 210).all()
