@@ -11,6 +11,7 @@ from tests.support import fetch
 # Trees, features, the target and the weight.
 FORESTS = {
     "many trees": (300, 4, "id % 3 = 0", "1D"),
+    "many trees and one class": (300, 4, "true", "1D"),
 }
 
 
