@@ -13,6 +13,7 @@ FORESTS = {
     "many trees": (300, 4, "id % 3 = 0", "1D"),
     "many trees and one class": (300, 4, "true", "1D"),
     "even classes": (100, 3, "id % 2 = 0", "1D"),
+    "few cells": (100, 2, "double(id % 5)", "1D"),
 }
 
 
