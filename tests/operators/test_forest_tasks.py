@@ -14,6 +14,7 @@ FORESTS = {
     "many trees and one class": (300, 4, "true", "1D"),
     "even classes": (100, 3, "id % 2 = 0", "1D"),
     "few cells": (100, 2, "double(id % 5)", "1D"),
+    "many features": (100, 31, "id % 9 = 0", "1D"),
 }
 
 
