@@ -15,6 +15,7 @@ FORESTS = {
     "even classes": (100, 3, "id % 2 = 0", "1D"),
     "few cells": (100, 2, "double(id % 5)", "1D"),
     "many features": (100, 31, "id % 9 = 0", "1D"),
+    "numeric target": (100, 3, "id % 50 / 7", "1D"),
 }
 
 
