@@ -16,6 +16,7 @@ FORESTS = {
     "few cells": (100, 2, "double(id % 5)", "1D"),
     "many features": (100, 31, "id % 9 = 0", "1D"),
     "numeric target": (100, 3, "id % 50 / 7", "1D"),
+    "one usual target": (100, 3, "if(id % 99 = 0, id / 7, 0)", "1D"),
 }
 
 
