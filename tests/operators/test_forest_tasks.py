@@ -17,6 +17,7 @@ FORESTS = {
     "many features": (100, 31, "id % 9 = 0", "1D"),
     "numeric target": (100, 3, "id % 50 / 7", "1D"),
     "one usual target": (100, 3, "if(id % 99 = 0, id / 7, 0)", "1D"),
+    "rare class": (100, 3, "id % 15 = 0", "1D"),
 }
 
 
