@@ -19,6 +19,7 @@ FORESTS = {
     "one usual target": (100, 3, "if(id % 99 = 0, id / 7, 0)", "1D"),
     "rare class": (100, 3, "id % 15 = 0", "1D"),
     "a third without target": (100, 3, "if(id % 3 = 0, NULL, id % 8 = 0)", "1D"),
+    "class weights": (100, 3, "id % 9 = 0", "if(y, 4.5D, 0.5625D)"),
 }
 
 
