@@ -1,6 +1,9 @@
 """A tree of cells that grows with its points. It is built, kept and searched in Spark; no part of it is collected.
 
 All tables here have a ``cell``, an array of doubles ``point``, and a random integer ``draw`` that deals rows to tasks.
+
+Up to 64 parts of one cell form a block. A cell's ``address`` is the number of its block followed by its ``slot`` there.
+A search sends a point to a block once, with a bit for each slot it wants, rather than once to each cell.
 """
 
 from collections.abc import Callable
@@ -20,7 +23,6 @@ from mercastat.operators.joins import look_up
 from mercastat.session import materialize
 
 Divide = Callable[[np.ndarray, int], Cells]
-Choose = Callable[[Cells, pa.Table], tuple[np.ndarray, np.ndarray]]
 
 # A cell is divided if it holds this many times the rows that are aimed at.
 OVERSIZE = 16
@@ -28,6 +30,10 @@ OVERSIZE = 16
 # These two bound the memory of a task. More data means more levels and more tasks, not larger ones.
 _SAMPLE_NUMBERS_PER_TASK = 8_000_000
 _ROWS_PER_TASK = 50_000
+_ROWS_PER_CHUNK = 2048
+
+_SLOT_BITS = 6
+_SLOTS = 1 << _SLOT_BITS
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,7 @@ class CellIndex:
 
         Every part keeps at least ``minimum`` points. Building also ends once ``divide`` can part no cell any further.
         """
-        points, levels, cells_before = materialize(points), [], 0
+        points, levels, cells_before = materialize(points.withColumn("address", F.col("cell"))), [], 0
         while True:
             sizes = summarize(points, ["cell"], n=F.count("*"), numbers=F.sum(F.size("point")))
             cells, largest = single_row(sizes.agg(F.count("*"), F.max("n")))
@@ -52,19 +58,32 @@ class CellIndex:
             share = F.least(F.lit(minimum / cell_rows), _SAMPLE_NUMBERS_PER_TASK / F.col("numbers"))
             oversized = sizes.where(F.col("n") > OVERSIZE * cell_rows).select("cell", share.alias("share"))
             levels.append(_learn_divisions(points, materialize(oversized), divide, minimum))
-            points, cells_before = _descend(points, levels[-1], _own_part), cells
+            points, cells_before = _descend(points, levels[-1]), cells
 
     def home(self, rows: DataFrame) -> DataFrame:
-        """Move each row from its top cell to the leaf that its point lies in."""
+        """Move each row from its top cell to the leaf that its point lies in, and add that leaf's ``address``."""
+        rows = rows.withColumn("address", F.col("cell"))
         for level in self.levels:
-            rows = _descend(rows, level, _own_part)
+            rows = _descend(rows, level)
         return rows
 
     def nearby(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for the leaves under its top cell that are worth searching, given its squared ``radius``."""
+        """Repeat each row for the blocks under its top cell that are worth searching, given its squared ``radius``.
+
+        The block takes the place of ``cell``. ``wanted`` marks its leaves, but never the one at the address ``home``.
+        """
+        visits = in_blocks(rows.withColumn("address", F.col("cell")))
+        visits = visits.withColumn("wanted", F.expr("shiftleft(1L, slot)")).drop("address", "slot")
         for level in self.levels:
-            rows = _descend(rows, level, _nearby_parts)
-        return rows
+            visits = _fan_out(visits, level)
+        home = f"if(cell = shiftright(home, {_SLOT_BITS}), shiftleft(1L, int(pmod(home, {_SLOTS}))), 0L)"
+        return visits.withColumn("wanted", F.expr(f"wanted & ~{home}")).where("wanted != 0")
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Put the block of each row's ``address`` in the place of its ``cell``, and add its ``slot``."""
+    slot = F.pmod("address", F.lit(_SLOTS)).cast("int")
+    return rows.withColumns({"cell": F.shiftright("address", _SLOT_BITS), "slot": slot})
 
 
 def meet_in_cells(
@@ -93,32 +112,71 @@ def meet_in_cells(
 def _learn_divisions(points: DataFrame, oversized: DataFrame, divide: Divide, minimum: int) -> DataFrame:
     def learn(sample: pa.Table) -> pa.Table:
         cells = divide(as_matrix(sample.sort_by("draw")["point"]), minimum)
-        return sample[:1].select(["cell"]).append_column("division", pa.array([cloudpickle.dumps(cells)]))
+        return sample[:1].select(["cell", "address"]).append_column("division", pa.array([cloudpickle.dumps(cells)]))
 
     drawn = look_up(points, oversized, ["cell"], ["draw"]).where(uniform("cells", "cell", "draw") < F.col("share"))
-    divisions = drawn.select("cell", "draw", "point").groupBy("cell").applyInArrow(learn, "cell long, division binary")
+    samples = drawn.select("cell", "address", "draw", "point").groupBy("cell")
+    divisions = samples.applyInArrow(learn, "cell long, address long, division binary")
     return materialize(divisions.withColumn("draw", F.col("cell")))
 
 
-def _own_part(cells: Cells, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.arange(len(rows)), cells.home(as_matrix(rows["point"]))
+def _block_of(cell: str, group: str) -> str:
+    """SQL for the block that holds one group of a cell's parts."""
+    return f"shiftright(xxhash64({cell}, {group}), {_SLOT_BITS})"
 
 
-def _nearby_parts(cells: Cells, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return cells.nearby(as_matrix(rows["point"]), rows["radius"].to_numpy())
-
-
-def _descend(rows: DataFrame, level: DataFrame, choose: Choose) -> DataFrame:
-    """Repeat each row for the chosen parts of its cell. A row whose cell is not divided stays in it."""
+def _descend(rows: DataFrame, level: DataFrame) -> DataFrame:
+    """Move each row to the part of its cell that its point lies in. A row whose cell is not divided stays in it."""
 
     def route(members: pa.Table, divisions: pa.Table) -> pa.Table:
-        chosen = parts = np.zeros(0, np.int64)
+        parts = pa.nulls(len(members), pa.int64())
         if len(members) and len(divisions):
-            chosen, parts = choose(cloudpickle.loads(divisions["division"][0].as_py()), members)
-        lists = as_lists(pa.array(parts[chosen.argsort()]), np.bincount(chosen, minlength=len(members)))
-        return members.drop_columns("tile").append_column("parts", lists)
+            parts = pa.array(cloudpickle.loads(divisions["division"][0].as_py()).home(as_matrix(members["point"])))
+        return members.drop_columns("tile").append_column("part", parts)
 
-    # A point is stored once with the list of its parts, and copied only on its way into the next shuffle.
-    routed = materialize(meet_in_cells(rows, level, route, f"{rows.schema.toDDL()}, parts array<long>"))
+    routed = materialize(meet_in_cells(rows, level, route, f"{rows.schema.toDDL()}, part long"))
+    block = _block_of("cell", f"part DIV {_SLOTS}")
     cell = F.expr("if(part IS NULL, cell, xxhash64(cell, part))")
-    return routed.withColumn("part", F.explode_outer("parts")).withColumn("cell", cell).select(*rows.columns)
+    address = F.expr(f"if(part IS NULL, address, {block} * {_SLOTS} + part % {_SLOTS})")
+    return routed.withColumns({"cell": cell, "address": address}).select(*rows.columns)
+
+
+def _fan_out(visits: DataFrame, level: DataFrame) -> DataFrame:
+    """Replace each wanted cell that the level divides by its nearby parts. Other wanted cells stay."""
+
+    def route(members: pa.Table, divisions: pa.Table) -> pa.Table:
+        wanted, radii = members["wanted"].to_numpy().copy(), members["radius"].to_numpy()
+        points = as_matrix(members["point"]) if len(members) else None
+        found = [np.zeros((4, 0), np.int64)]
+        for division in divisions.to_pylist():
+            cells, bit = cloudpickle.loads(division["division"]), np.int64(1) << division["slot"]
+            asking = np.flatnonzero(wanted & bit)
+            wanted &= ~bit
+            for start in range(0, len(asking), _ROWS_PER_CHUNK):
+                chunk = asking[start : start + _ROWS_PER_CHUNK]
+                rows, groups, bits = _as_bits(*cells.nearby(points[chunk], radii[chunk]))
+                found.append(np.stack([chunk[rows], np.full(len(rows), division["parent"]), groups, bits]))
+        found = np.concatenate(found, axis=1)
+        rows, *fields = found[:, found[0].argsort()]
+        onward = pa.StructArray.from_arrays([pa.array(field) for field in fields], ["parent", "number", "wanted"])
+        staying = members.drop_columns(["tile", "wanted"]).append_column("wanted", pa.array(wanted))
+        return staying.append_column("onward", as_lists(onward, np.bincount(rows, minlength=len(members))))
+
+    # A point is stored once with the list of its blocks, and copied only on its way into the next shuffle.
+    added = "wanted long, onward array<struct<parent: long, number: long, wanted: long>>"
+    divided = in_blocks(level.withColumn("parent", F.col("cell")))
+    routed = materialize(meet_in_cells(visits, divided, route, f"{visits.drop('wanted').schema.toDDL()}, {added}"))
+    block = _block_of("step.parent", "step.number")
+    moved = f"transform(onward, step -> struct({block} AS cell, step.wanted AS wanted))"
+    blocks = F.expr(f"array_append({moved}, struct(cell, wanted))")
+    return routed.select(F.inline(blocks), *visits.drop("cell", "wanted").columns).where("wanted != 0")
+
+
+def _as_bits(rows: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Turn pairs of a row and a part into rows, groups of parts, and the bits of the wanted slots in each group."""
+    groups, slots = np.divmod(parts, _SLOTS)
+    width = groups.max(initial=0) + 1
+    keys, numbers = np.unique(rows * width + groups, return_inverse=True)
+    bits = np.zeros(len(keys), np.int64)
+    np.bitwise_or.at(bits, numbers, np.int64(1) << slots)
+    return *np.divmod(keys, width), bits

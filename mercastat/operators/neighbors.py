@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from mercastat.functions.randomness import random_key
 from mercastat.functions.vectors import vector_length
-from mercastat.operators.cell_index import CellIndex, Divide, meet_in_cells
+from mercastat.operators.cell_index import CellIndex, Divide, in_blocks, meet_in_cells
 from mercastat.operators.cells import BoxCells, CentroidCells, squared_distances
 from mercastat.operators.frames import as_lists, as_matrix, summarize
 from mercastat.operators.joins import salted_join
@@ -52,12 +52,14 @@ def nearest_neighbors(
     queries = _with_site(queries, resolution)
     sites = queries.select(*_SITE, "space", top_cell, F.col(_SITE[0]).alias("draw"), "point").dropDuplicates(_SITE)
     sites = index.home(materialize(sites))
-    answers = _best(_search_cells(sites.withColumn("radius", F.lit(math.inf)), index.points, k), k)
+    # No site is copied for the first search, so there every cell is a block of its own.
+    visits = sites.withColumns({"radius": F.lit(math.inf), "wanted": F.lit(1)})
+    answers = _best(_search_blocks(visits, index.points.withColumn("slot", F.lit(0)), k), k)
     if index.levels:
         at_home = materialize(answers)
         radii = at_home.select(*_SITE, F.array_max("neighbors.squared_distance").alias("radius"))
-        starts = sites.select(*_SITE, F.col("cell").alias("home"), top_cell, "draw", "point").join(radii, _SITE)
-        away = _search_cells(index.nearby(materialize(starts)).where("cell != home"), index.points, k)
+        starts = sites.select(*_SITE, F.col("address").alias("home"), top_cell, "draw", "point").join(radii, _SITE)
+        away = _search_blocks(index.nearby(materialize(starts)), in_blocks(index.points), k)
         answers = _best(at_home.union(away), k)
     return salted_join(queries, answers, _SITE, queries.columns, "left").drop(*_SITE)
 
@@ -72,17 +74,20 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return summarize(found, _SITE, neighbors=F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k))
 
 
-def _search_cells(visits: DataFrame, donors: DataFrame, k: int) -> DataFrame:
-    """For each task in which a site meets donors within its radius, the best of them as the array ``neighbors``."""
+def _search_blocks(visits: DataFrame, donors: DataFrame, k: int) -> DataFrame:
+    """For each task in which a site meets wanted donors within its radius, the best of them as ``neighbors``."""
 
     def search(sites: pa.Table, candidates: pa.Table) -> pa.Table:
-        rows = np.zeros(0, dtype=int)
-        matches = np.zeros(0, dtype=int)
-        distances = np.zeros(0)
+        pairs = [(np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0))]
         if len(sites) and len(candidates):
-            points = as_matrix(sites["point"])
-            radii = sites["radius"].to_numpy()
-            rows, matches, distances = _closest(points, radii, as_matrix(candidates["point"]), k)
+            points, radii, wanted = as_matrix(sites["point"]), sites["radius"].to_numpy(), sites["wanted"].to_numpy()
+            others, slots = as_matrix(candidates["point"]), candidates["slot"].to_numpy()
+            for slot in np.unique(slots):
+                asking, offered = np.flatnonzero(wanted >> slot & 1), np.flatnonzero(slots == slot)
+                if len(asking):
+                    rows, matches, distances = _closest(points[asking], radii[asking], others[offered], k)
+                    pairs.append((asking[rows], offered[matches], distances))
+        rows, matches, distances = _shortest(*map(np.concatenate, zip(*pairs)), k)
         served, sizes = np.unique(rows, return_counts=True)
         matched = candidates["donor"].take(matches).combine_chunks()
         found = pa.StructArray.from_arrays([pa.array(distances), matched], ["squared_distance", "donor"])
@@ -90,7 +95,16 @@ def _search_cells(visits: DataFrame, donors: DataFrame, k: int) -> DataFrame:
 
     neighbor = StructType().add("squared_distance", "double").add("donor", donors.schema["donor"].dataType)
     schema = StructType([*visits.select(*_SITE).schema, StructField("neighbors", ArrayType(neighbor))])
-    return meet_in_cells(visits.select("cell", "draw", *_SITE, "point", "radius"), donors, search, schema.toDDL())
+    visits = visits.select("cell", "draw", *_SITE, "point", "radius", "wanted")
+    return meet_in_cells(visits, donors.drop("address"), search, schema.toDDL())
+
+
+def _shortest(rows: np.ndarray, matches: np.ndarray, distances: np.ndarray, k: int) -> list[np.ndarray]:
+    """Of the pairs of each row, the ``k`` shortest and their ties, sorted by row."""
+    order = np.lexsort((distances, rows))
+    rows, matches, distances = rows[order], matches[order], distances[order]
+    last = np.minimum(rows.searchsorted(rows) + k, rows.searchsorted(rows, "right")) - 1
+    return [values[~(distances > distances[last])] for values in (rows, matches, distances)]
 
 
 def _closest(points: np.ndarray, radii: np.ndarray, others: np.ndarray, k: int) -> list[np.ndarray]:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mercastat.operators import cell_index
+from mercastat.operators import cell_index, neighbors
 from mercastat.operators.cell_index import OVERSIZE, CellIndex, meet_in_cells
 from mercastat.operators.cells import BoxCells, CentroidCells
 from mercastat.operators.neighbors import most_similar, nearest_others, nearest_value_join
@@ -68,6 +68,19 @@ def test_a_crowded_cell_is_met_in_bounded_tasks(spark, monkeypatch):
     assert tiles.to_numpy().max() == 100 and tiles.height @ tiles.width == 300**2 + 12 * 50**2
 
 
+def test_a_vector_is_not_copied_for_each_cell_it_searches(spark, monkeypatch):
+    sent = []
+
+    def watched(rows, *others):
+        sent.append(rows.count())
+        return meet_in_cells(rows, *others)
+
+    monkeypatch.setattr(neighbors, "meet_in_cells", watched)
+    vectors = np.random.default_rng(6).normal(size=(3000, 64))
+    table = spark.createDataFrame(pd.DataFrame({"id": range(3000), "vector": list(vectors)}))
+    assert most_similar(table, "id", "vector", 5, cell_rows=64).count() == 15_000 and sent == [3000, 3000]
+
+
 def test_a_third_of_all_vectors_may_be_multiples_of_one(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(3000, 64))
