@@ -67,7 +67,7 @@ def later_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least three quarters of their five-word shingles."""
-    return near_duplicate_groups(_texts(spark, data_dir)).drop("text")
+    return near_duplicate_groups(_texts(spark, data_dir), mark_kept=True).drop("text")
 
 
 def similar_vector_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,19 +92,28 @@ class UrlClassifier:
 
     @classmethod
     def train(
-        cls, labelled: DataFrame, max_training_rows: int = 50_000, trees: int = 20, depth: int = 4
+        cls,
+        labelled: DataFrame,
+        max_training_rows: int = 50_000,
+        trees: int = 20,
+        depth: int = 4,
+        rate_digits: int | None = 1,
     ) -> "UrlClassifier":
         """Fit to at most ``max_training_rows`` distinct values of ``url``, drawn by hash, and their ``blocked``.
 
         Rows with a null in either are ignored, and of conflicting labels a block counts. If all labels agree, that is
         the answer for every address; without any, everything is allowed.
+
+        The block rates of suffixes are rounded to ``rate_digits``, unless that is None. Finer rates differ from fold to
+        fold by chance, and with few labels the trees split on that.
         """
         labels = summarize(labelled.select("url", "blocked").dropna(), ["url"], label=F.max(F.expr("int(blocked)")))
         chosen = labels.orderBy(random_key("training", "url"), "url").limit(max_training_rows)
         examples = materialize(_described(_parsed(chosen)).withColumn("fold", random_index(_FOLDS, "fold", "url")))
         base_rate = single_row(examples.agg(F.avg("label")))[0] or 0.0
         endings = examples.unpivot("label", list(SUFFIXES), "kind", "suffix")
-        rates = summarize(endings, ["kind", "suffix"], rate=_smoothed(F.sum("label"), F.count("*"), base_rate))
+        rate = _smoothed(F.sum("label"), F.count("*"), base_rate, rate_digits)
+        rates = summarize(endings, ["kind", "suffix"], rate=rate)
         rates = materialize(rates.repartition(1))
         if base_rate in (0, 1):
             return cls(F.lit(base_rate), rates, base_rate)
@@ -113,7 +122,7 @@ class UrlClassifier:
         for suffix in SUFFIXES:
             every, own = Window.partitionBy(suffix), Window.partitionBy(suffix, "fold")
             blocked, seen = (total.over(every) - total.over(own) for total in (F.sum("label"), F.count("*")))
-            examples = examples.withColumn(f"{suffix}_rate", _smoothed(blocked, seen, base_rate))
+            examples = examples.withColumn(f"{suffix}_rate", _smoothed(blocked, seen, base_rate, rate_digits))
         examples = materialize(examples.repartition(1).sortWithinPartitions("url").select("label", *_FEATURES))
         vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
         model = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=256, stepSize=0.3, seed=0).fit(vectors)
@@ -150,8 +159,9 @@ def _described(parsed: DataFrame) -> DataFrame:
     return compute_once(parsed, **lexical, **{name: F.xxhash64(F.expr(ending)) for name, ending in SUFFIXES.items()})
 
 
-def _smoothed(blocked: Column, seen: Column, base_rate: float) -> Column:
-    return (blocked + _PRIOR_WEIGHT * base_rate) / (seen + _PRIOR_WEIGHT)
+def _smoothed(blocked: Column, seen: Column, base_rate: float, digits: int | None) -> Column:
+    rate = (blocked + _PRIOR_WEIGHT * base_rate) / (seen + _PRIOR_WEIGHT)
+    return rate if digits is None else F.round(rate, digits)
 
 
 def _as_expression(spark: SparkSession, model: GBTClassificationModel) -> Column:

@@ -109,7 +109,7 @@ def test_massive_ties_do_not_change_the_cox_fit(spark, rng, monkeypatch):
     rows = pd.DataFrame({"wait": np.minimum(wait, 5), "event": wait <= 5, "a": x[:, 0], "b": x[:, 1]})
     table = spark.createDataFrame(rows)
     exact = survival.fit_cox(table, "wait", "event", ["a", "b"])
-    monkeypatch.setattr(survival, "_EXACT_TIES", 100)
+    monkeypatch.setattr(survival, "_TERMS_PER_TASK", 100)
     close(survival.fit_cox(table, "wait", "event", ["a", "b"]).coefficients, exact.coefficients)
     close(exact.coefficients, [0.5, -0.3], atol=0.05)
     curve = fetch(survival.cox_survival_curves(table, exact, F.expr("array(struct(0D AS a, 0D AS b))")), "wait")
